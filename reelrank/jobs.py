@@ -12,12 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.config import CREDIT_CATEGORIES
-from reelrank.operators import enrich, filters, ranking
+from reelrank.operators import enrich, filters, graph, profile, quality, ranking, revisions
+from reelrank.session import scratch_path
 from reelrank.sources.catalogue import load_table
+from reelrank.sources.sinks import preview_rows
+from reelrank.streaming import feed
 
 TOP_N = 10
 MINIMUM_VOTES = 500
 TITLE_TYPE = "movie"
+# The person whose collaboration distances the separation job measures.
+SEPARATION_SOURCE = "nm0000000001"
+FEED_FILE = "rating_history.parquet"
 
 
 def _ranking_inputs(spark: SparkSession, folder: str):
@@ -157,3 +163,146 @@ def most_credited_all(spark: SparkSession, folder: str) -> DataFrame:
     credits = load_table(spark, folder, "title_principal")
     names = load_table(spark, folder, "name_basic")
     return enrich.most_credited(_scored(spark, folder), credits, names, 100, CREDIT_CATEGORIES)
+
+
+def preview_top_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """The console preview of the top-25 ranking: 20 rows, cells cut to 20 characters."""
+    return preview_rows(_top(spark, folder, 25), ranking.rank_order(), n=20, width=20)
+
+
+# Data quality and profiles
+
+
+def duplicate_keys_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids repeated in the tables meant to hold one row per id."""
+    titles, ratings, names = (load_table(spark, folder, t) for t in ("title_basic", "title_rating", "name_basic"))
+    return quality.duplicate_keys_report(titles, ratings, names)
+
+
+def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
+    """References to titles or people with no row of their own."""
+    tables = [
+        load_table(spark, folder, t)
+        for t in ("title_basic", "title_rating", "title_akas", "title_principal", "name_basic")
+    ]
+    return quality.orphan_references(*tables)
+
+
+def credit_category_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Credits per stored category spelling, and whether the exact filter keeps it."""
+    return quality.credit_category_profile(load_table(spark, folder, "title_principal"), CREDIT_CATEGORIES)
+
+
+def approx_people_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct people per credit category."""
+    return profile.approx_people_per_category(load_table(spark, folder, "title_principal"))
+
+
+def approx_vote_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate vote-count quantiles, to choose a vote threshold."""
+    return profile.approx_vote_quantiles(cast_ratings(spark, folder))
+
+
+def vote_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings, movies and mean votes that several vote thresholds would keep."""
+    titles, ratings = _ranking_inputs(spark, folder)
+    return profile.vote_threshold_sweep(titles, ratings)
+
+
+def late_arrivals_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per capture day of the revision feed: late rows, worst delay, redeliveries."""
+    return profile.late_arrivals_by_day(load_table(spark, folder, "rating_history"))
+
+
+# The revision feed as batch jobs
+
+
+def validate_rating_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed rows with a rejection reason; valid and rejected rows are saved apart."""
+    out = scratch_path(spark, "validated-feed")
+    history = load_table(spark, folder, "rating_history")
+    return revisions.split_rating_history(spark, history, f"{out}/clean", f"{out}/quarantine")
+
+
+def latest_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each title's newest valid revision from the feed."""
+    return revisions.latest_ratings(load_table(spark, folder, "rating_history"))
+
+
+def merge_rating_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The ratings table with the feed's current ratings upserted, as saved."""
+    history = load_table(spark, folder, "rating_history")
+    return revisions.write_merged_ratings(
+        spark, cast_ratings(spark, folder), history, scratch_path(spark, "merged-ratings")
+    )
+
+
+def refreshed_top_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """The top ten re-ranked after merging the feed into the ratings."""
+    titles, ratings = _ranking_inputs(spark, folder)
+    history = load_table(spark, folder, "rating_history")
+    out = scratch_path(spark, "refreshed-ranking")
+    return revisions.refresh_top_titles(
+        spark, titles, ratings, history, f"{out}/ratings", f"{out}/top_titles",
+        TOP_N, MINIMUM_VOTES, TITLE_TYPE,
+    )
+
+
+# Collaboration graph
+
+
+def degrees_of_separation(spark: SparkSession, folder: str) -> DataFrame:
+    """Shared-title distance from one person to everyone reachable."""
+    credits = load_table(spark, folder, "title_principal")
+    return graph.degrees_of_separation(spark, credits, SEPARATION_SOURCE, CREDIT_CATEGORIES)
+
+
+def collaboration_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected circles of collaborators and their sizes."""
+    return graph.collaboration_components(spark, load_table(spark, folder, "title_principal"), CREDIT_CATEGORIES)
+
+
+# The revision feed as streams; each run consumes the whole feed and stops.
+
+
+def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
+    out = scratch_path(spark, name)
+    return f"{out}/table", f"{out}/checkpoint"
+
+
+def stream_dedup_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the feed as a stream with every redelivered copy dropped."""
+    table, checkpoint = _stream_folders(spark, "deduplicated-feed")
+    feed.start_dedup_revisions(feed.read_feed(spark, folder, FEED_FILE), table, checkpoint).awaitTermination()
+    return spark.read.parquet(table)
+
+
+def stream_current_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each title's current rating, kept up to date from the feed as a stream."""
+    table, checkpoint = _stream_folders(spark, "current-ratings")
+    feed.start_current_ratings(feed.read_feed(spark, folder, FEED_FILE), table, checkpoint).awaitTermination()
+    return feed.read_current_ratings(spark, table)
+
+
+def stream_daily_votes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per title and capture day: largest votes, revisions and the day's last rating."""
+    table, checkpoint = _stream_folders(spark, "daily-votes")
+    feed.start_daily_votes(feed.read_feed(spark, folder, FEED_FILE), table, checkpoint).awaitTermination()
+    return feed.read_daily_votes(spark, table)
+
+
+def stream_top_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """The top ten re-ranked as revisions stream in, after the whole feed."""
+    table, checkpoint = _stream_folders(spark, "live-ranking")
+    titles = load_table(spark, folder, "title_basic")
+    feed.start_top_titles(
+        feed.read_feed(spark, folder, FEED_FILE), titles, table, checkpoint, TOP_N, MINIMUM_VOTES, TITLE_TYPE
+    ).awaitTermination()
+    return spark.read.parquet(table)
+
+
+def stream_hourly_votes_watermark(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly votes per title from the feed as a stream, too-late rows dropped."""
+    table, checkpoint = _stream_folders(spark, "hourly-votes")
+    feed.start_hourly_votes(feed.read_feed(spark, folder, FEED_FILE), table, checkpoint).awaitTermination()
+    return spark.read.parquet(table)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +18,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Iterative jobs cut their lineage there and jobs that need somewhere to
     write intermediate tables place them there, because a machine-local
-    folder would not survive the loss of an executor.
+    folder would not survive the loss of an executor. Only a local-mode
+    session without the setting gets a fresh local folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
+        # A single-machine session has no shared storage to name; use a fresh local folder.
+        root = tempfile.mkdtemp(prefix="reelrank-")
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )
-    sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
