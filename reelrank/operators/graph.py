@@ -3,10 +3,10 @@
 People are linked when qualifying credits put them on the same title. The
 jobs work on the bipartite credit graph (person to title edges) and never
 list the pairs of people within a title, whose number grows with the square
-of a title's cast. Each round is a pair of joins and aggregations over the
-edge list; the state of every round is checkpointed to the shared
-checkpoint folder, which keeps plans short and lets a lost executor's work be
-recovered from the last round instead of from the start.
+of a title's cast. Each round is a few joins and aggregations over the edge
+list; its result is written as a table in the shared checkpoint folder,
+which keeps plans short and lets a lost executor's work be recovered from the
+last round instead of from the start.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from reelrank.config import CREDIT_CATEGORIES
 from reelrank.operators.filters import filter_credit_category
-from reelrank.session import checkpoint_root
+from reelrank.session import materialize
 
 
 def credit_edges(credits: DataFrame, categories: Sequence[str] = CREDIT_CATEGORIES) -> DataFrame:
@@ -40,32 +40,32 @@ def degrees_of_separation(
 ) -> DataFrame:
     """Fewest shared-title steps from ``source`` to every reachable person.
 
-    A breadth-first search that alternates between the frontier's titles and
-    those titles' people. Each title and each person is expanded once, so the
-    total work is proportional to the number of edges. Returns ``nconst`` and
-    ``distance`` (1 for people sharing a title with the source); the source
-    and unreachable people give no row.
+    A breadth-first search: each level takes the titles of the frontier's
+    credits (a semi-join), then the people credited on them (a second
+    semi-join) that no earlier level has reached (an anti-join). A title is
+    expanded at most twice, when it is first reached and when its people form
+    the frontier, so the total work stays proportional to the number of edges.
+    One table is written per level. Returns ``nconst`` and ``distance`` (1
+    for people sharing a title with the source); the source and unreachable
+    people give no row.
     """
-    checkpoint_root(spark)
-    edges = credit_edges(credits, categories).checkpoint()
-    frontier = edges.where(F.col("nconst") == F.lit(source)).select("nconst").distinct().checkpoint()
-    people_levels = [frontier.select("nconst", F.lit(0).alias("distance"))]
-    title_levels: list[DataFrame] = []
+    edges = materialize(spark, credit_edges(credits, categories), "credit-edges")
+    start = edges.where(F.col("nconst") == F.lit(source)).select("nconst").distinct()
+    levels = [materialize(spark, start.withColumn("distance", F.lit(0)), "separation-level")]
     step = 0
-    while not frontier.isEmpty():
+    while not levels[-1].isEmpty():
         step += 1
-        titles = edges.join(frontier, "nconst").select("tconst").distinct()
-        for seen in title_levels:
-            titles = titles.join(seen, "tconst", "left_anti")
-        titles = titles.checkpoint()
-        title_levels.append(titles)
-        people = edges.join(titles, "tconst").select("nconst").distinct()
-        for seen in people_levels:
-            people = people.join(seen.select("nconst"), "nconst", "left_anti")
-        frontier = people.checkpoint()
-        people_levels.append(frontier.select("nconst", F.lit(step).alias("distance")))
-    reached = reduce(DataFrame.unionByName, people_levels)
-    return reached.where(F.col("distance") > 0).select("nconst", F.col("distance").cast("int"))
+        titles = edges.join(levels[-1], "nconst", "left_semi").select("tconst")
+        reached = reduce(DataFrame.unionByName, levels).select("nconst")
+        people = (
+            edges.join(titles, "tconst", "left_semi")
+            .select("nconst")
+            .distinct()
+            .join(reached, "nconst", "left_anti")
+        )
+        levels.append(materialize(spark, people.withColumn("distance", F.lit(step)), "separation-level"))
+    found = reduce(DataFrame.unionByName, levels).where(F.col("distance") > 0)
+    return found.select("nconst", F.col("distance").cast("int"))
 
 
 def collaboration_components(
@@ -75,36 +75,30 @@ def collaboration_components(
 ) -> DataFrame:
     """Connected circles of collaborators.
 
-    Every person starts labelled with their own id. Each round gives every
-    title the smallest label among its people and every person the smallest
-    label among their titles, then lets each person adopt the label of their
-    label (pointer jumping), which shortens long chains. Rounds repeat until no
-    label changes; the label is then the smallest ``nconst`` in the circle.
-    Returns ``nconst``, ``component`` and ``component_size``.
+    Each round gives every title the smallest label among its people and
+    every person the smallest label among their titles (starting from their
+    own id), then lets each person adopt the label of their label (pointer
+    jumping), which shortens long chains. Each round's labels are written with
+    a flag telling whether the label moved; rounds repeat until none moved.
+    The label is then the smallest ``nconst`` in the circle. Returns
+    ``nconst``, ``component`` and ``component_size``.
     """
-    checkpoint_root(spark)
-    edges = credit_edges(credits, categories).checkpoint()
-    labels = edges.select("nconst").distinct().withColumn("component", F.col("nconst")).checkpoint()
+    edges = materialize(spark, credit_edges(credits, categories), "credit-edges")
+    labels = edges.select("nconst").distinct().withColumn("component", F.col("nconst"))
     while True:
-        title_labels = edges.join(labels, "nconst").groupBy("tconst").agg(
-            F.min("component").alias("component")
-        )
-        spread = edges.join(title_labels, "tconst").groupBy("nconst").agg(
-            F.min("component").alias("component")
-        )
+        title_labels = edges.join(labels, "nconst").groupBy("tconst").agg(F.min("component").alias("component"))
+        spread = edges.join(title_labels, "tconst").groupBy("nconst").agg(F.min("component").alias("component"))
         hop = spread.select(F.col("nconst").alias("via"), F.col("component").alias("jump"))
         jumped = spread.join(hop, F.col("component") == F.col("via"), "left").select(
             "nconst", F.least("component", F.coalesce("jump", "component")).alias("component")
         )
-        updated = jumped.checkpoint()
-        changed = (
-            updated.alias("new")
-            .join(labels.alias("old"), "nconst")
-            .where(F.col("new.component") != F.col("old.component"))
+        old = labels.select("nconst", F.col("component").alias("old"))
+        flagged = jumped.join(old, "nconst").select(
+            "nconst", "component", (F.col("component") != F.col("old")).alias("moved")
         )
-        done = changed.isEmpty()
-        labels = updated
-        if done:
+        written = materialize(spark, flagged, "component-labels")
+        labels = written.select("nconst", "component")
+        if written.where(F.col("moved")).isEmpty():
             break
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "component").select("nconst", "component", "component_size")

@@ -49,3 +49,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None) -> DataFrame:
     if max_rows is not None and max_rows <= BROADCAST_MAX_ROWS:
         return F.broadcast(df)
     return df
+
+
+def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    The returned DataFrame's plan starts at the written files, which cuts the
+    lineage of iterative jobs; unlike an eager RDD checkpoint, the input is
+    computed only once. The files stay for the returned DataFrame to read.
+    """
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
