@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from reelrank.config import CREDIT_CATEGORIES
 from reelrank.operators.filters import filter_credit_category
 from reelrank.operators.ranking import TOP_TITLES_SQL, SCORE_TITLES_SQL
-from reelrank.session import bounded_broadcast
+from reelrank.session import BROADCAST_MAX_ROWS, bounded_broadcast, materialize
 
 
 def join_ranked_akas(
@@ -75,6 +75,49 @@ def join_credit_names(ranked_credits: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
+def named_ranked_credits(
+    ranking: DataFrame,
+    credits: DataFrame,
+    names: DataFrame,
+    categories: Sequence[str] = CREDIT_CATEGORIES,
+    ranking_rows: int | None = None,
+) -> DataFrame:
+    """``tconst, nconst, primaryName`` of every qualifying credit of the ranking.
+
+    For a bounded ranking the ranked credits are written once as a table
+    under the checkpoint folder before names are attached: the planner then
+    knows their real size and broadcasts them past the people table when they
+    are small, instead of shuffling every person to meet a few credits. A
+    ranked title with very many credits still gets a shuffle join.
+    """
+    ranked = join_ranked_credits(ranking, credits, categories, ranking_rows)
+    if ranking_rows is not None and ranking_rows <= BROADCAST_MAX_ROWS:
+        ranked = materialize(ranking.sparkSession, ranked, "ranked-credits")
+    return join_credit_names(ranked, names)
+
+
+def people_lists(named: DataFrame) -> DataFrame:
+    """``tconst, personList`` from named credits: distinct non-null names by code point."""
+    return named.groupBy("tconst").agg(F.sort_array(F.collect_set("primaryName")).alias("personList"))
+
+
+def credit_counts(named: DataFrame, people: int = 10) -> DataFrame:
+    """The ``people`` most credited (``nconst``, ``primaryName``) groups of named credits.
+
+    ``titleCount`` counts distinct titles and ``creditCount`` rows; ordered
+    by both descending, then ``nconst``. The distinct count is planned as two
+    partial aggregations, so a person credited everywhere is pre-counted on
+    every partition before the final merge.
+    """
+    counts = named.groupBy("nconst", "primaryName").agg(
+        F.count_distinct("tconst").alias("titleCount"),
+        F.count(F.lit(1)).alias("creditCount"),
+    )
+    return counts.orderBy(
+        F.col("titleCount").desc(), F.col("creditCount").desc(), F.col("nconst").asc()
+    ).limit(people)
+
+
 def credited_people(
     ranking: DataFrame,
     credits: DataFrame,
@@ -84,11 +127,10 @@ def credited_people(
 ) -> DataFrame:
     """One row per ranked title with a named credit: ``tconst, personList``.
 
-    ``personList`` holds the distinct non-null names sorted by code point, so
-    namesakes appear once.
+    Namesakes appear once; a title whose matched names are all null gets an
+    empty list; ranked titles without a match give no row.
     """
-    named = join_credit_names(join_ranked_credits(ranking, credits, categories, ranking_rows), names)
-    return named.groupBy("tconst").agg(F.sort_array(F.collect_set("primaryName")).alias("personList"))
+    return people_lists(named_ranked_credits(ranking, credits, names, categories, ranking_rows))
 
 
 def most_credited(
@@ -101,20 +143,10 @@ def most_credited(
 ) -> DataFrame:
     """The ``people`` people credited on the most ranked titles.
 
-    Grouped by (``nconst``, ``primaryName``): ``titleCount`` counts distinct
-    titles and ``creditCount`` every ranked-row, credit and name combination.
-    Ordered by both counts descending, then ``nconst``. The distinct count is
-    planned as two partial aggregations, so a person credited everywhere is
-    pre-counted on every partition before the final merge.
+    Every ranked row, credit and name combination counts, so a title ranked
+    twice counts its credits twice; people sharing a name stay apart.
     """
-    named = join_credit_names(join_ranked_credits(ranking, credits, categories, ranking_rows), names)
-    counts = named.groupBy("nconst", "primaryName").agg(
-        F.count_distinct("tconst").alias("titleCount"),
-        F.count(F.lit(1)).alias("creditCount"),
-    )
-    return counts.orderBy(
-        F.col("titleCount").desc(), F.col("creditCount").desc(), F.col("nconst").asc()
-    ).limit(people)
+    return credit_counts(named_ranked_credits(ranking, credits, names, categories, ranking_rows), people)
 
 
 # Reference SQL (DuckDB) for the enrichment jobs at their default parameters.

@@ -7,6 +7,7 @@ under the output path, replacing earlier runs:
 
 ``top_titles``, ``alternate_titles``, ``credited_people`` and ``most_credited``.
 
+The ranked titles' credits are written once and feed both people results.
 The kept ranking is released when the report ends, also when it fails.
 """
 
@@ -60,20 +61,14 @@ def run_report(spark: SparkSession, config: ReportConfig) -> dict[str, str]:
     ).persist(StorageLevel.MEMORY_AND_DISK)
     paths = {name: result_path(config.output_path, name) for name in RESULTS}
     try:
+        named = enrich.named_ranked_credits(
+            ranked, drops["title_principal"], drops["name_basic"], config.categories, config.top_n
+        )
         results = {
             "top_titles": ranked,
             "alternate_titles": enrich.alternate_titles(ranked, drops["title_akas"], config.top_n),
-            "credited_people": enrich.credited_people(
-                ranked, drops["title_principal"], drops["name_basic"], config.categories, config.top_n
-            ),
-            "most_credited": enrich.most_credited(
-                ranked,
-                drops["title_principal"],
-                drops["name_basic"],
-                10,
-                config.categories,
-                config.top_n,
-            ),
+            "credited_people": enrich.people_lists(named),
+            "most_credited": enrich.credit_counts(named, 10),
         }
         for name in RESULTS:
             write_table(results[name], paths[name], config.output_format)

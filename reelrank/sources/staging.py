@@ -10,6 +10,7 @@ table, so nothing is silently lost.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +38,8 @@ def stage_title_rating(
 
     A row is good when each present number reads: votes as a sign and digits
     that fit 64 bits, the rating as a sign, digits and an optional fraction.
-    Returns the typed table as written.
+    The parsed rows are kept for both writes, so the text is decompressed and
+    parsed once. Returns the typed table as written.
     """
     raw = read_tsv(spark, source, CATALOGUE_COLUMNS["title_rating"])
     cells = raw.select(
@@ -45,24 +47,27 @@ def stage_title_rating(
         missing_to_null("averageRating").alias("_rating"),
         missing_to_null("numVotes").alias("_votes"),
     )
+    good = (F.col("_rating").isNull() | F.col("_rating_value").isNotNull()) & (
+        F.col("_votes").isNull() | F.col("_votes_value").isNotNull()
+    )
     typed = cells.select(
         "*",
         decimal_number("_rating").alias("_rating_value"),
         whole_number("_votes").alias("_votes_value"),
-    )
-    good = (F.col("_rating").isNull() | F.col("_rating_value").isNotNull()) & (
-        F.col("_votes").isNull() | F.col("_votes_value").isNotNull()
-    )
-    write_table(typed.where(~good).select(*raw.columns), quarantine_path)
-    return _write_typed(
-        spark,
-        typed.where(good).select(
-            missing_to_null("tconst").alias("tconst"),
-            F.col("_rating_value").alias("averageRating"),
-            F.col("_votes_value").alias("numVotes"),
-        ),
-        table_path,
-    )
+    ).withColumn("_good", good).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(typed.where(~F.col("_good")).select(*raw.columns), quarantine_path)
+        return _write_typed(
+            spark,
+            typed.where(F.col("_good")).select(
+                missing_to_null("tconst").alias("tconst"),
+                F.col("_rating_value").alias("averageRating"),
+                F.col("_votes_value").alias("numVotes"),
+            ),
+            table_path,
+        )
+    finally:
+        typed.unpersist()
 
 
 def stage_title_basic(spark: SparkSession, source: str, table_path: str) -> DataFrame:
