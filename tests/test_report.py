@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelrank.config import ReportConfig
 from reelrank.plans import cli
@@ -85,3 +86,27 @@ def test_config_values_are_numbers():
     assert (config.top_n, config.minimum_votes) == (25, 1000)
     with pytest.raises(ValueError):
         ReportConfig(top_n="10")
+
+
+def test_module_entry_point_runs_the_report(spark, scratch, drops):
+    import json
+    import subprocess
+    import sys
+
+    out = os.path.join(scratch, "module")
+    config = os.path.join(scratch, "config.json")
+    with open(config, "w", encoding="utf-8") as handle:
+        json.dump({**drops, "output_path": out, "top_n": 10, "minimum_votes": 500}, handle)
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = {**os.environ, "PYTHONPATH": root}
+    done = subprocess.run(
+        [sys.executable, "-m", "reelrank", "--config", config, "top_n=3"],
+        cwd=scratch, env=env, capture_output=True, text=True, timeout=600,
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert [r.tconst for r in spark.read.parquet(f"{out}/top_titles").orderBy(F.desc("finalRating"), "tconst").collect()] == ["t1", "t2", "t8"]
+    failed = subprocess.run(
+        [sys.executable, "-m", "reelrank", "--config", config, "minimum_votes=lots"],
+        cwd=scratch, env=env, capture_output=True, text=True, timeout=600,
+    )
+    assert failed.returncode != 0 and "minimum_votes" in failed.stderr
