@@ -60,7 +60,7 @@ def stage_title_rating(
         return _write_typed(
             spark,
             typed.where(F.col("_good")).select(
-                missing_to_null("tconst").alias("tconst"),
+                "tconst",
                 F.col("_rating_value").alias("averageRating"),
                 F.col("_votes_value").alias("numVotes"),
             ),
