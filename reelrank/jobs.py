@@ -102,6 +102,12 @@ def top_titles_by_type(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.top_titles_by_type(titles, ratings, TOP_N, MINIMUM_VOTES)
 
 
+def top_titles_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best movies of every genre, with one global mean."""
+    titles, ratings = _ranking_inputs(spark, folder)
+    return ranking.top_titles_by_genre(titles, ratings, TOP_N, MINIMUM_VOTES, TITLE_TYPE)
+
+
 # Enrichment of the top ten
 
 
@@ -125,8 +131,7 @@ def join_credit_names(spark: SparkSession, folder: str) -> DataFrame:
     """Qualifying credits of the top ten movies resolved to names."""
     credits = load_table(spark, folder, "title_principal")
     names = load_table(spark, folder, "name_basic")
-    ranked = enrich.join_ranked_credits(_top(spark, folder), credits, CREDIT_CATEGORIES, TOP_N)
-    return enrich.join_credit_names(ranked, names)
+    return enrich.named_ranked_credits(_top(spark, folder), credits, names, CREDIT_CATEGORIES, TOP_N)
 
 
 def credited_people(spark: SparkSession, folder: str) -> DataFrame:

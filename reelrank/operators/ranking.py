@@ -126,6 +126,42 @@ def top_titles_by_type(
     )
 
 
+def top_titles_by_genre(
+    titles: DataFrame,
+    typed_ratings: DataFrame,
+    top_n: int = 10,
+    minimum_votes: int = 500,
+    title_type: str = "movie",
+) -> DataFrame:
+    """The ``top_n`` best titles of ``title_type`` in every genre, with one global mean.
+
+    A title counts in each genre of its comma-separated ``genres`` (exact
+    text, empty pieces and the missing marker ignored, a genre listed twice
+    counted once). As in :func:`top_titles_by_type`, the per-genre cut is a
+    window limit applied before the shuffle, so a genre holding most titles
+    ships at most ``top_n`` rows per partition.
+    """
+    eligible = filter_minimum_votes(typed_ratings, minimum_votes).select(
+        "tconst", "averageRating", "numVotes"
+    )
+    genres = F.array_distinct(F.split(F.col("genres"), ",", -1))
+    movies = (
+        filter_title_type(titles, title_type)
+        .where(F.col("genres").isNotNull() & (F.col("genres") != F.lit("\\N")))
+        .select("tconst", "primaryTitle", "originalTitle", F.explode(genres).alias("genre"))
+        .where(F.col("genre") != F.lit(""))
+    )
+    scored = movies.join(eligible, "tconst").select(
+        "genre", "tconst", "primaryTitle", "originalTitle", _score(_mean_votes_value(eligible))
+    )
+    window = Window.partitionBy("genre").orderBy(*rank_order())
+    return (
+        scored.withColumn("rank", F.row_number().over(window).cast("int"))
+        .where(F.col("rank") <= top_n)
+        .select("genre", "rank", "tconst", "primaryTitle", "originalTitle", "finalRating")
+    )
+
+
 # Reference SQL (DuckDB) for the ranking jobs at their default parameters,
 # over the catalogue tables as stored (all text).
 TYPED_RATINGS_SQL = """
@@ -194,3 +230,24 @@ numbered AS (
 SELECT titleType, rank, tconst, primaryTitle, originalTitle, finalRating
 FROM numbered WHERE rank <= 10
 """
+
+TOP_TITLES_BY_GENRE_SQL = f"""
+WITH typed AS ({TYPED_RATINGS_SQL}),
+eligible AS (SELECT * FROM typed WHERE numVotes >= 500),
+mean AS (SELECT nullif(avg(CAST(numVotes AS DOUBLE)), 0) AS m FROM eligible),
+tagged AS (
+  SELECT tconst, primaryTitle, originalTitle, unnest(list_distinct(string_split(genres, ','))) AS genre
+  FROM title_basic
+  WHERE titleType = 'movie' AND genres IS NOT NULL AND genres <> '\\N'),
+scored AS (
+  SELECT t.genre, t.tconst, t.primaryTitle, t.originalTitle,
+         CAST(e.numVotes AS DOUBLE) / (SELECT m FROM mean) * e.averageRating AS finalRating
+  FROM tagged t JOIN eligible e ON e.tconst = t.tconst
+  WHERE t.genre <> ''),
+numbered AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY genre
+                 ORDER BY finalRating DESC NULLS LAST, tconst) AS INTEGER) AS rank
+  FROM scored)
+SELECT genre, rank, tconst, primaryTitle, originalTitle, finalRating
+FROM numbered WHERE rank <= 10
+"""

@@ -19,6 +19,7 @@ CASES = [
     (jobs.top_titles, ranking.TOP_TITLES_SQL),
     (jobs.top_titles_large_n, ranking.TOP_TITLES_LARGE_N_SQL),
     (jobs.top_titles_by_type, ranking.TOP_TITLES_BY_TYPE_SQL),
+    (jobs.top_titles_by_genre, ranking.TOP_TITLES_BY_GENRE_SQL),
     (jobs.join_ranked_akas, enrich.JOIN_RANKED_AKAS_SQL),
     (jobs.alternate_titles, enrich.ALTERNATE_TITLES_SQL),
     (jobs.join_ranked_credits, enrich.JOIN_RANKED_CREDITS_SQL),

@@ -103,3 +103,16 @@ def test_title_type_filter_is_exact(spark):
     titles = make_df(spark, [("a", "movie"), ("b", "Movie"), ("c", " movie"), ("d", "MOVIE"), ("e", None)], ["tconst", "titleType"])
     assert [r.tconst for r in filters.filter_title_type(titles).collect()] == ["a"]
     assert filters.filter_title_type(titles).where(F.col("tconst") == "b").count() == 0
+
+
+def test_top_titles_by_genre(spark, cat):
+    # Made-up genre lists: repeats, empty pieces and the missing marker.
+    genres = {"t1": "Drama,Comedy,Drama", "t2": "Drama", "t3": "\\N", "t8": "Comedy,,", "t7": "Drama"}
+    rows = [(t, ty, p, o, genres.get(t)) for t, ty, p, o in fixture.TITLES]
+    titles = make_df(spark, rows, ["tconst", "titleType", "primaryTitle", "originalTitle", "genres"])
+    got = ranking.top_titles_by_genre(titles, _typed(cat), top_n=2).collect()
+    assert sorted((r.genre, r.rank, r.tconst) for r in got) == [
+        ("Comedy", 1, "t1"), ("Comedy", 2, "t8"), ("Drama", 1, "t1"), ("Drama", 2, "t2"),
+    ]
+    plan = ranking.top_titles_by_genre(titles, _typed(cat))._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
