@@ -81,15 +81,15 @@ def read_report(spark: SparkSession, output_path: str) -> DataFrame:
     """The saved ranking with each title's saved alternate titles and people.
 
     One row per ranked row; ``titleList`` and ``personList`` are null where
-    the title has no saved row.
+    the title has no saved row. Titles match on id and primary title, a null
+    primary title matching a null one.
     """
     top = spark.read.parquet(result_path(output_path, "top_titles"))
-    titles = spark.read.parquet(result_path(output_path, "alternate_titles")).select(
-        F.col("titleId").alias("tconst"), "primaryTitle", "titleList"
-    )
-    people = spark.read.parquet(result_path(output_path, "credited_people"))
+    titles = spark.read.parquet(result_path(output_path, "alternate_titles"))
+    people = spark.read.parquet(result_path(output_path, "credited_people")).withColumnRenamed("tconst", "personsOf")
+    same_title = (top["tconst"] == titles["titleId"]) & top["primaryTitle"].eqNullSafe(titles["primaryTitle"])
     return (
-        top.join(titles, ["tconst", "primaryTitle"], "left")
-        .join(people, "tconst", "left")
-        .select("tconst", "primaryTitle", "originalTitle", "finalRating", "titleList", "personList")
+        top.join(titles, same_title, "left")
+        .join(people, top["tconst"] == people["personsOf"], "left")
+        .select(top["tconst"], top["primaryTitle"], "originalTitle", "finalRating", "titleList", "personList")
     )

@@ -110,3 +110,19 @@ def test_module_entry_point_runs_the_report(spark, scratch, drops):
         cwd=scratch, env=env, capture_output=True, text=True, timeout=600,
     )
     assert failed.returncode != 0 and "minimum_votes" in failed.stderr
+
+
+def test_null_primary_title_keeps_its_lists(spark, scratch):
+    cat = fixture.catalogue(spark)
+    # t3's made-up primary title is missing; its alternate title must still attach.
+    titles = cat["title_basic"].where("tconst <> 't3'").unionByName(
+        spark.createDataFrame([("t3", "movie", None, "Gamma")], cat["title_basic"].schema)
+    )
+    paths = {}
+    for name, df in {**cat, "title_basic": titles}.items():
+        paths[name] = os.path.join(scratch, "drops", name)
+        write_tsv(df, paths[name])
+    out = os.path.join(scratch, "report")
+    run_report(spark, ReportConfig(paths=paths, output_path=out))
+    row = [r for r in read_report(spark, out).collect() if r.tconst == "t3"][0]
+    assert row.primaryTitle is None and row.titleList == ["Gamma"]
