@@ -279,7 +279,7 @@ def stream_dedup_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Land the feed as a stream with every redelivered copy dropped."""
     table, checkpoint = _stream_folders(spark, "deduplicated-feed")
     feed.start_dedup_revisions(feed.read_feed(spark, folder, FEED_FILE), table, checkpoint).awaitTermination()
-    return spark.read.parquet(table)
+    return feed.read_landed_revisions(spark, table)
 
 
 def stream_current_ratings(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,14 +9,16 @@ table's change log under their batch id, replacing any earlier attempt of the
 same batch, and readers resolve the newest row per key. Writes are therefore
 idempotent and a re-run batch is applied once.
 
-Deduplication without a watermark keeps every distinct row in state; at scale
-run these jobs with the RocksDB state store provider.
+Keyed state lives in Spark's state store; at scale run these jobs with the
+RocksDB state store provider.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,20 +80,60 @@ def read_change_log(spark: SparkSession, table_path: str, keys: list[str]) -> Da
 
 # Deduplicated landing
 
+LANDED_DAY_COLUMN = "capture_day"
+
+
+def _land_new_rows(table_path: str) -> Callable[[DataFrame, int], None]:
+    def land(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        fresh = batch.dropDuplicates(list(FEED_COLUMNS)).withColumn(
+            LANDED_DAY_COLUMN, F.to_date("captured_at")
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            days = [row[0] for row in fresh.select(LANDED_DAY_COLUMN).distinct().collect()]
+            if not days:
+                return
+            try:
+                landed = spark.read.parquet(table_path)
+            except AnalysisException:
+                landed = None
+            if landed is not None:
+                known = [d for d in days if d is not None]
+                touched = F.col(LANDED_DAY_COLUMN).isin(known)
+                if None in days:
+                    touched = touched | F.col(LANDED_DAY_COLUMN).isNull()
+                landed = landed.where(touched)
+                same = [fresh[c].eqNullSafe(landed[c]) for c in (*FEED_COLUMNS, LANDED_DAY_COLUMN)]
+                fresh = fresh.join(landed, same, "left_anti")
+            fresh.write.mode("append").partitionBy(LANDED_DAY_COLUMN).parquet(table_path)
+        finally:
+            fresh.unpersist()
+
+    return land
+
 
 def start_dedup_revisions(
     feed: DataFrame, table_path: str, checkpoint_path: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Append each distinct feed row once to a Parquet table.
-
-    Redelivered copies are dropped however late they come; the file sink's
-    commit log makes each batch land exactly once across restarts.
+    """Append each distinct feed row once to a table partitioned by capture day.
+
+    Each micro-batch is first deduplicated on its own, which Spark
+    pre-aggregates on every partition, so a large group of redelivered copies
+    collapses before any shuffle. The batch's rows are then anti-joined
+    (nulls equal to nulls) against the landed rows of the capture days it
+    touches only, and the new ones are appended. A copy is dropped however
+    late it arrives, no streaming state grows with the feed, and replaying a
+    batch after a failure lands nothing twice.
     """
-    distinct = feed.dropDuplicates(list(FEED_COLUMNS))
-    writer = distinct.writeStream.format("parquet").option("path", table_path).outputMode("append")
+    writer = feed.writeStream.foreachBatch(_land_new_rows(table_path))
     return _start(writer, checkpoint_path, available_now)
 
 
+def read_landed_revisions(spark: SparkSession, table_path: str) -> DataFrame:
+    """The landed feed rows, without the capture-day partition column."""
+    return spark.read.parquet(table_path).select(*FEED_COLUMNS)
+
+
 # Current rating per title
 
 

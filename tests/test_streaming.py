@@ -53,7 +53,7 @@ def test_dedup_lands_each_row_once(spark, feed_folder):
     _land(spark, feed_folder, FEED[6:], "part-2")
     _run(feed.start_dedup_revisions, spark, feed_folder, table, checkpoint)
     _run(feed.start_dedup_revisions, spark, feed_folder, table, checkpoint)
-    got = spark.read.parquet(table).collect()
+    got = feed.read_landed_revisions(spark, table).collect()
     assert as_bag(got) == as_bag(feed_df(spark).distinct().collect())
 
 
@@ -98,3 +98,15 @@ def test_hourly_votes_drop_rows_behind_the_watermark(spark, feed_folder):
     hours = {(r.tconst, r.hour_start.hour): (r.revisions, r.total_votes, r.max_votes) for r in spark.read.parquet(table).collect()}
     assert hours[("a", 0)] == (1, 500, 500)
     assert hours[("a", 3)] == (2, 1050, 530)
+
+
+def test_dedup_replay_lands_nothing_twice(spark, feed_folder):
+    table = f"{feed_folder}/table"
+    _land(spark, feed_folder, FEED[:6], "part-1")
+    _land(spark, feed_folder, FEED[6:], "part-2")
+    _run(feed.start_dedup_revisions, spark, feed_folder, table, f"{feed_folder}/cp-first")
+    # A fresh checkpoint replays every batch against the landed table.
+    _run(feed.start_dedup_revisions, spark, feed_folder, table, f"{feed_folder}/cp-replay")
+    got = feed.read_landed_revisions(spark, table).collect()
+    assert as_bag(got) == as_bag(feed_df(spark).distinct().collect())
+    assert len(got) == len(FEED) - 2
