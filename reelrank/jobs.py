@@ -290,9 +290,15 @@ def stream_current_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_daily_votes(spark: SparkSession, folder: str) -> DataFrame:
-    """Per title and capture day: largest votes, revisions and the day's last rating."""
+    """Per title and capture day: largest votes, revisions and the day's last rating.
+
+    The feed is landed without copies first; a second stream aggregates the
+    landed rows.
+    """
+    landed, landing_checkpoint = _stream_folders(spark, "deduplicated-feed")
+    feed.start_dedup_revisions(feed.read_feed(spark, folder, FEED_FILE), landed, landing_checkpoint).awaitTermination()
     table, checkpoint = _stream_folders(spark, "daily-votes")
-    feed.start_daily_votes(feed.read_feed(spark, folder, FEED_FILE), table, checkpoint).awaitTermination()
+    feed.start_daily_votes(feed.read_landed_stream(spark, landed), table, checkpoint).awaitTermination()
     return feed.read_daily_votes(spark, table)
 
 

@@ -105,7 +105,10 @@ def _land_new_rows(table_path: str) -> Callable[[DataFrame, int], None]:
                 landed = landed.where(touched)
                 same = [fresh[c].eqNullSafe(landed[c]) for c in (*FEED_COLUMNS, LANDED_DAY_COLUMN)]
                 fresh = fresh.join(landed, same, "left_anti")
-            fresh.write.mode("append").partitionBy(LANDED_DAY_COLUMN).parquet(table_path)
+            # Rebalance so each day gets few files and an oversized day is split.
+            fresh.hint("rebalance", LANDED_DAY_COLUMN).write.mode("append").partitionBy(
+                LANDED_DAY_COLUMN
+            ).parquet(table_path)
         finally:
             fresh.unpersist()
 
@@ -168,11 +171,25 @@ def read_current_ratings(spark: SparkSession, table_path: str) -> DataFrame:
 # Daily votes per title
 
 
-def daily_votes_state(feed: DataFrame) -> DataFrame:
-    """Streaming aggregate per title and UTC capture day over distinct valid rows."""
-    distinct = feed.dropDuplicates(list(FEED_COLUMNS))
+def read_landed_stream(
+    spark: SparkSession, landed_path: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The landed, deduplicated feed (see :func:`start_dedup_revisions`) as a stream."""
+    schema = T.StructType([*FEED_SCHEMA.fields, T.StructField(LANDED_DAY_COLUMN, T.DateType())])
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landed_path)
+
+
+def daily_votes_state(landed: DataFrame) -> DataFrame:
+    """Streaming aggregate per title and UTC capture day over landed valid rows.
+
+    The landed rows are already distinct, so every valid row is one revision.
+    State holds one row per title and day.
+    """
     daily = (
-        valid_revisions(distinct)
+        valid_revisions(landed)
         .groupBy("tconst", F.to_date("captured_at").alias("day"))
         .agg(
             F.max("numVotes").alias("max_votes"),
@@ -186,10 +203,14 @@ def daily_votes_state(feed: DataFrame) -> DataFrame:
 
 
 def start_daily_votes(
-    feed: DataFrame, table_path: str, checkpoint_path: str, available_now: bool = True
+    landed: DataFrame, table_path: str, checkpoint_path: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep the per-title, per-day vote table up to date; late rows still count."""
-    writer = daily_votes_state(feed).writeStream.outputMode("update").foreachBatch(
+    """Keep the per-title, per-day vote table up to date from the landed feed.
+
+    Late rows still count: the landing keeps every distinct row however late
+    it comes, and this job picks up each landed file once.
+    """
+    writer = daily_votes_state(landed).writeStream.outputMode("update").foreachBatch(
         _change_log_writer(table_path)
     )
     return _start(writer, checkpoint_path, available_now)

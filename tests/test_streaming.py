@@ -58,10 +58,13 @@ def test_dedup_lands_each_row_once(spark, feed_folder):
 
 
 def test_daily_votes(spark, feed_folder):
-    table, checkpoint = f"{feed_folder}/table", f"{feed_folder}/cp"
+    landed, table = f"{feed_folder}/landed", f"{feed_folder}/table"
     _land(spark, feed_folder, FEED[:5], "part-1")
+    _run(feed.start_dedup_revisions, spark, feed_folder, landed, f"{feed_folder}/cp-landing")
+    feed.start_daily_votes(feed.read_landed_stream(spark, landed, 1), table, f"{feed_folder}/cp").awaitTermination()
     _land(spark, feed_folder, FEED[5:], "part-2")
-    _run(feed.start_daily_votes, spark, feed_folder, table, checkpoint)
+    _run(feed.start_dedup_revisions, spark, feed_folder, landed, f"{feed_folder}/cp-landing")
+    feed.start_daily_votes(feed.read_landed_stream(spark, landed, 1), table, f"{feed_folder}/cp").awaitTermination()
     got = {(r.tconst, str(r.day)): (r.max_votes, r.revisions, r.last_rating) for r in feed.read_daily_votes(spark, table).collect()}
     assert got == {
         ("a", "2026-01-01"): (700, 3, 7.5),
