@@ -113,3 +113,35 @@ def test_dedup_replay_lands_nothing_twice(spark, feed_folder):
     got = feed.read_landed_revisions(spark, table).collect()
     assert as_bag(got) == as_bag(feed_df(spark).distinct().collect())
     assert len(got) == len(FEED) - 2
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_hourly_votes_against_brute_force(spark, data_root, folder_name):
+    from collections import defaultdict
+    from datetime import timedelta
+
+    from reelrank import jobs
+    from reelrank.functions.numbers import decimal_number, whole_number
+
+    folder = f"{data_root}/{folder_name}"
+    got = {(r.tconst, r.hour_start): (r.revisions, r.total_votes, r.max_votes) for r in jobs.stream_hourly_votes_watermark(spark, folder).collect()}
+    feed_rows = (
+        spark.read.parquet(f"{folder}/rating_history.parquet")
+        .select("tconst", whole_number("numVotes").alias("votes"), decimal_number("averageRating").alias("rating"), "captured_at")
+        .collect()
+    )
+    # One batch holds the whole feed, so nothing is late; the final watermark
+    # (latest capture minus one hour) closes every hour that ends before it.
+    watermark = max(r.captured_at for r in feed_rows) - timedelta(hours=1)
+    want = defaultdict(lambda: [0, 0, None])
+    for r in feed_rows:
+        if r.votes is None or r.rating is None:
+            continue
+        hour = r.captured_at.replace(minute=0, second=0, microsecond=0)
+        if hour + timedelta(hours=1) > watermark:
+            continue
+        cell = want[(r.tconst, hour)]
+        cell[0] += 1
+        cell[1] += r.votes
+        cell[2] = r.votes if cell[2] is None else max(cell[2], r.votes)
+    assert got == {k: tuple(v) for k, v in want.items()}
