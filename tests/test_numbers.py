@@ -1,5 +1,8 @@
 """Reading numbers and flags from catalogue text."""
 
+import random
+import re
+
 from pyspark.sql import functions as F
 
 from reelrank.functions import comma_list, decimal_number, digits_int, flag, missing_to_null, whole_number
@@ -53,3 +56,32 @@ def test_text_typing(spark):
 def test_missing_marker_only_exact(spark):
     df = make_df(spark, [("\\N",), ("\\N ",), ("",), ("N",)], ["c"])
     assert [r[0] for r in df.select(missing_to_null(F.col("c"))).collect()] == [None, "\\N ", None, "N"]
+
+
+def _python_whole(text):
+    if text is None:
+        return None
+    body = text.strip(" ")
+    if not re.fullmatch(r"[+-]?[0-9]+", body):
+        return None
+    value = int(body)
+    return value if -(2**63) <= value < 2**63 else None
+
+
+def _python_decimal(text):
+    if text is None:
+        return None
+    body = text.strip(" ")
+    return float(body) if re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", body) else None
+
+
+def test_number_rules_match_a_plain_implementation(spark):
+    # Random cells built from the characters that make malformed numbers.
+    rng = random.Random(20260101)
+    alphabet = "0123456789  +-.,eEkN\\\tx"
+    cells = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 8))) for _ in range(3000)]
+    cells += ["9" * 19, "9" * 20, "-" + "9" * 19, "00000000000000000000001", None]
+    df = make_df(spark, [(c,) for c in cells], ["v"])
+    got = df.select(whole_number("v").alias("w"), decimal_number("v").alias("d")).collect()
+    assert [r.w for r in got] == [_python_whole(c) for c in cells]
+    assert [r.d for r in got] == [_python_decimal(c) for c in cells]

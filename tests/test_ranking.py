@@ -116,3 +116,12 @@ def test_top_titles_by_genre(spark, cat):
     ]
     plan = ranking.top_titles_by_genre(titles, _typed(cat))._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_empty_inputs_give_empty_results(spark, cat):
+    empty_titles = cat["title_basic"].limit(0)
+    empty_ratings = filters.cast_ratings(cat["title_rating"].limit(0))
+    assert ranking.top_titles(empty_titles, _typed(cat)).collect() == []
+    assert ranking.top_titles(cat["title_basic"], empty_ratings).collect() == []
+    assert ranking.mean_votes(empty_ratings).collect()[0].asDict() == {"mean_votes": None, "eligible_rows": 0}
+    assert ranking.top_titles_by_type(empty_titles, empty_ratings).collect() == []
