@@ -87,16 +87,23 @@ def collaboration_components(
     labels = edges.select("nconst").distinct().withColumn("component", F.col("nconst"))
     while True:
         title_labels = edges.join(labels, "nconst").groupBy("tconst").agg(F.min("component").alias("component"))
-        spread = edges.join(title_labels, "tconst").groupBy("nconst").agg(F.min("component").alias("component"))
+        # Each person's new label is the smallest among their titles; their
+        # previous label rides along in the same aggregation to tell whether
+        # it moved.
+        offers = edges.join(title_labels, "tconst").select("nconst", "component", F.lit(None).cast("string").alias("old"))
+        previous = labels.select("nconst", F.lit(None).cast("string").alias("component"), F.col("component").alias("old"))
+        spread = offers.unionByName(previous).groupBy("nconst").agg(
+            F.min("component").alias("component"), F.max("old").alias("old")
+        )
         hop = spread.select(F.col("nconst").alias("via"), F.col("component").alias("jump"))
         jumped = spread.join(hop, F.col("component") == F.col("via"), "left").select(
-            "nconst", F.least("component", F.coalesce("jump", "component")).alias("component")
+            "nconst",
+            F.least("component", F.coalesce("jump", "component")).alias("component"),
+            "old",
         )
-        old = labels.select("nconst", F.col("component").alias("old"))
-        flagged = jumped.join(old, "nconst").select(
-            "nconst", "component", (F.col("component") != F.col("old")).alias("moved")
+        written = materialize(
+            spark, jumped.select("nconst", "component", (F.col("component") != F.col("old")).alias("moved")), "component-labels"
         )
-        written = materialize(spark, flagged, "component-labels")
         labels = written.select("nconst", "component")
         if written.where(F.col("moved")).isEmpty():
             break
