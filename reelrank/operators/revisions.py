@@ -123,8 +123,9 @@ def refresh_top_titles(
     return spark.read.parquet(ranking_path)
 
 
-# Reference SQL (DuckDB) for the feed jobs.
-_TYPED_FEED = """
+# Reference SQL (DuckDB) for the feed jobs: the feed with its numbers read,
+# and each title's newest valid revision.
+TYPED_FEED_SQL = """
 SELECT tconst,
        CASE WHEN regexp_full_match(trim(averageRating), '[+-]?[0-9]+(\\.[0-9]+)?')
             THEN TRY_CAST(trim(averageRating) AS DOUBLE) END AS rating,
@@ -140,23 +141,23 @@ SELECT tconst, averageRating, numVotes, timezone('UTC', captured_at) AS captured
        CASE WHEN votes IS NULL AND rating IS NULL THEN 'bad_both'
             WHEN votes IS NULL THEN 'bad_votes'
             WHEN rating IS NULL THEN 'bad_rating' END AS reason
-FROM ({_TYPED_FEED}) f
+FROM ({TYPED_FEED_SQL}) f
 """
 
-_LATEST = f"""
+LATEST_REVISION_SQL = f"""
 SELECT tconst, rating AS averageRating, votes AS numVotes, captured_at
-FROM ({_TYPED_FEED}) f
+FROM ({TYPED_FEED_SQL}) f
 WHERE votes IS NOT NULL AND rating IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY tconst
         ORDER BY captured_at DESC, loaded_at DESC, votes DESC, rating DESC) = 1
 """
 
 LATEST_RATINGS_SQL = f"""
-SELECT tconst, averageRating, numVotes, timezone('UTC', captured_at) AS captured_at FROM ({_LATEST}) l
+SELECT tconst, averageRating, numVotes, timezone('UTC', captured_at) AS captured_at FROM ({LATEST_REVISION_SQL}) l
 """
 
 MERGE_RATING_HISTORY_SQL = f"""
-WITH typed AS ({TYPED_RATINGS_SQL}), latest AS ({_LATEST})
+WITH typed AS ({TYPED_RATINGS_SQL}), latest AS ({LATEST_REVISION_SQL})
 SELECT tconst, averageRating, numVotes FROM typed
 WHERE tconst NOT IN (SELECT tconst FROM latest)
 UNION ALL

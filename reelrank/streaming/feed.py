@@ -27,6 +27,8 @@ from pyspark.sql.streaming import StreamingQuery
 from reelrank.operators.ranking import top_titles
 from reelrank.operators.revisions import (
     FEED_COLUMNS,
+    LATEST_REVISION_SQL,
+    TYPED_FEED_SQL,
     newest_revision,
     valid_revisions,
 )
@@ -293,26 +295,8 @@ def start_hourly_votes(
 
 
 # Reference SQL (DuckDB) for the streaming jobs once the whole feed is consumed.
-_TYPED_FEED = """
-SELECT tconst,
-       CASE WHEN regexp_full_match(trim(averageRating), '[+-]?[0-9]+(\\.[0-9]+)?')
-            THEN TRY_CAST(trim(averageRating) AS DOUBLE) END AS rating,
-       CASE WHEN regexp_full_match(trim(numVotes), '[+-]?[0-9]+')
-            THEN TRY_CAST(trim(numVotes) AS BIGINT) END AS votes,
-       captured_at, loaded_at, averageRating, numVotes
-FROM rating_history
-"""
-
-_LATEST = f"""
-SELECT tconst, rating AS averageRating, votes AS numVotes, captured_at
-FROM ({_TYPED_FEED}) f
-WHERE votes IS NOT NULL AND rating IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY tconst
-        ORDER BY captured_at DESC, loaded_at DESC, votes DESC, rating DESC) = 1
-"""
-
 STREAM_CURRENT_RATINGS_SQL = f"""
-SELECT tconst, averageRating, numVotes, timezone('UTC', captured_at) AS captured_at FROM ({_LATEST}) l
+SELECT tconst, averageRating, numVotes, timezone('UTC', captured_at) AS captured_at FROM ({LATEST_REVISION_SQL}) l
 """
 
 STREAM_DEDUP_REVISIONS_SQL = """
@@ -324,7 +308,7 @@ FROM rating_history
 STREAM_DAILY_VOTES_SQL = f"""
 WITH valid AS (
   SELECT DISTINCT tconst, rating, votes, captured_at, loaded_at, averageRating, numVotes
-  FROM ({_TYPED_FEED}) f WHERE votes IS NOT NULL AND rating IS NOT NULL),
+  FROM ({TYPED_FEED_SQL}) f WHERE votes IS NOT NULL AND rating IS NOT NULL),
 numbered AS (
   SELECT *, CAST(timezone('UTC', captured_at) AS DATE) AS day,
          row_number() OVER (PARTITION BY tconst, CAST(timezone('UTC', captured_at) AS DATE)
@@ -336,7 +320,7 @@ FROM numbered GROUP BY tconst, day
 """
 
 STREAM_TOP_TITLES_SQL = f"""
-WITH latest AS ({_LATEST}),
+WITH latest AS ({LATEST_REVISION_SQL}),
 eligible AS (SELECT * FROM latest WHERE numVotes >= 500),
 mean AS (SELECT nullif(avg(CAST(numVotes AS DOUBLE)), 0) AS m FROM eligible)
 SELECT b.tconst, b.primaryTitle, b.originalTitle,
