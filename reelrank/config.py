@@ -17,7 +17,8 @@ class ReportConfig:
     """Where the report reads and writes, and how it ranks.
 
     ``paths`` maps each of the five table keys to a file or folder of
-    tab-separated text (plain or gzip-compressed).
+    tab-separated text (plain or gzip-compressed), or, with ``input_format``
+    ``parquet``, to a Parquet table such as one written by staging.
     """
 
     paths: dict = field(default_factory=dict)
@@ -27,16 +28,21 @@ class ReportConfig:
     title_type: str = "movie"
     categories: tuple = CREDIT_CATEGORIES
     output_format: str = "parquet"
+    input_format: str = "tsv"
 
     def __post_init__(self):
         for key in INTEGER_KEYS:
             check_count(key, getattr(self, key))
+        if self.input_format not in ("tsv", "parquet"):
+            raise ValueError(f"input_format must be tsv or parquet, got {self.input_format!r}")
 
     @classmethod
     def from_dict(cls, values: dict) -> "ReportConfig":
         """Build a config from a dict shaped like the JSON config file."""
         paths = {key: values[key] for key in TABLE_KEYS if key in values}
-        kwargs = {k: values[k] for k in ("output_path", "title_type", "output_format") if k in values}
+        kwargs = {
+            k: values[k] for k in ("output_path", "title_type", "output_format", "input_format") if k in values
+        }
         for key in INTEGER_KEYS:
             if key in values:
                 kwargs[key] = parse_count(key, values[key])
@@ -66,7 +72,7 @@ class ReportConfig:
                 changes[key] = parse_count(key, value)
             elif key in TABLE_KEYS:
                 paths[key] = value
-            elif key in ("output_path", "title_type", "output_format"):
+            elif key in ("output_path", "title_type", "output_format", "input_format"):
                 changes[key] = value
             elif key == "categories":
                 changes[key] = tuple(v for v in value.split(",") if v)

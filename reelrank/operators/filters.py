@@ -14,13 +14,18 @@ from reelrank.functions.numbers import decimal_number, whole_number
 def cast_ratings(ratings: DataFrame) -> DataFrame:
     """Ratings with ``averageRating`` as double and ``numVotes`` as bigint.
 
-    Unreadable text becomes null; ``tconst`` is kept as stored.
+    Text columns are read by the catalogue's number rules, so unreadable text
+    becomes null; columns that are already numeric (a staged table) are only
+    widened. ``tconst`` is kept as stored.
     """
-    return ratings.select(
-        "tconst",
-        decimal_number("averageRating").alias("averageRating"),
-        whole_number("numVotes").alias("numVotes"),
+    types = dict(ratings.dtypes)
+    rating = (
+        decimal_number("averageRating")
+        if types["averageRating"] == "string"
+        else F.col("averageRating").cast("double")
     )
+    votes = whole_number("numVotes") if types["numVotes"] == "string" else F.col("numVotes").cast("bigint")
+    return ratings.select("tconst", rating.alias("averageRating"), votes.alias("numVotes"))
 
 
 def filter_title_type(titles: DataFrame, title_type: str = "movie") -> DataFrame:

@@ -1,7 +1,8 @@
 """The catalogue report: rank once, then save every result.
 
 The report reads the five catalogue drops (tab-separated text, plain or
-gzip, bound by header name), ranks the titles once, keeps that small ranking
+gzip, bound by header name; or their staged Parquet tables), ranks the
+titles once, keeps that small ranking
 in memory for its consumers, and saves four results, each to its own folder
 under the output path, replacing earlier runs:
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from reelrank.config import ReportConfig
 from reelrank.operators import enrich, filters, ranking
 from reelrank.sources.sinks import write_table
-from reelrank.sources.tsv import read_tsv
+from reelrank.sources.tsv import read_tsv, require_columns
 
 RESULTS = ("top_titles", "alternate_titles", "credited_people", "most_credited")
 
@@ -44,6 +45,11 @@ def read_drops(spark: SparkSession, config: ReportConfig) -> dict[str, DataFrame
     missing = [key for key in REPORT_COLUMNS if key not in config.paths]
     if missing:
         raise ValueError(f"no path configured for {missing}")
+    if config.input_format == "parquet":
+        return {
+            key: require_columns(spark.read.parquet(config.paths[key]), columns, config.paths[key])
+            for key, columns in REPORT_COLUMNS.items()
+        }
     return {
         key: read_tsv(spark, config.paths[key], columns)
         for key, columns in REPORT_COLUMNS.items()

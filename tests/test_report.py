@@ -126,3 +126,30 @@ def test_null_primary_title_keeps_its_lists(spark, scratch):
     run_report(spark, ReportConfig(paths=paths, output_path=out))
     row = [r for r in read_report(spark, out).collect() if r.tconst == "t3"][0]
     assert row.primaryTitle is None and row.titleList == ["Gamma"]
+
+
+def test_report_from_staged_tables_matches_the_drops(spark, scratch, drops):
+    from reelrank.sources import staging
+    from reelrank.sources.catalogue import CATALOGUE_COLUMNS
+
+    # Give each drop the full set of columns staging expects.
+    full = {}
+    for name, df in fixture.catalogue(spark).items():
+        missing = [c for c in CATALOGUE_COLUMNS[name] if c not in df.columns]
+        padded = df.select("*", *[F.lit(None).cast("string").alias(c) for c in missing])
+        full[name] = os.path.join(scratch, "full", name)
+        write_tsv(padded, full[name])
+    staged = {
+        "title_basic": staging.stage_title_basic(spark, full["title_basic"], f"{scratch}/staged/title_basic"),
+        "title_rating": staging.stage_title_rating(spark, full["title_rating"], f"{scratch}/staged/title_rating", f"{scratch}/staged/q"),
+        "title_akas": staging.stage_title_akas(spark, full["title_akas"], f"{scratch}/staged/title_akas"),
+        "title_principal": staging.stage_title_principal(spark, full["title_principal"], f"{scratch}/staged/title_principal"),
+        "name_basic": staging.stage_name_basic(spark, full["name_basic"], f"{scratch}/staged/name_basic"),
+    }
+    assert dict(staged["title_rating"].dtypes)["numVotes"] == "bigint"
+    paths = {name: f"{scratch}/staged/{name}" for name in staged}
+    run_report(spark, ReportConfig(paths=paths, output_path=f"{scratch}/from-staged", input_format="parquet"))
+    run_report(spark, ReportConfig(paths=drops, output_path=f"{scratch}/from-drops"))
+    assert sorted(map(tuple, read_report(spark, f"{scratch}/from-staged").collect())) == sorted(
+        map(tuple, read_report(spark, f"{scratch}/from-drops").collect())
+    )
