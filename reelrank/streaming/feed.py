@@ -88,31 +88,32 @@ LANDED_DAY_COLUMN = "capture_day"
 def _land_new_rows(table_path: str) -> Callable[[DataFrame, int], None]:
     def land(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = batch.dropDuplicates(list(FEED_COLUMNS)).withColumn(
+        distinct = batch.dropDuplicates(list(FEED_COLUMNS)).withColumn(
             LANDED_DAY_COLUMN, F.to_date("captured_at")
         ).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            days = [row[0] for row in fresh.select(LANDED_DAY_COLUMN).distinct().collect()]
+            days = [row[0] for row in distinct.select(LANDED_DAY_COLUMN).distinct().collect()]
             if not days:
                 return
             try:
                 landed = spark.read.parquet(table_path)
             except AnalysisException:
                 landed = None
+            fresh = distinct
             if landed is not None:
                 known = [d for d in days if d is not None]
                 touched = F.col(LANDED_DAY_COLUMN).isin(known)
                 if None in days:
                     touched = touched | F.col(LANDED_DAY_COLUMN).isNull()
                 landed = landed.where(touched)
-                same = [fresh[c].eqNullSafe(landed[c]) for c in (*FEED_COLUMNS, LANDED_DAY_COLUMN)]
-                fresh = fresh.join(landed, same, "left_anti")
+                same = [distinct[c].eqNullSafe(landed[c]) for c in (*FEED_COLUMNS, LANDED_DAY_COLUMN)]
+                fresh = distinct.join(landed, same, "left_anti")
             # Rebalance so each day gets few files and an oversized day is split.
             fresh.hint("rebalance", LANDED_DAY_COLUMN).write.mode("append").partitionBy(
                 LANDED_DAY_COLUMN
             ).parquet(table_path)
         finally:
-            fresh.unpersist()
+            distinct.unpersist()
 
     return land
 

@@ -9,7 +9,7 @@ from reelrank.functions import comma_list, decimal_number, digits_int, flag, mis
 
 from tests.conftest import make_df
 
-# Cells as they appear in the catalogue drops, malformed ones included.
+# Made-up cells shaped like the catalogue drops, malformed ones included.
 VOTE_CELLS = [
     ("500", 500), (" 812", 812), ("812 ", 812), ("-3", -3), ("+7", 7), ("0500", 500),
     ("1,204", None), ("500.5", None), ("9e3", None), ("12k", None), ("NaN", None),

@@ -145,3 +145,10 @@ def test_hourly_votes_against_brute_force(spark, data_root, folder_name):
         cell[1] += r.votes
         cell[2] = r.votes if cell[2] is None else max(cell[2], r.votes)
     assert got == {k: tuple(v) for k, v in want.items()}
+
+
+def test_landing_releases_its_cached_batches(spark, feed_folder):
+    _land(spark, feed_folder, FEED[:6], "part-1")
+    _land(spark, feed_folder, FEED[6:], "part-2")
+    _run(feed.start_dedup_revisions, spark, feed_folder, f"{feed_folder}/table", f"{feed_folder}/cp")
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == 0
