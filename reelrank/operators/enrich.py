@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from reelrank.config import CREDIT_CATEGORIES
 from reelrank.operators.filters import filter_credit_category
 from reelrank.operators.ranking import TOP_TITLES_SQL, SCORE_TITLES_SQL
-from reelrank.session import BROADCAST_MAX_ROWS, bounded_broadcast, materialize
+from reelrank.session import BROADCAST_MAX_ROWS, bounded_broadcast, has_shared_folder, materialize
 
 
 def join_ranked_akas(
@@ -88,10 +88,13 @@ def named_ranked_credits(
     under the checkpoint folder before names are attached: the planner then
     knows their real size and broadcasts them past the people table when they
     are small, instead of shuffling every person to meet a few credits. A
-    ranked title with very many credits still gets a shuffle join.
+    ranked title with very many credits still gets a shuffle join. Without a
+    shared checkpoint folder the join stays lazy and adaptive execution
+    chooses its strategy at run time.
     """
     ranked = join_ranked_credits(ranking, credits, categories, ranking_rows)
-    if ranking_rows is not None and ranking_rows <= BROADCAST_MAX_ROWS:
+    bounded = ranking_rows is not None and ranking_rows <= BROADCAST_MAX_ROWS
+    if bounded and has_shared_folder(ranking.sparkSession):
         ranked = materialize(ranking.sparkSession, ranked, "ranked-credits")
     return join_credit_names(ranked, names)
 

@@ -35,6 +35,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def has_shared_folder(spark: SparkSession) -> bool:
+    """Whether :func:`checkpoint_root` can name a folder for this session."""
+    sc = spark.sparkContext
+    return bool(
+        spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir() or sc.master.startswith("local")
+    )
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
