@@ -7,6 +7,7 @@ from reelrank.functions.text import (
     missing_to_null,
     preview_cell,
     plain_decimal,
+    utc_day,
 )
 from reelrank.functions.numbers import decimal_number, whole_number
 
@@ -18,5 +19,6 @@ __all__ = [
     "missing_to_null",
     "plain_decimal",
     "preview_cell",
+    "utc_day",
     "whole_number",
 ]

@@ -57,3 +57,16 @@ def preview_cell(value, width: int = 20) -> Column:
     if width < 4:
         return F.substring(text, 1, width)
     return F.when(F.length(text) > width, F.concat(F.substring(text, 1, width - 3), F.lit("..."))).otherwise(text)
+
+
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_day(value) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone.
+
+    ``to_date`` would use the session's zone; counting whole days since the
+    epoch from the instant does not.
+    """
+    days = F.floor(F.unix_micros(_column(value)) / F.lit(MICROS_PER_DAY)).cast("int")
+    return F.date_from_unix_date(days)

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions.text import utc_day
+
 from reelrank.operators.filters import filter_title_type
 
 # Sketch size for distinct counts: 2^14 registers, about 0.8% standard error.
@@ -111,7 +113,7 @@ def late_arrivals_by_day(history: DataFrame, late_after_seconds: int = 3600) ->
     copies = history.groupBy(*history.columns).agg(F.count(F.lit(1)).alias("copies"))
     delay_us = F.unix_micros("loaded_at") - F.unix_micros("captured_at")
     per_row = copies.select(
-        F.to_date(F.col("captured_at")).alias("day"),
+        utc_day("captured_at").alias("day"),
         "copies",
         (delay_us > late_after_seconds * 1_000_000).alias("late"),
         F.floor(delay_us / F.lit(1_000_000)).cast("bigint").alias("delay_seconds"),

@@ -21,6 +21,8 @@ from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from reelrank.functions.text import utc_day
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -89,7 +91,7 @@ def _land_new_rows(table_path: str) -> Callable[[DataFrame, int], None]:
     def land(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         distinct = batch.dropDuplicates(list(FEED_COLUMNS)).withColumn(
-            LANDED_DAY_COLUMN, F.to_date("captured_at")
+            LANDED_DAY_COLUMN, utc_day("captured_at")
         ).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             days = [row[0] for row in distinct.select(LANDED_DAY_COLUMN).distinct().collect()]
@@ -193,7 +195,7 @@ def daily_votes_state(landed: DataFrame) -> DataFrame:
     """
     daily = (
         valid_revisions(landed)
-        .groupBy("tconst", F.to_date("captured_at").alias("day"))
+        .groupBy("tconst", utc_day("captured_at").alias("day"))
         .agg(
             F.max("numVotes").alias("max_votes"),
             F.count(F.lit(1)).alias("revisions"),

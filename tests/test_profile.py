@@ -46,3 +46,14 @@ def test_late_arrivals_on_made_up_feed(spark):
     # 1800 (late by 29.5 hours); two redelivered copies.
     assert rows["2026-01-01"] == (11, 1, 1770 * 60, 2)
     assert rows["2026-01-02"] == (1, 0, 60, 0)
+
+
+@pytest.mark.parametrize("zone", ["America/Los_Angeles", "Asia/Kolkata"])
+def test_capture_days_are_utc_in_any_session_zone(spark, small_dir, zone):
+    want = duck(small_dir).sql(profile.LATE_ARRIVALS_BY_DAY_SQL).fetchall()
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        got = jobs.late_arrivals_by_day(spark, small_dir).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
