@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def read_tsv(
@@ -43,7 +44,13 @@ def read_tsv(
     )
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
-    df = reader.csv(path)
+    # The column names come from the first file's header. Reading again with
+    # them as the schema and header checking on makes Spark compare every
+    # file's header with it, so a file whose columns are in another order
+    # fails the read instead of being bound by position.
+    names = reader.csv(path).columns
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
+    df = reader.schema(schema).option("enforceSchema", False).csv(path)
     if columns is None:
         return df
     return require_columns(df, columns, str(path))

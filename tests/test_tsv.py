@@ -84,3 +84,12 @@ def test_write_then_read_round_trip(spark, scratch):
     back = read_tsv(spark, os.path.join(scratch, "out"), ["id", "title", "roles"]).collect()
     want = [("t1", '"Quoted" start', '["A","B"]'), ("t2", " padded ", "\\N"), ("t3", "Café", None), ("t4", None, "x")]
     assert as_bag(back) == as_bag(want)
+
+
+def test_files_with_another_column_order_fail(spark, scratch):
+    folder = os.path.join(scratch, "mixed")
+    os.makedirs(folder)
+    _write(os.path.join(folder, "part-1.tsv"), ["a\tb", "1\tx"])
+    _write(os.path.join(folder, "part-2.tsv"), ["b\ta", "y\t2"])
+    with pytest.raises(Exception, match="(?i)header|schema"):
+        read_tsv(spark, folder, ["a", "b"]).collect()
