@@ -1,8 +1,11 @@
 """Catalogue jobs over a folder of Parquet tables.
 
 Each function takes a ``SparkSession`` and the folder holding the catalogue's
-tables (``<folder>/<table>.parquet``) and returns the job's result as a lazy
-DataFrame at the job's default parameters. They are the entry points a
+tables (``<folder>/<table>.parquet``) and returns the job's result as a
+DataFrame at the job's default parameters. Most return lazy plans; jobs that
+write as they go (feed validation and merging, streams, graph rounds, the
+credits of the top ten) write under ``spark.checkpoint.dir`` when called and
+return a DataFrame over what they wrote. They are the entry points a
 scheduler or notebook calls; the operators they compose live in
 :mod:`reelrank.operators`.
 """
