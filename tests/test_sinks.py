@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from reelrank.operators import filters, ranking
@@ -56,3 +58,28 @@ def test_plain_decimal_reads_back_exactly(spark):
 def test_preview_prints(spark, capsys):
     preview(make_df(spark, [("a cell longer than twenty characters",)], ["x"]))
     assert "a cell longer than twenty characters" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_preview_job_against_brute_force(spark, data_root, folder_name):
+    from reelrank import jobs
+    from reelrank.operators.ranking import SCORE_TITLES_SQL
+
+    from tests.conftest import duck
+
+    folder = f"{data_root}/{folder_name}"
+    top = duck(folder).sql(f"SELECT * FROM ({SCORE_TITLES_SQL}) s ORDER BY finalRating DESC NULLS LAST, tconst LIMIT 20").fetchall()
+
+    def cell(text):
+        if text is None:
+            return "NULL"
+        return text if len(text) <= 20 else text[:17] + "..."
+
+    rows = jobs.preview_top_titles(spark, folder).orderBy("position").collect()
+    assert [r.position for r in rows] == list(range(1, len(top) + 1))
+    for row, (tconst, primary, original, score) in zip(rows, top):
+        assert (row.tconst, row.primaryTitle, row.originalTitle) == (cell(tconst), cell(primary), cell(original))
+        if score is None:
+            assert row.finalRating == "NULL"
+        elif not row.finalRating.endswith("..."):
+            assert "e" not in row.finalRating.lower() and float(row.finalRating) == score
