@@ -312,11 +312,11 @@ def stream_top_titles(spark: SparkSession, folder: str) -> DataFrame:
     feed.start_top_titles(
         feed.read_feed(spark, folder, FEED_FILE), titles, table, checkpoint, TOP_N, MINIMUM_VOTES, TITLE_TYPE
     ).awaitTermination()
-    return spark.read.parquet(table)
+    return feed.read_table(spark, table, feed.RANKING_SCHEMA)
 
 
 def stream_hourly_votes_watermark(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly votes per title from the feed as a stream, too-late rows dropped."""
     table, checkpoint = _stream_folders(spark, "hourly-votes")
     feed.start_hourly_votes(feed.read_feed(spark, folder, FEED_FILE), table, checkpoint).awaitTermination()
-    return spark.read.parquet(table)
+    return feed.read_table(spark, table, feed.HOURLY_VOTES_SCHEMA)

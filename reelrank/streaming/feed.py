@@ -47,6 +47,52 @@ FEED_SCHEMA = T.StructType(
 )
 BATCH_COLUMN = "batch_id"
 
+# Schemas of the tables the streams maintain, for reading them before any
+# batch has written (an empty feed).
+CURRENT_RATINGS_SCHEMA = T.StructType(
+    [
+        T.StructField("tconst", T.StringType()),
+        T.StructField("averageRating", T.DoubleType()),
+        T.StructField("numVotes", T.LongType()),
+        T.StructField("captured_at", T.TimestampType()),
+    ]
+)
+DAILY_VOTES_SCHEMA = T.StructType(
+    [
+        T.StructField("tconst", T.StringType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("max_votes", T.LongType()),
+        T.StructField("revisions", T.LongType()),
+        T.StructField("last_rating", T.DoubleType()),
+    ]
+)
+RANKING_SCHEMA = T.StructType(
+    [
+        T.StructField("tconst", T.StringType()),
+        T.StructField("primaryTitle", T.StringType()),
+        T.StructField("originalTitle", T.StringType()),
+        T.StructField("finalRating", T.DoubleType()),
+    ]
+)
+HOURLY_VOTES_SCHEMA = T.StructType(
+    [
+        T.StructField("tconst", T.StringType()),
+        T.StructField("hour_start", T.TimestampType()),
+        T.StructField("hour_end", T.TimestampType()),
+        T.StructField("revisions", T.LongType()),
+        T.StructField("total_votes", T.LongType()),
+        T.StructField("max_votes", T.LongType()),
+    ]
+)
+
+
+def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A stream's output table, or an empty one with ``schema`` if nothing was written."""
+    try:
+        return spark.read.parquet(path).select(*schema.fieldNames())
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
 
 def read_feed(
     spark: SparkSession,
@@ -74,9 +120,14 @@ def _change_log_writer(table_path: str) -> Callable[[DataFrame, int], None]:
     return write_batch
 
 
-def read_change_log(spark: SparkSession, table_path: str, keys: list[str]) -> DataFrame:
+def read_change_log(
+    spark: SparkSession, table_path: str, keys: list[str], schema: T.StructType
+) -> DataFrame:
     """The current table behind a change log: the newest batch's row per key."""
-    log = spark.read.parquet(table_path)
+    try:
+        log = spark.read.parquet(table_path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
     values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
     newest = log.groupBy(*keys).agg(F.max(F.struct(BATCH_COLUMN, *values)).alias("row"))
     return newest.select(*keys, *[F.col(f"row.{c}").alias(c) for c in values])
@@ -139,7 +190,7 @@ def start_dedup_revisions(
 
 def read_landed_revisions(spark: SparkSession, table_path: str) -> DataFrame:
     """The landed feed rows, without the capture-day partition column."""
-    return spark.read.parquet(table_path).select(*FEED_COLUMNS)
+    return read_table(spark, table_path, FEED_SCHEMA)
 
 
 # Current rating per title
@@ -168,8 +219,8 @@ def start_current_ratings(
 
 def read_current_ratings(spark: SparkSession, table_path: str) -> DataFrame:
     """The current-rating table: ``tconst, averageRating, numVotes, captured_at``."""
-    return read_change_log(spark, table_path, ["tconst"]).select(
-        "tconst", "averageRating", "numVotes", "captured_at"
+    return read_change_log(spark, table_path, ["tconst"], CURRENT_RATINGS_SCHEMA).select(
+        *CURRENT_RATINGS_SCHEMA.fieldNames()
     )
 
 
@@ -222,8 +273,8 @@ def start_daily_votes(
 
 
 def read_daily_votes(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_change_log(spark, table_path, ["tconst", "day"]).select(
-        "tconst", "day", "max_votes", "revisions", "last_rating"
+    return read_change_log(spark, table_path, ["tconst", "day"], DAILY_VOTES_SCHEMA).select(
+        *DAILY_VOTES_SCHEMA.fieldNames()
     )
 
 

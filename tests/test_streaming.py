@@ -152,3 +152,15 @@ def test_landing_releases_its_cached_batches(spark, feed_folder):
     _land(spark, feed_folder, FEED[6:], "part-2")
     _run(feed.start_dedup_revisions, spark, feed_folder, f"{feed_folder}/table", f"{feed_folder}/cp")
     assert spark.sparkContext._jsc.getPersistentRDDs().size() == 0
+
+
+def test_empty_feed_gives_empty_tables(spark, feed_folder):
+    _land(spark, feed_folder, [], "part-1")
+    _run(feed.start_current_ratings, spark, feed_folder, f"{feed_folder}/current", f"{feed_folder}/cp1")
+    _run(feed.start_dedup_revisions, spark, feed_folder, f"{feed_folder}/landed", f"{feed_folder}/cp2")
+    current = feed.read_current_ratings(spark, f"{feed_folder}/current")
+    landed = feed.read_landed_revisions(spark, f"{feed_folder}/landed")
+    daily = feed.read_daily_votes(spark, f"{feed_folder}/daily")
+    assert current.collect() == [] and landed.collect() == [] and daily.collect() == []
+    assert current.columns == ["tconst", "averageRating", "numVotes", "captured_at"]
+    assert dict(daily.dtypes)["day"] == "date"
