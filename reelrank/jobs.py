@@ -196,6 +196,12 @@ def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
     return quality.orphan_references(*tables)
 
 
+def known_for_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles people are known for but hold no credit on."""
+    titles, credits, names = (load_table(spark, folder, t) for t in ("title_basic", "title_principal", "name_basic"))
+    return quality.known_for_consistency(titles, credits, names)
+
+
 def credit_category_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Credits per stored category spelling, and whether the exact filter keeps it."""
     return quality.credit_category_profile(load_table(spark, folder, "title_principal"), CREDIT_CATEGORIES)

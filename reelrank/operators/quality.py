@@ -102,6 +102,29 @@ def credit_category_profile(
     )
 
 
+def known_for_consistency(titles: DataFrame, credits: DataFrame, names: DataFrame) -> DataFrame:
+    """Titles a person is known for but holds no credit on.
+
+    ``knownForTitles`` is split on commas (exact text; the missing marker,
+    nulls and empty pieces name nothing; a title listed twice counts once).
+    One row per (``nconst``, ``tconst``) pair with no ``title_principal`` row
+    for that person on that title, in any category; ``title_exists`` tells
+    whether the title has a row of its own. The pairs are checked with an
+    anti-join on both ids, so no single person or title concentrates the work.
+    """
+    known = (
+        names.where(F.col("knownForTitles").isNotNull() & (F.col("knownForTitles") != F.lit("\\N")))
+        .select("nconst", F.explode(F.array_distinct(F.split("knownForTitles", ",", -1))).alias("tconst"))
+        .where((F.col("tconst") != F.lit("")) & F.col("nconst").isNotNull())
+    )
+    credited = credits.select("tconst", "nconst")
+    missing = known.join(credited, ["tconst", "nconst"], "left_anti")
+    existing = titles.select("tconst").distinct().withColumn("title_exists", F.lit(True))
+    return missing.join(existing, "tconst", "left").select(
+        "nconst", "tconst", F.coalesce("title_exists", F.lit(False)).alias("title_exists")
+    )
+
+
 # Reference SQL (DuckDB) for the quality reports.
 DUPLICATE_KEYS_REPORT_SQL = """
 SELECT 'title_basic' AS table_name, tconst AS id, count(*) AS row_count,
@@ -142,3 +165,15 @@ SELECT category, count(*) AS credit_rows, count(DISTINCT tconst) AS distinct_tit
        coalesce(category IN ('actor', 'actress', 'director', 'producer'), false) AS kept
 FROM title_principal GROUP BY category
 """
+
+KNOWN_FOR_CONSISTENCY_SQL = """
+WITH known AS (
+  SELECT DISTINCT nconst, unnest(string_split(knownForTitles, ',')) AS tconst
+  FROM name_basic
+  WHERE knownForTitles IS NOT NULL AND knownForTitles <> '\\N' AND nconst IS NOT NULL)
+SELECT k.nconst, k.tconst,
+       EXISTS (SELECT 1 FROM title_basic b WHERE b.tconst = k.tconst) AS title_exists
+FROM known k
+WHERE k.tconst <> ''
+  AND NOT EXISTS (SELECT 1 FROM title_principal p WHERE p.tconst = k.tconst AND p.nconst = k.nconst)
+"""

@@ -32,6 +32,7 @@ CASES = [
     (jobs.duplicate_keys_report, quality.DUPLICATE_KEYS_REPORT_SQL),
     (jobs.orphan_references, quality.ORPHAN_REFERENCES_SQL),
     (jobs.credit_category_profile, quality.CREDIT_CATEGORY_PROFILE_SQL),
+    (jobs.known_for_consistency, quality.KNOWN_FOR_CONSISTENCY_SQL),
     (jobs.vote_threshold_sweep, profile.VOTE_THRESHOLD_SWEEP_SQL),
     (jobs.late_arrivals_by_day, profile.LATE_ARRIVALS_BY_DAY_SQL),
     (jobs.validate_rating_history, revisions.VALIDATE_RATING_HISTORY_SQL),

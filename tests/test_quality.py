@@ -32,3 +32,12 @@ def test_category_profile(spark):
     credits = make_df(spark, [("t1", "n1", "actor"), ("t1", "n1", "actor"), ("t2", None, "actor"), ("t1", "n2", "Actor"), ("t3", "n3", None)], ["tconst", "nconst", "category"])
     got = quality.credit_category_profile(credits).collect()
     assert as_bag(got) == as_bag([("actor", 3, 2, 1, True), ("Actor", 1, 1, 1, False), (None, 1, 1, 1, False)])
+
+
+def test_known_for_consistency(spark):
+    # Made-up people and credits.
+    names = make_df(spark, [("n1", "t1,t2,t2,"), ("n2", "\\N"), ("n3", None), ("n4", "t9")], ["nconst", "knownForTitles"])
+    credits = make_df(spark, [("t1", "n1"), ("t9", "n5")], ["tconst", "nconst"])
+    titles = make_df(spark, [("t1",), ("t2",)], ["tconst"])
+    got = quality.known_for_consistency(titles, credits, names).collect()
+    assert as_bag(got) == as_bag([("n1", "t2", True), ("n4", "t9", False)])
