@@ -14,7 +14,7 @@ LAZY_JOBS = [
     jobs.join_ranked_credits, jobs.all_alternate_titles, jobs.all_credited_people, jobs.most_credited_all,
     jobs.duplicate_keys_report, jobs.orphan_references, jobs.credit_category_profile,
     jobs.approx_people_per_category, jobs.approx_vote_quantiles, jobs.vote_threshold_sweep,
-    jobs.late_arrivals_by_day, jobs.latest_ratings, jobs.preview_top_titles,
+    jobs.late_arrivals_by_day, jobs.latest_ratings, jobs.preview_top_titles, jobs.known_for_consistency,
 ]
 
 

@@ -164,3 +164,19 @@ def test_empty_feed_gives_empty_tables(spark, feed_folder):
     assert current.collect() == [] and landed.collect() == [] and daily.collect() == []
     assert current.columns == ["tconst", "averageRating", "numVotes", "captured_at"]
     assert dict(daily.dtypes)["day"] == "date"
+
+
+def test_live_ranking_survives_a_restart(spark, feed_folder):
+    from reelrank.operators.ranking import top_titles
+
+    titles = spark.createDataFrame(
+        [("a", "movie", "A", "A"), ("b", "movie", "B", "B"), ("c", "movie", "C", "C"), ("e", "movie", "E", "E")],
+        "tconst string, titleType string, primaryTitle string, originalTitle string",
+    )
+    ranking_path, checkpoint = f"{feed_folder}/ranking", f"{feed_folder}/cp"
+    _land(spark, feed_folder, FEED[:4], "part-1")
+    _run(feed.start_top_titles, spark, feed_folder, titles, ranking_path, checkpoint)
+    _land(spark, feed_folder, FEED[4:], "part-2")
+    _run(feed.start_top_titles, spark, feed_folder, titles, ranking_path, checkpoint)
+    want = top_titles(titles, revisions.latest_ratings(feed_df(spark)).select("tconst", "averageRating", "numVotes"))
+    assert sorted(map(tuple, spark.read.parquet(ranking_path).collect())) == sorted(map(tuple, want.collect()))
