@@ -9,6 +9,10 @@ table's change log under their batch id, replacing any earlier attempt of the
 same batch, and readers resolve the newest row per key. Writes are therefore
 idempotent and a re-run batch is applied once.
 
+Landing the feed keeps no state at all: each micro-batch is deduplicated on
+its own and anti-joined against the landed rows of the capture days it
+touches. Daily votes aggregate the landed rows as a second stream.
+
 Keyed state lives in Spark's state store; at scale run these jobs with the
 RocksDB state store provider.
 """
@@ -21,11 +25,10 @@ from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from reelrank.functions.text import utc_day
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from reelrank.functions.text import utc_day
 from reelrank.operators.ranking import top_titles
 from reelrank.operators.revisions import (
     FEED_COLUMNS,
