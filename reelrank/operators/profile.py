@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import utc_day
-
 from reelrank.operators.filters import filter_title_type
 
 # Sketch size for distinct counts: 2^14 registers, about 0.8% standard error.

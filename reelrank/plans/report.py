@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelrank.config import ReportConfig
 from reelrank.operators import enrich, filters, ranking
