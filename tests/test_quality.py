@@ -6,6 +6,7 @@ from tests.conftest import as_bag, make_df
 
 
 def test_duplicate_keys(spark):
+    # Made-up tables with repeated and near-repeated ids.
     titles = make_df(spark, [("t1", "movie"), ("t1", "movie"), ("t2", None), ("t2", None), ("t2", "short"), ("T2", "short"), ("t3", "movie")], ["tconst", "titleType"])
     ratings = make_df(spark, [("t1", "7.0"), ("t1", "7.5")], ["tconst", "averageRating"])
     names = make_df(spark, [("n1", "A")], ["nconst", "primaryName"])
@@ -14,6 +15,7 @@ def test_duplicate_keys(spark):
 
 
 def test_orphans(spark):
+    # Made-up references, some to ids with no row.
     titles = make_df(spark, [("t1",), ("t2",)], ["tconst"])
     ratings = make_df(spark, [("t1",), ("t9",), ("t9",)], ["tconst"])
     akas = make_df(spark, [("t2",), ("t8",), (None,)], ["titleId"])
@@ -29,6 +31,7 @@ def test_orphans(spark):
 
 
 def test_category_profile(spark):
+    # Made-up credits with category spelling variants.
     credits = make_df(spark, [("t1", "n1", "actor"), ("t1", "n1", "actor"), ("t2", None, "actor"), ("t1", "n2", "Actor"), ("t3", "n3", None)], ["tconst", "nconst", "category"])
     got = quality.credit_category_profile(credits).collect()
     assert as_bag(got) == as_bag([("actor", 3, 2, 1, True), ("Actor", 1, 1, 1, False), (None, 1, 1, 1, False)])

@@ -90,6 +90,7 @@ def test_live_ranking_matches_batch_ranking(spark, feed_folder):
 
 def test_hourly_votes_drop_rows_behind_the_watermark(spark, feed_folder):
     table, checkpoint = f"{feed_folder}/table", f"{feed_folder}/cp"
+    # Made-up revisions of one title, one of them far behind event time.
     _land(spark, feed_folder, [("a", "7.0", "500", at(10), at(11)), ("a", "7.1", "520", at(200), at(201))], "part-1")
     _land(spark, feed_folder, [("a", "7.3", "530", at(210), at(211))], "part-2")
     # Captured at minute 30, arriving when the watermark is past 03:10: hour 0
@@ -169,6 +170,7 @@ def test_empty_feed_gives_empty_tables(spark, feed_folder):
 def test_live_ranking_survives_a_restart(spark, feed_folder):
     from reelrank.operators.ranking import top_titles
 
+    # Made-up titles for the made-up feed's ids.
     titles = spark.createDataFrame(
         [("a", "movie", "A", "A"), ("b", "movie", "B", "B"), ("c", "movie", "C", "C"), ("e", "movie", "E", "E")],
         "tconst string, titleType string, primaryTitle string, originalTitle string",
