@@ -21,6 +21,8 @@ from reelrank.sources.catalogue import load_table
 from reelrank.sources.sinks import preview_rows
 from reelrank.streaming import feed
 
+# The report's default parameters: rank the 10 best titles of type movie
+# among ratings with at least 500 votes.
 TOP_N = 10
 MINIMUM_VOTES = 500
 TITLE_TYPE = "movie"
