@@ -94,3 +94,21 @@ def test_against_brute_force_on_catalogue(spark, data_root, folder_name):
     assert got == brute_distances(rows, "nm0000000001")
     comps = {r.nconst: (r.component, r.component_size) for r in graph.collaboration_components(spark, credits).collect()}
     assert comps == brute_components(rows)
+
+
+def test_long_chain_converges_in_few_rounds(spark, monkeypatch):
+    # A made-up chain of 128 people, each sharing one title with the next.
+    chain = [(f"x{i:03d}", f"p{j:03d}", "actor") for i in range(127) for j in (i, i + 1)]
+    credits = make_df(spark, chain, ["tconst", "nconst", "category"])
+    rounds = []
+    real = graph.materialize
+
+    def counting(session, df, name):
+        if name == "component-labels":
+            rounds.append(name)
+        return real(session, df, name)
+
+    monkeypatch.setattr(graph, "materialize", counting)
+    got = {r.nconst: (r.component, r.component_size) for r in graph.collaboration_components(spark, credits).collect()}
+    assert got == brute_components(chain)
+    assert len(rounds) <= 12
