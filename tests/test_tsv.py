@@ -93,3 +93,11 @@ def test_files_with_another_column_order_fail(spark, scratch):
     _write(os.path.join(folder, "part-2.tsv"), ["b\ta", "y\t2"])
     with pytest.raises(Exception, match="(?i)header|schema"):
         read_tsv(spark, folder, ["a", "b"]).collect()
+
+
+def test_windows_line_endings(spark, scratch):
+    path = os.path.join(scratch, "crlf.tsv.gz")
+    with open(path, "wb") as handle:
+        handle.write(gzip.compress("a\tb\r\n1\tx\r\n2\t\r\n".encode("utf-8")))
+    rows = read_tsv(spark, path, ["a", "b"]).collect()
+    assert [tuple(r) for r in rows] == [("1", "x"), ("2", None)]
