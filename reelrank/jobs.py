@@ -320,7 +320,7 @@ def stream_top_titles(spark: SparkSession, folder: str) -> DataFrame:
     feed.start_top_titles(
         feed.read_feed(spark, folder, FEED_FILE), titles, table, checkpoint, TOP_N, MINIMUM_VOTES, TITLE_TYPE
     ).awaitTermination()
-    return feed.read_table(spark, table, feed.RANKING_SCHEMA)
+    return feed.read_ranking(spark, table)
 
 
 def stream_hourly_votes_watermark(spark: SparkSession, folder: str) -> DataFrame:

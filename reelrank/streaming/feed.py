@@ -19,6 +19,7 @@ RocksDB state store provider.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -297,18 +298,34 @@ def start_top_titles(
     """Re-rank after every micro-batch from the full current-rating state.
 
     The score's mean spans every eligible title, so each batch ranks the
-    whole current state (complete mode) against the titles and replaces the
-    saved ranking.
+    whole current state (complete mode) against the titles. Each batch's
+    ranking is written under its batch id, so readers always see a complete
+    ranking (:func:`read_ranking` takes the newest) and a replayed batch
+    rewrites only its own folder.
     """
 
     def rank_batch(current: DataFrame, batch_id: int) -> None:
         ranked = top_titles(titles, current, top_n, minimum_votes, title_type)
-        ranked.write.mode("overwrite").parquet(ranking_path)
+        ranked.write.mode("overwrite").parquet(f"{ranking_path}/{BATCH_COLUMN}={batch_id}")
 
     writer = current_rating_state(feed).writeStream.outputMode("complete").foreachBatch(rank_batch)
     return _start(writer, checkpoint_path, available_now)
 
 
+def read_ranking(spark: SparkSession, ranking_path: str) -> DataFrame:
+    """The newest complete ranking written by :func:`start_top_titles`."""
+    try:
+        batches = spark.read.parquet(ranking_path)
+    except AnalysisException:
+        return spark.createDataFrame([], RANKING_SCHEMA)
+    # Take the newest batch from the file listing, so an empty newest ranking
+    # is not mistaken for an older one.
+    ids = [int(m.group(1)) for f in batches.inputFiles() if (m := re.search(rf"/{BATCH_COLUMN}=(\d+)/", f))]
+    if not ids:
+        return spark.createDataFrame([], RANKING_SCHEMA)
+    return batches.where(F.col(BATCH_COLUMN) == F.lit(max(ids))).select(*RANKING_SCHEMA.fieldNames())
+
+
 # Hourly votes with a watermark
 
 

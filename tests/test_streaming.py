@@ -82,7 +82,7 @@ def test_live_ranking_matches_batch_ranking(spark, feed_folder):
     _land(spark, feed_folder, FEED[6:], "part-2")
     ranking_path, checkpoint = f"{feed_folder}/ranking", f"{feed_folder}/cp"
     _run(feed.start_top_titles, spark, feed_folder, titles, ranking_path, checkpoint)
-    got = [(r.tconst, r.finalRating) for r in spark.read.parquet(ranking_path).orderBy(F.desc("finalRating")).collect()]
+    got = [(r.tconst, r.finalRating) for r in feed.read_ranking(spark, ranking_path).orderBy(F.desc("finalRating")).collect()]
     # Eligible current ratings: a 700, b 510, e 600; mean 1810 / 3.
     mean = 1810 / 3
     assert got == [("a", 700 / mean * 7.5), ("b", 510 / mean * 6.0), ("e", 600 / mean * 5.0)]
@@ -181,4 +181,14 @@ def test_live_ranking_survives_a_restart(spark, feed_folder):
     _land(spark, feed_folder, FEED[4:], "part-2")
     _run(feed.start_top_titles, spark, feed_folder, titles, ranking_path, checkpoint)
     want = top_titles(titles, revisions.latest_ratings(feed_df(spark)).select("tconst", "averageRating", "numVotes"))
-    assert sorted(map(tuple, spark.read.parquet(ranking_path).collect())) == sorted(map(tuple, want.collect()))
+    assert sorted(map(tuple, feed.read_ranking(spark, ranking_path).collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_newest_ranking_wins_even_when_empty(spark, scratch):
+    path = os.path.join(scratch, "ranking")
+    rows = spark.createDataFrame([("a", "A", "A", 1.0)], feed.RANKING_SCHEMA)
+    rows.write.parquet(f"{path}/batch_id=3")
+    rows.limit(0).write.parquet(f"{path}/batch_id=12")
+    assert feed.read_ranking(spark, path).collect() == []
+    rows.write.parquet(f"{path}/batch_id=20")
+    assert [r.tconst for r in feed.read_ranking(spark, path).collect()] == ["a"]
