@@ -16,6 +16,8 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelrank.config import ReportConfig
 from reelrank.operators import enrich, filters, ranking
@@ -24,6 +26,36 @@ from reelrank.sources.tsv import read_tsv, require_columns
 
 RESULTS = ("top_titles", "alternate_titles", "credited_people", "most_credited")
 
+# The columns and types of each saved result.
+RESULT_SCHEMAS = {
+    "top_titles": T.StructType(
+        [
+            T.StructField("tconst", T.StringType()),
+            T.StructField("primaryTitle", T.StringType()),
+            T.StructField("originalTitle", T.StringType()),
+            T.StructField("finalRating", T.DoubleType()),
+        ]
+    ),
+    "alternate_titles": T.StructType(
+        [
+            T.StructField("titleId", T.StringType()),
+            T.StructField("primaryTitle", T.StringType()),
+            T.StructField("titleList", T.ArrayType(T.StringType())),
+        ]
+    ),
+    "credited_people": T.StructType(
+        [T.StructField("tconst", T.StringType()), T.StructField("personList", T.ArrayType(T.StringType()))]
+    ),
+    "most_credited": T.StructType(
+        [
+            T.StructField("nconst", T.StringType()),
+            T.StructField("primaryName", T.StringType()),
+            T.StructField("titleCount", T.LongType()),
+            T.StructField("creditCount", T.LongType()),
+        ]
+    ),
+}
+
 # The columns the report needs from each drop.
 REPORT_COLUMNS = {
     "title_basic": ("tconst", "titleType", "primaryTitle", "originalTitle"),
@@ -82,16 +114,36 @@ def run_report(spark: SparkSession, config: ReportConfig) -> dict[str, str]:
     return paths
 
 
-def read_report(spark: SparkSession, output_path: str) -> DataFrame:
+def read_result(spark: SparkSession, output_path: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """One saved result; CSV results get their columns typed and lists decoded from JSON."""
+    path = result_path(output_path, name)
+    if fmt != "csv":
+        return spark.read.format(fmt).load(path)
+    schema = RESULT_SCHEMAS[name]
+    text = spark.read.option("header", True).schema(
+        T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    ).csv(path)
+    return text.select(
+        *[
+            F.from_json(f.name, f.dataType).alias(f.name)
+            if isinstance(f.dataType, T.ArrayType)
+            else F.col(f.name).cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ]
+    )
+
+
+def read_report(spark: SparkSession, output_path: str, fmt: str = "parquet") -> DataFrame:
     """The saved ranking with each title's saved alternate titles and people.
 
     One row per ranked row; ``titleList`` and ``personList`` are null where
     the title has no saved row. Titles match on id and primary title, a null
-    primary title matching a null one.
+    primary title matching a null one. ``fmt`` is the format the report was
+    saved in.
     """
-    top = spark.read.parquet(result_path(output_path, "top_titles"))
-    titles = spark.read.parquet(result_path(output_path, "alternate_titles"))
-    people = spark.read.parquet(result_path(output_path, "credited_people")).withColumnRenamed("tconst", "personsOf")
+    top = read_result(spark, output_path, "top_titles", fmt)
+    titles = read_result(spark, output_path, "alternate_titles", fmt)
+    people = read_result(spark, output_path, "credited_people", fmt).withColumnRenamed("tconst", "personsOf")
     same_title = (top["tconst"] == titles["titleId"]) & top["primaryTitle"].eqNullSafe(titles["primaryTitle"])
     return (
         top.join(titles, same_title, "left")

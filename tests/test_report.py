@@ -153,3 +153,10 @@ def test_report_from_staged_tables_matches_the_drops(spark, scratch, drops):
     assert sorted(map(tuple, read_report(spark, f"{scratch}/from-staged").collect())) == sorted(
         map(tuple, read_report(spark, f"{scratch}/from-drops").collect())
     )
+
+
+def test_report_saved_as_csv_reads_back_the_same(spark, scratch, drops):
+    run_report(spark, ReportConfig(paths=drops, output_path=f"{scratch}/csv", output_format="csv"))
+    run_report(spark, ReportConfig(paths=drops, output_path=f"{scratch}/parquet"))
+    from_csv = sorted(map(tuple, read_report(spark, f"{scratch}/csv", "csv").collect()))
+    assert from_csv == sorted(map(tuple, read_report(spark, f"{scratch}/parquet").collect()))
