@@ -83,3 +83,17 @@ def test_preview_job_against_brute_force(spark, data_root, folder_name):
             assert row.finalRating == "NULL"
         elif not row.finalRating.endswith("..."):
             assert "e" not in row.finalRating.lower() and float(row.finalRating) == score
+
+
+def test_partitioned_sink_prunes_partitions(spark, scratch):
+    path = os.path.join(scratch, "by_type")
+    # Made-up titles of three types.
+    df = make_df(spark, [("t1", "movie"), ("t2", "short"), ("t3", "movie"), ("t4", "video")], ["tconst", "titleType"])
+    write_table(df, path, partition_by=["titleType"])
+    back = spark.read.parquet(path).where(F.col("titleType") == "movie")
+    plan = back._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(titleType" in plan and "(titleType" in plan
+    assert sorted(r.tconst for r in back.collect()) == ["t1", "t3"]
+    assert {d for d in os.listdir(path) if d.startswith("titleType=")} == {
+        "titleType=movie", "titleType=short", "titleType=video",
+    }
