@@ -192,3 +192,31 @@ def test_newest_ranking_wins_even_when_empty(spark, scratch):
     assert feed.read_ranking(spark, path).collect() == []
     rows.write.parquet(f"{path}/batch_id=20")
     assert [r.tconst for r in feed.read_ranking(spark, path).collect()] == ["a"]
+
+
+def test_crash_after_write_replays_the_batch_once(spark, feed_folder, monkeypatch):
+    table, checkpoint = f"{feed_folder}/table", f"{feed_folder}/cp"
+    _land(spark, feed_folder, FEED[:4], "part-1")
+    _land(spark, feed_folder, FEED[4:8], "part-2")
+    _land(spark, feed_folder, FEED[8:], "part-3")
+    real = feed._change_log_writer
+    crashed = []
+
+    def crashing(path):
+        write = real(path)
+
+        def write_then_crash(batch, batch_id):
+            write(batch, batch_id)
+            if batch_id == 1 and not crashed:
+                crashed.append(batch_id)
+                raise RuntimeError("simulated crash after the batch was written")
+
+        return write_then_crash
+
+    monkeypatch.setattr(feed, "_change_log_writer", crashing)
+    with pytest.raises(Exception):
+        _run(feed.start_current_ratings, spark, feed_folder, table, checkpoint)
+    assert crashed == [1]
+    _run(feed.start_current_ratings, spark, feed_folder, table, checkpoint)
+    got = feed.read_current_ratings(spark, table).collect()
+    assert as_bag(got) == as_bag(revisions.latest_ratings(feed_df(spark)).collect())
