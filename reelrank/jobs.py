@@ -37,14 +37,14 @@ def _ranking_inputs(spark: SparkSession, folder: str):
     return titles, ratings
 
 
-def _top(spark: SparkSession, folder: str, top_n: int = TOP_N) -> DataFrame:
+def _top(spark: SparkSession, folder: str, top_n: int = TOP_N, minimum_votes: int = MINIMUM_VOTES) -> DataFrame:
     titles, ratings = _ranking_inputs(spark, folder)
-    return ranking.top_titles(titles, ratings, top_n, MINIMUM_VOTES, TITLE_TYPE)
+    return ranking.top_titles(titles, ratings, top_n, minimum_votes, TITLE_TYPE)
 
 
-def _scored(spark: SparkSession, folder: str) -> DataFrame:
+def _scored(spark: SparkSession, folder: str, minimum_votes: int = MINIMUM_VOTES) -> DataFrame:
     titles, ratings = _ranking_inputs(spark, folder)
-    return ranking.score_titles(titles, ratings, MINIMUM_VOTES, TITLE_TYPE)
+    return ranking.score_titles(titles, ratings, minimum_votes, TITLE_TYPE)
 
 
 # Filters and typing
@@ -55,10 +55,10 @@ def filter_title_type(spark: SparkSession, folder: str) -> DataFrame:
     return filters.filter_title_type(load_table(spark, folder, "title_basic"), TITLE_TYPE)
 
 
-def filter_minimum_votes(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed ratings with at least 500 votes."""
+def filter_minimum_votes(spark: SparkSession, folder: str, minimum_votes: int = MINIMUM_VOTES) -> DataFrame:
+    """Typed ratings with at least ``minimum_votes`` (500) votes."""
     typed = filters.cast_ratings(load_table(spark, folder, "title_rating"))
-    return filters.filter_minimum_votes(typed, MINIMUM_VOTES)
+    return filters.filter_minimum_votes(typed, minimum_votes)
 
 
 def filter_credit_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,9 +74,9 @@ def cast_ratings(spark: SparkSession, folder: str) -> DataFrame:
 # Ranking
 
 
-def mean_votes(spark: SparkSession, folder: str) -> DataFrame:
+def mean_votes(spark: SparkSession, folder: str, minimum_votes: int = MINIMUM_VOTES) -> DataFrame:
     """The mean votes of the eligible ratings and how many there are."""
-    return ranking.mean_votes(cast_ratings(spark, folder), MINIMUM_VOTES)
+    return ranking.mean_votes(cast_ratings(spark, folder), minimum_votes)
 
 
 def join_title_ratings(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,20 +85,22 @@ def join_title_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.join_title_ratings(titles, ratings, TITLE_TYPE)
 
 
-def score_titles(spark: SparkSession, folder: str) -> DataFrame:
+def score_titles(spark: SparkSession, folder: str, minimum_votes: int = MINIMUM_VOTES) -> DataFrame:
     """Every movie paired with an eligible rating and its score, unranked."""
-    return _scored(spark, folder)
+    return _scored(spark, folder, minimum_votes)
 
 
-def top_titles(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten best movies by vote-weighted rating."""
-    return _top(spark, folder)
+def top_titles(
+    spark: SparkSession, folder: str, top_n: int = TOP_N, minimum_votes: int = MINIMUM_VOTES
+) -> DataFrame:
+    """The ``top_n`` (10) best movies by vote-weighted rating."""
+    return _top(spark, folder, top_n, minimum_votes)
 
 
-def top_titles_large_n(spark: SparkSession, folder: str) -> DataFrame:
-    """The 10,000 best movies, numbered by rank."""
+def top_titles_large_n(spark: SparkSession, folder: str, top_n: int = 10_000) -> DataFrame:
+    """The ``top_n`` (10,000) best movies, numbered by rank."""
     titles, ratings = _ranking_inputs(spark, folder)
-    return ranking.ranked_titles(titles, ratings, 10_000, MINIMUM_VOTES, TITLE_TYPE)
+    return ranking.ranked_titles(titles, ratings, top_n, MINIMUM_VOTES, TITLE_TYPE)
 
 
 def top_titles_by_type(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,9 +123,12 @@ def join_ranked_akas(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.join_ranked_akas(_top(spark, folder), load_table(spark, folder, "title_akas"), TOP_N)
 
 
-def alternate_titles(spark: SparkSession, folder: str) -> DataFrame:
+def alternate_titles(
+    spark: SparkSession, folder: str, top_n: int = TOP_N, minimum_votes: int = MINIMUM_VOTES
+) -> DataFrame:
     """Distinct alternate titles of each of the top ten movies."""
-    return enrich.alternate_titles(_top(spark, folder), load_table(spark, folder, "title_akas"), TOP_N)
+    top = _top(spark, folder, top_n, minimum_votes)
+    return enrich.alternate_titles(top, load_table(spark, folder, "title_akas"), top_n)
 
 
 def join_ranked_credits(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,18 +144,28 @@ def join_credit_names(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.named_ranked_credits(_top(spark, folder), credits, names, CREDIT_CATEGORIES, TOP_N)
 
 
-def credited_people(spark: SparkSession, folder: str) -> DataFrame:
+def credited_people(
+    spark: SparkSession, folder: str, top_n: int = TOP_N, minimum_votes: int = MINIMUM_VOTES
+) -> DataFrame:
     """Distinct names credited on each of the top ten movies."""
     credits = load_table(spark, folder, "title_principal")
     names = load_table(spark, folder, "name_basic")
-    return enrich.credited_people(_top(spark, folder), credits, names, CREDIT_CATEGORIES, TOP_N)
+    top = _top(spark, folder, top_n, minimum_votes)
+    return enrich.credited_people(top, credits, names, CREDIT_CATEGORIES, top_n)
 
 
-def most_credited(spark: SparkSession, folder: str) -> DataFrame:
+def most_credited(
+    spark: SparkSession,
+    folder: str,
+    top_n: int = TOP_N,
+    minimum_votes: int = MINIMUM_VOTES,
+    people: int = 10,
+) -> DataFrame:
     """The ten people credited on the most of the top ten movies."""
     credits = load_table(spark, folder, "title_principal")
     names = load_table(spark, folder, "name_basic")
-    return enrich.most_credited(_top(spark, folder), credits, names, 10, CREDIT_CATEGORIES, TOP_N)
+    top = _top(spark, folder, top_n, minimum_votes)
+    return enrich.most_credited(top, credits, names, people, CREDIT_CATEGORIES, top_n)
 
 
 # Enrichment of every eligible movie

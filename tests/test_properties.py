@@ -69,3 +69,14 @@ def test_building_the_ranking_starts_no_job(spark, tables):
     enrich.alternate_titles(top, tables["title_akas"], 10)
     ranking.top_titles_by_type(titles, ratings)
     assert set(tracker.getJobIdsForGroup(None)) == before
+
+
+def test_jobs_take_their_parameters(spark, data_root):
+    from reelrank import jobs
+
+    folder = f"{data_root}/sf0.001"
+    assert len(jobs.top_titles(spark, folder, top_n=3).collect()) == 3
+    wide = [tuple(r) for r in jobs.top_titles(spark, folder, top_n=20, minimum_votes=100).collect()]
+    assert len(wide) == 20 and wide != [tuple(r) for r in jobs.top_titles(spark, folder, top_n=20).collect()]
+    ids = {r.tconst for r in jobs.top_titles(spark, folder, top_n=3).collect()}
+    assert {r.tconst for r in jobs.credited_people(spark, folder, top_n=3).collect()} <= ids
