@@ -106,15 +106,21 @@ def known_for_consistency(titles: DataFrame, credits: DataFrame, names: DataFram
     """Titles a person is known for but holds no credit on.
 
     ``knownForTitles`` is split on commas (exact text; the missing marker,
-    nulls and empty pieces name nothing; a title listed twice counts once).
+    nulls and empty pieces name nothing; a title listed twice counts once; a
+    staged table's list is used as it is).
     One row per (``nconst``, ``tconst``) pair with no ``title_principal`` row
     for that person on that title, in any category; ``title_exists`` tells
     whether the title has a row of its own. The pairs are checked with an
     anti-join on both ids, so no single person or title concentrates the work.
     """
+    staged = dict(names.dtypes)["knownForTitles"].startswith("array")
+    listed = F.col("knownForTitles") if staged else F.split("knownForTitles", ",", -1)
+    present = F.col("knownForTitles").isNotNull()
+    if not staged:
+        present = present & (F.col("knownForTitles") != F.lit("\\N"))
     known = (
-        names.where(F.col("knownForTitles").isNotNull() & (F.col("knownForTitles") != F.lit("\\N")))
-        .select("nconst", F.explode(F.array_distinct(F.split("knownForTitles", ",", -1))).alias("tconst"))
+        names.where(present)
+        .select("nconst", F.explode(F.array_distinct(listed)).alias("tconst"))
         .where((F.col("tconst") != F.lit("")) & F.col("nconst").isNotNull())
     )
     credited = credits.select("tconst", "nconst")

@@ -137,17 +137,22 @@ def top_titles_by_genre(
 
     A title counts in each genre of its comma-separated ``genres`` (exact
     text, empty pieces and the missing marker ignored, a genre listed twice
-    counted once). As in :func:`top_titles_by_type`, the per-genre cut is a
+    counted once; a staged table's genre list is used as it is). As in
+    :func:`top_titles_by_type`, the per-genre cut is a
     window limit applied before the shuffle, so a genre holding most titles
     ships at most ``top_n`` rows per partition.
     """
     eligible = filter_minimum_votes(typed_ratings, minimum_votes).select(
         "tconst", "averageRating", "numVotes"
     )
-    genres = F.array_distinct(F.split(F.col("genres"), ",", -1))
+    staged = dict(titles.dtypes)["genres"].startswith("array")
+    genres = F.array_distinct(F.col("genres") if staged else F.split(F.col("genres"), ",", -1))
+    present = F.col("genres").isNotNull()
+    if not staged:
+        present = present & (F.col("genres") != F.lit("\\N"))
     movies = (
         filter_title_type(titles, title_type)
-        .where(F.col("genres").isNotNull() & (F.col("genres") != F.lit("\\N")))
+        .where(present)
         .select("tconst", "primaryTitle", "originalTitle", F.explode(genres).alias("genre"))
         .where(F.col("genre") != F.lit(""))
     )

@@ -129,3 +129,24 @@ def stage_name_basic(spark: SparkSession, source: str, table_path: str) -> DataF
         comma_list("knownForTitles").alias("knownForTitles"),
     )
     return _write_typed(spark, typed, table_path)
+
+
+def stage_catalogue(
+    spark: SparkSession, drops: dict[str, str], folder: str
+) -> dict[str, DataFrame]:
+    """Stage the five drops into ``<folder>/<table>.parquet`` (ratings' rejects
+    into ``<folder>/title_rating_quarantine``), a folder the catalogue jobs
+    read like any other."""
+    target = folder.rstrip("/")
+    return {
+        "title_basic": stage_title_basic(spark, drops["title_basic"], f"{target}/title_basic.parquet"),
+        "title_rating": stage_title_rating(
+            spark,
+            drops["title_rating"],
+            f"{target}/title_rating.parquet",
+            f"{target}/title_rating_quarantine",
+        ),
+        "title_akas": stage_title_akas(spark, drops["title_akas"], f"{target}/title_akas.parquet"),
+        "title_principal": stage_title_principal(spark, drops["title_principal"], f"{target}/title_principal.parquet"),
+        "name_basic": stage_name_basic(spark, drops["name_basic"], f"{target}/name_basic.parquet"),
+    }

@@ -45,3 +45,34 @@ def test_titles_typed(spark, scratch):
         ("t2", " movie", None, "X", True, None, 2001, None, None),
         ("t3", "short", "Y", "Y", None, 2000, None, None, None),
     ])
+
+
+def test_jobs_read_a_staged_catalogue_like_the_raw_one(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from reelrank import jobs
+    from reelrank.sources.catalogue import CATALOGUE_COLUMNS
+    from tests import fixture
+
+    # The made-up hand catalogue, padded to full tables with genres and
+    # known-for lists; it has no malformed numbers, so staging keeps every row.
+    extra = {
+        "title_basic": {"genres": F.when(F.col("tconst").isin("t1", "t2"), F.lit("Drama,Comedy")).otherwise(F.lit("\\N"))},
+        "name_basic": {"knownForTitles": F.when(F.col("nconst") == "n1", F.lit("t1,t3")).otherwise(F.lit(None))},
+    }
+    raw, drops = f"{scratch}/raw", {}
+    for name, df in fixture.catalogue(spark).items():
+        for column in CATALOGUE_COLUMNS[name]:
+            if column not in df.columns:
+                df = df.withColumn(column, extra.get(name, {}).get(column, F.lit(None).cast("string")))
+        df = df.select(*CATALOGUE_COLUMNS[name])
+        df.write.parquet(f"{raw}/{name}.parquet")
+        drops[name] = f"{scratch}/drops/{name}"
+        write_tsv(df, drops[name])
+    staged = f"{scratch}/staged"
+    staging.stage_catalogue(spark, drops, staged)
+    for job in (
+        jobs.top_titles, jobs.alternate_titles, jobs.credited_people, jobs.most_credited,
+        jobs.top_titles_by_genre, jobs.known_for_consistency, jobs.orphan_references, jobs.vote_threshold_sweep,
+    ):
+        assert as_bag(job(spark, staged).collect()) == as_bag(job(spark, raw).collect()), job.__name__
