@@ -100,7 +100,12 @@ def merge_rating_history(typed_ratings: DataFrame, history: DataFrame) -> DataFr
 def write_merged_ratings(
     spark: SparkSession, typed_ratings: DataFrame, history: DataFrame, table_path: str
 ) -> DataFrame:
-    """Write the merged ratings to ``table_path`` (replacing it) and read them back."""
+    """Write the merged ratings to ``table_path`` (replacing it) and read them back.
+
+    ``table_path`` must not be where ``typed_ratings`` is read from: Spark
+    will not overwrite a table it is reading. Write each merge to a new
+    version folder and point readers at the newest.
+    """
     write_table(merge_rating_history(typed_ratings, history), table_path)
     return spark.read.parquet(table_path)
 
