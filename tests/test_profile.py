@@ -11,7 +11,7 @@ from tests.conftest import duck
 from tests.feed_rows import feed_df
 
 
-@pytest.mark.parametrize("folder_name", ["sf0.001", "sf0.01", "odd"])
+@pytest.mark.parametrize("folder_name", ["sf0.001", "sf0.01", "sf0.1", "odd"])
 def test_people_estimates_within_bounds(spark, data_root, folder_name):
     folder = f"{data_root}/{folder_name}"
     got = {r.category: (r.people_estimate, r.credit_rows) for r in jobs.approx_people_per_category(spark, folder).collect()}
