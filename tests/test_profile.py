@@ -26,7 +26,7 @@ def test_people_estimates_within_bounds(spark, data_root, folder_name):
             assert abs(estimate - people) <= 0.05 * people
 
 
-@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder_name", ["sf0.01", "sf0.1", "odd"])
 def test_vote_quantiles_within_rank_slack(spark, data_root, folder_name):
     folder = f"{data_root}/{folder_name}"
     votes = sorted(r.numVotes for r in jobs.cast_ratings(spark, folder).collect() if r.numVotes is not None)
