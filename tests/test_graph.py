@@ -86,7 +86,7 @@ def test_components_on_a_chain(spark):
     assert got["p4"] == ("p1", 4) and got["q2"] == ("q1", 2) and got["z9"] == ("z9", 1)
 
 
-@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder_name", ["sf0.001", "sf0.1", "odd"])
 def test_against_brute_force_on_catalogue(spark, data_root, folder_name):
     credits = load_table(spark, f"{data_root}/{folder_name}", "title_principal").select("tconst", "nconst", "category")
     rows = [tuple(r) for r in credits.collect()]
