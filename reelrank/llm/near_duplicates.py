@@ -109,12 +109,23 @@ def near_links(spark: SparkSession, nodes: DataFrame, group_limit: int = GROUP_L
     level, masks = nodes.select("bits", F.lit(0).cast("long").alias("agreed")), [0]
     while masks:
         rings = {mask: ring(_ALL & ~mask) for mask in masks}
-        segments = spark.createDataFrame(
-            [(_signed(mask), _signed(mask | segment), _signed(ahead)) for mask in masks for segment, ahead in rings[mask]],
-            "agreed long, mask long, ahead long",
+        segments = F.create_map(
+            *[
+                part
+                for mask in masks
+                for part in (
+                    F.lit(_signed(mask)).cast("long"),
+                    F.array(
+                        *[
+                            F.struct(F.lit(_signed(mask | segment)).cast("long").alias("mask"), F.lit(_signed(ahead)).cast("long").alias("ahead"))
+                            for segment, ahead in rings[mask]
+                        ]
+                    ),
+                )
+            ]
         )
-        keyed = level.join(F.broadcast(segments), "agreed").select(
-            "bits", "mask", "ahead", F.col("bits").bitwiseAND(F.col("mask")).alias("value")
+        keyed = level.select("bits", F.explode(segments[F.col("agreed")]).alias("key")).select(
+            "bits", "key.mask", "key.ahead", F.col("bits").bitwiseAND(F.col("key.mask")).alias("value")
         )
         keyed = materialize(spark, keyed, "fingerprint-segments")
         sizes = keyed.groupBy("mask", "value").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
@@ -124,13 +135,26 @@ def near_links(spark: SparkSession, nodes: DataFrame, group_limit: int = GROUP_L
         last = F.col("mask").isin([_signed(mask) for mask in deepest])
         grouped = keyed.join(sizes, ["mask", "value"])
 
-        def connect(group: pd.DataFrame) -> pd.DataFrame:
-            found = np.sort(group["bits"].to_numpy().astype(np.int64)).view(np.uint64)
-            tree = linked_tree(found, _unsigned(int(group["ahead"].iloc[0])))
+        def connect(share: pd.DataFrame) -> pd.DataFrame:
+            share = share.sort_values(["mask", "value", "bits"])
+            bits, ahead = share["bits"].to_numpy().astype(np.int64).view(np.uint64), share["ahead"].to_numpy()
+            starts = np.flatnonzero((share[["mask", "value"]] != share[["mask", "value"]].shift()).any(axis=1))
+            tree = []
+            for start, end in zip(starts, [*starts[1:], len(bits)]):
+                tree += linked_tree(bits[start:end], _unsigned(int(ahead[start])))
             return pd.DataFrame(np.array(tree, dtype=np.uint64).reshape(-1, 2).view(np.int64), columns=["a", "b"])
 
+        # Whole groups are dealt into shares of about one task's work.
         small = grouped.where((F.col("members") <= group_limit) | last)
-        links.append(materialize(spark, small.groupBy("mask", "value").applyInPandas(connect, "a long, b long"), "fingerprint-links"))
+        total = sizes.agg(F.sum("members")).first()[0] or 0
+        shares = small.withColumn("share", F.pmod(F.xxhash64("mask", "value"), F.lit(1 + total // group_limit)))
+        links.append(
+            materialize(
+                spark,
+                shares.select("share", "mask", "value", "ahead", "bits").groupBy("share").applyInPandas(connect, "a long, b long"),
+                "fingerprint-links",
+            )
+        )
         level = grouped.where((F.col("members") > group_limit) & ~last).select("bits", F.col("mask").alias("agreed"))
         masks = sorted(splits - deepest)
     found = links[0]
