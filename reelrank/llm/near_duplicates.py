@@ -138,7 +138,8 @@ def near_links(spark: SparkSession, nodes: DataFrame, group_limit: int = GROUP_L
         def connect(share: pd.DataFrame) -> pd.DataFrame:
             share = share.sort_values(["mask", "value", "bits"])
             bits, ahead = share["bits"].to_numpy().astype(np.int64).view(np.uint64), share["ahead"].to_numpy()
-            starts = np.flatnonzero((share[["mask", "value"]] != share[["mask", "value"]].shift()).any(axis=1))
+            keys = share[["mask", "value"]].to_numpy(np.int64)
+            starts = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1)))
             tree = []
             for start, end in zip(starts, [*starts[1:], len(bits)]):
                 tree += linked_tree(bits[start:end], _unsigned(int(ahead[start])))
