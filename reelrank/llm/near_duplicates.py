@@ -161,7 +161,7 @@ def near_links(spark: SparkSession, nodes: DataFrame, group_limit: int = GROUP_L
     found = links[0]
     for more in links[1:]:
         found = found.unionByName(more)
-    return found
+    return found.where("a != b")
 
 
 def _unsigned(value: int) -> int:
