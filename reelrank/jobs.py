@@ -120,7 +120,7 @@ def top_titles_by_genre(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_ranked_akas(spark: SparkSession, folder: str) -> DataFrame:
     """Each of the top ten movies paired with each of its alternate-title rows."""
-    return enrich.join_ranked_akas(_top(spark, folder), load_table(spark, folder, "title_akas"), TOP_N)
+    return enrich.join_ranked_akas(_top(spark, folder), load_table(spark, folder, "title_akas"))
 
 
 def alternate_titles(
@@ -128,20 +128,20 @@ def alternate_titles(
 ) -> DataFrame:
     """Distinct alternate titles of each of the top ten movies."""
     top = _top(spark, folder, top_n, minimum_votes)
-    return enrich.alternate_titles(top, load_table(spark, folder, "title_akas"), top_n)
+    return enrich.alternate_titles(top, load_table(spark, folder, "title_akas"))
 
 
 def join_ranked_credits(spark: SparkSession, folder: str) -> DataFrame:
     """Qualifying credits of the top ten movies."""
     credits = load_table(spark, folder, "title_principal")
-    return enrich.join_ranked_credits(_top(spark, folder), credits, CREDIT_CATEGORIES, TOP_N)
+    return enrich.join_ranked_credits(_top(spark, folder), credits, CREDIT_CATEGORIES)
 
 
 def join_credit_names(spark: SparkSession, folder: str) -> DataFrame:
     """Qualifying credits of the top ten movies resolved to names."""
     credits = load_table(spark, folder, "title_principal")
     names = load_table(spark, folder, "name_basic")
-    return enrich.named_ranked_credits(_top(spark, folder), credits, names, CREDIT_CATEGORIES, TOP_N)
+    return enrich.named_ranked_credits(_top(spark, folder), credits, names, CREDIT_CATEGORIES, write_credits=True)
 
 
 def credited_people(
@@ -151,7 +151,7 @@ def credited_people(
     credits = load_table(spark, folder, "title_principal")
     names = load_table(spark, folder, "name_basic")
     top = _top(spark, folder, top_n, minimum_votes)
-    return enrich.credited_people(top, credits, names, CREDIT_CATEGORIES, top_n)
+    return enrich.credited_people(top, credits, names, CREDIT_CATEGORIES, write_credits=True)
 
 
 def most_credited(
@@ -165,7 +165,7 @@ def most_credited(
     credits = load_table(spark, folder, "title_principal")
     names = load_table(spark, folder, "name_basic")
     top = _top(spark, folder, top_n, minimum_votes)
-    return enrich.most_credited(top, credits, names, people, CREDIT_CATEGORIES, top_n)
+    return enrich.most_credited(top, credits, names, people, CREDIT_CATEGORIES, write_credits=True)
 
 
 # Enrichment of every eligible movie
@@ -240,6 +240,11 @@ def vote_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return profile.vote_threshold_sweep(titles, ratings)
 
 
+def ratings_by_decade(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean rating and vote totals per decade and title type."""
+    return profile.ratings_by_decade(load_table(spark, folder, "title_basic"), cast_ratings(spark, folder))
+
+
 def late_arrivals_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per capture day of the revision feed: late rows, worst delay, redeliveries."""
     return profile.late_arrivals_by_day(load_table(spark, folder, "rating_history"))
@@ -304,14 +309,14 @@ def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
 def stream_dedup_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Land the feed as a stream with every redelivered copy dropped."""
     table, checkpoint = _stream_folders(spark, "deduplicated-feed")
-    feed.start_dedup_revisions(feed.read_feed(spark, folder, FEED_FILE), table, checkpoint).awaitTermination()
+    feed.start_dedup_revisions(feed.read_feed(spark, f"{folder}/{FEED_FILE}"), table, checkpoint).awaitTermination()
     return feed.read_landed_revisions(spark, table)
 
 
 def stream_current_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Each title's current rating, kept up to date from the feed as a stream."""
     table, checkpoint = _stream_folders(spark, "current-ratings")
-    feed.start_current_ratings(feed.read_feed(spark, folder, FEED_FILE), table, checkpoint).awaitTermination()
+    feed.start_current_ratings(feed.read_feed(spark, f"{folder}/{FEED_FILE}"), table, checkpoint).awaitTermination()
     return feed.read_current_ratings(spark, table)
 
 
@@ -322,7 +327,7 @@ def stream_daily_votes(spark: SparkSession, folder: str) -> DataFrame:
     landed rows.
     """
     landed, landing_checkpoint = _stream_folders(spark, "deduplicated-feed")
-    feed.start_dedup_revisions(feed.read_feed(spark, folder, FEED_FILE), landed, landing_checkpoint).awaitTermination()
+    feed.start_dedup_revisions(feed.read_feed(spark, f"{folder}/{FEED_FILE}"), landed, landing_checkpoint).awaitTermination()
     table, checkpoint = _stream_folders(spark, "daily-votes")
     feed.start_daily_votes(feed.read_landed_stream(spark, landed), table, checkpoint).awaitTermination()
     return feed.read_daily_votes(spark, table)
@@ -333,13 +338,17 @@ def stream_top_titles(spark: SparkSession, folder: str) -> DataFrame:
     table, checkpoint = _stream_folders(spark, "live-ranking")
     titles = load_table(spark, folder, "title_basic")
     feed.start_top_titles(
-        feed.read_feed(spark, folder, FEED_FILE), titles, table, checkpoint, TOP_N, MINIMUM_VOTES, TITLE_TYPE
+        feed.read_feed(spark, f"{folder}/{FEED_FILE}"), titles, table, checkpoint, TOP_N, MINIMUM_VOTES, TITLE_TYPE
     ).awaitTermination()
     return feed.read_ranking(spark, table)
 
 
-def stream_hourly_votes_watermark(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly votes per title from the feed as a stream, too-late rows dropped."""
+def stream_hourly_votes(spark: SparkSession, arrivals: str) -> DataFrame:
+    """Hourly votes per title from a folder of feed files, one per micro-batch in the order they were written.
+
+    Rows that arrive too late behind event time are dropped.
+    """
     table, checkpoint = _stream_folders(spark, "hourly-votes")
-    feed.start_hourly_votes(feed.read_feed(spark, folder, FEED_FILE), table, checkpoint).awaitTermination()
+    stream = feed.read_feed(spark, arrivals, max_files_per_trigger=1)
+    feed.start_hourly_votes(stream, table, checkpoint).awaitTermination()
     return feed.read_table(spark, table, feed.HOURLY_VOTES_SCHEMA)

@@ -1,11 +1,10 @@
 """Enriching a ranking with alternate titles and credited people.
 
 A ranking here is any DataFrame with ``tconst`` and ``primaryTitle``: the
-top-N of :mod:`reelrank.operators.ranking` or every scored title. When the
-caller can bound the ranking's rows (``ranking_rows``, normally ``top_n``)
-the ranking is broadcast and the large alternate-title and credit tables are
-streamed past it without a shuffle; otherwise both sides shuffle on the title
-id and Spark's adaptive execution picks the strategy from runtime sizes.
+top-N of :mod:`reelrank.operators.ranking` or every scored title. Where the
+planner knows that a ranking is small (a limit bounds its rows), it broadcasts
+it and streams the large alternate-title and credit tables past it without a
+shuffle; otherwise both sides shuffle on the title id.
 Sets are built with a map-side partial ``collect_set``, so repeats collapse
 before they are shuffled.
 """
@@ -20,34 +19,28 @@ from pyspark.sql import functions as F
 from reelrank.config import CREDIT_CATEGORIES
 from reelrank.operators.filters import filter_credit_category
 from reelrank.operators.ranking import TOP_TITLES_SQL, SCORE_TITLES_SQL
-from reelrank.session import BROADCAST_MAX_ROWS, bounded_broadcast, has_shared_folder, materialize
+from reelrank.session import materialize
 
 
-def join_ranked_akas(
-    ranking: DataFrame, akas: DataFrame, ranking_rows: int | None = None
-) -> DataFrame:
+def join_ranked_akas(ranking: DataFrame, akas: DataFrame) -> DataFrame:
     """Each ranked row paired with each alternate-title row of its title.
 
     Columns ``titleId``, the ranked ``primaryTitle`` and ``title``; repeats
     and null titles are kept.
     """
-    ranked = bounded_broadcast(
-        ranking.select(F.col("tconst").alias("rankedId"), "primaryTitle"), ranking_rows
-    )
+    ranked = ranking.select(F.col("tconst").alias("rankedId"), "primaryTitle")
     pairs = akas.select("titleId", "title").join(ranked, F.col("titleId") == F.col("rankedId"))
     return pairs.select("titleId", "primaryTitle", "title")
 
 
-def alternate_titles(
-    ranking: DataFrame, akas: DataFrame, ranking_rows: int | None = None
-) -> DataFrame:
+def alternate_titles(ranking: DataFrame, akas: DataFrame) -> DataFrame:
     """One row per ranked (``titleId``, ``primaryTitle``) with its alternate titles.
 
     ``titleList`` holds the distinct non-null titles sorted by code point;
     a group of only null titles gets an empty list, and a ranked title with no
     alternate title gives no row.
     """
-    pairs = join_ranked_akas(ranking, akas, ranking_rows)
+    pairs = join_ranked_akas(ranking, akas)
     return pairs.groupBy("titleId", "primaryTitle").agg(
         F.sort_array(F.collect_set("title")).alias("titleList")
     )
@@ -57,15 +50,13 @@ def join_ranked_credits(
     ranking: DataFrame,
     credits: DataFrame,
     categories: Sequence[str] = CREDIT_CATEGORIES,
-    ranking_rows: int | None = None,
 ) -> DataFrame:
     """``tconst, nconst`` of every credit in ``categories`` on each ranked row.
 
     One output row per pair of a ranked row and a credit, repeats kept.
     """
-    ranked = bounded_broadcast(ranking.select("tconst"), ranking_rows)
     kept = filter_credit_category(credits, categories).select("tconst", "nconst")
-    return kept.join(ranked, "tconst").select("tconst", "nconst")
+    return kept.join(ranking.select("tconst"), "tconst").select("tconst", "nconst")
 
 
 def join_credit_names(ranked_credits: DataFrame, names: DataFrame) -> DataFrame:
@@ -80,21 +71,18 @@ def named_ranked_credits(
     credits: DataFrame,
     names: DataFrame,
     categories: Sequence[str] = CREDIT_CATEGORIES,
-    ranking_rows: int | None = None,
+    write_credits: bool = False,
 ) -> DataFrame:
     """``tconst, nconst, primaryName`` of every qualifying credit of the ranking.
 
-    For a bounded ranking the ranked credits are written once as a table
-    under the checkpoint folder before names are attached: the planner then
-    knows their real size and broadcasts them past the people table when they
-    are small, instead of shuffling every person to meet a few credits. A
-    ranked title with very many credits still gets a shuffle join. Without a
-    shared checkpoint folder the join stays lazy and adaptive execution
-    chooses its strategy at run time.
+    With ``write_credits`` the ranked credits are written once as a table
+    under the checkpoint folder before names are attached. The planner then
+    knows their real size and, if they are few, broadcasts them past the
+    people table instead of shuffling every person. It pays for rankings
+    that keep few titles; the result is the same either way.
     """
-    ranked = join_ranked_credits(ranking, credits, categories, ranking_rows)
-    bounded = ranking_rows is not None and ranking_rows <= BROADCAST_MAX_ROWS
-    if bounded and has_shared_folder(ranking.sparkSession):
+    ranked = join_ranked_credits(ranking, credits, categories)
+    if write_credits:
         ranked = materialize(ranking.sparkSession, ranked, "ranked-credits")
     return join_credit_names(ranked, names)
 
@@ -116,6 +104,10 @@ def credit_counts(named: DataFrame, people: int = 10) -> DataFrame:
         F.count_distinct("tconst").alias("titleCount"),
         F.count(F.lit(1)).alias("creditCount"),
     )
+    return most_first(counts, people)
+
+
+def most_first(counts: DataFrame, people: int) -> DataFrame:
     return counts.orderBy(
         F.col("titleCount").desc(), F.col("creditCount").desc(), F.col("nconst").asc()
     ).limit(people)
@@ -126,14 +118,14 @@ def credited_people(
     credits: DataFrame,
     names: DataFrame,
     categories: Sequence[str] = CREDIT_CATEGORIES,
-    ranking_rows: int | None = None,
+    write_credits: bool = False,
 ) -> DataFrame:
     """One row per ranked title with a named credit: ``tconst, personList``.
 
     Namesakes appear once; a title whose matched names are all null gets an
     empty list; ranked titles without a match give no row.
     """
-    return people_lists(named_ranked_credits(ranking, credits, names, categories, ranking_rows))
+    return people_lists(named_ranked_credits(ranking, credits, names, categories, write_credits))
 
 
 def most_credited(
@@ -142,14 +134,28 @@ def most_credited(
     names: DataFrame,
     people: int = 10,
     categories: Sequence[str] = CREDIT_CATEGORIES,
-    ranking_rows: int | None = None,
+    write_credits: bool = False,
 ) -> DataFrame:
     """The ``people`` people credited on the most ranked titles.
 
     Every ranked row, credit and name combination counts, so a title ranked
-    twice counts its credits twice; people sharing a name stay apart.
+    twice counts its credits twice; people sharing a name stay apart. Credits
+    are counted per person before names are joined, so a person credited
+    everywhere meets their name as one row.
     """
-    return credit_counts(named_ranked_credits(ranking, credits, names, categories, ranking_rows), people)
+    ranked = join_ranked_credits(ranking, credits, categories)
+    counts = ranked.groupBy("nconst").agg(
+        F.count_distinct("tconst").alias("titleCount"), F.count(F.lit(1)).alias("creditCount")
+    )
+    if write_credits:
+        counts = materialize(ranking.sparkSession, counts, "credit-counts")
+    named = names.groupBy("nconst", "primaryName").agg(F.count(F.lit(1)).alias("copies"))
+    return most_first(
+        counts.join(named, "nconst").select(
+            "nconst", "primaryName", "titleCount", (F.col("creditCount") * F.col("copies")).alias("creditCount")
+        ),
+        people,
+    )
 
 
 # Reference SQL (DuckDB) for the enrichment jobs at their default parameters.

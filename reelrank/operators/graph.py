@@ -80,11 +80,15 @@ def collaboration_components(
     own id), then lets each person adopt the label of their label (pointer
     jumping), which shortens long chains. Each round's labels are written with
     a flag telling whether the label moved; rounds repeat until none moved.
-    The label is then the smallest ``nconst`` in the circle. Returns
+    The label is then the smallest ``nconst`` in the circle. Joins on people
+    and labels read written tables on both sides: one label can cover almost
+    everyone, and Spark splits such a key only where nothing but a shuffle
+    stands between the table and the join. Returns
     ``nconst``, ``component`` and ``component_size``.
     """
     edges = materialize(spark, credit_edges(credits, categories), "credit-edges")
-    labels = edges.select("nconst").distinct().withColumn("component", F.col("nconst"))
+    people = edges.select("nconst").distinct().withColumn("component", F.col("nconst"))
+    labels = materialize(spark, people, "component-labels")
     while True:
         title_labels = edges.join(labels, "nconst").groupBy("tconst").agg(F.min("component").alias("component"))
         # Each person's new label is the smallest among their titles; their
@@ -95,6 +99,7 @@ def collaboration_components(
         spread = offers.unionByName(previous).groupBy("nconst").agg(
             F.min("component").alias("component"), F.max("old").alias("old")
         )
+        spread = materialize(spark, spread, "component-offers")
         hop = spread.select(F.col("nconst").alias("via"), F.col("component").alias("jump"))
         jumped = spread.join(hop, F.col("component") == F.col("via"), "left").select(
             "nconst",
@@ -108,4 +113,5 @@ def collaboration_components(
         if written.where(F.col("moved")).isEmpty():
             break
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    sizes = materialize(spark, sizes, "component-sizes")
     return labels.join(sizes, "component").select("nconst", "component", "component_size")

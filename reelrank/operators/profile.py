@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.text import utc_day
 from reelrank.operators.filters import filter_title_type
+from reelrank.operators.ranking import TYPED_RATINGS_SQL
 
 # Sketch size for distinct counts: 2^14 registers, about 0.8% standard error.
 HLL_LOG2_REGISTERS = 14
@@ -57,6 +58,23 @@ def approx_vote_quantiles(
     )
 
 
+def ratings_by_decade(titles: DataFrame, typed_ratings: DataFrame) -> DataFrame:
+    """Ratings, their mean and their votes per decade of ``startYear`` and ``titleType``.
+
+    Every pair of a title row and a rating row counts, repeats included. A
+    year that is not all digits gives the null decade; unreadable ratings and
+    votes are left out of the mean and the total, each for itself.
+    """
+    year = F.trim("startYear")
+    decade = F.when(year.rlike("^[0-9]+$"), F.floor(year.try_cast("int") / 10) * 10).cast("int")
+    pairs = titles.select("tconst", decade.alias("decade"), "titleType").join(typed_ratings, "tconst")
+    return pairs.groupBy("decade", "titleType").agg(
+        F.count(F.lit(1)).alias("ratings"),
+        F.avg("averageRating").alias("mean_rating"),
+        F.sum("numVotes").alias("total_votes"),
+    )
+
+
 def vote_threshold_sweep(
     titles: DataFrame,
     typed_ratings: DataFrame,
@@ -158,3 +176,11 @@ APPROX_PEOPLE_PER_CATEGORY_EXACT_SQL = """
 SELECT category, count(DISTINCT nconst) AS people, count(*) AS credit_rows
 FROM title_principal WHERE category IS NOT NULL GROUP BY category
 """
+
+RATINGS_BY_DECADE_SQL = f"""
+WITH rated AS ({TYPED_RATINGS_SQL})
+SELECT CAST(CASE WHEN regexp_full_match(trim(b.startYear), '[0-9]+') THEN TRY_CAST(trim(b.startYear) AS INT) // 10 * 10 END AS INT) AS decade,
+       b.titleType, count(*) AS ratings, avg(r.averageRating) AS mean_rating, CAST(sum(r.numVotes) AS BIGINT) AS total_votes
+FROM title_basic b JOIN rated r ON r.tconst = b.tconst
+GROUP BY 1, 2
+"""

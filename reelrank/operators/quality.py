@@ -22,9 +22,12 @@ def duplicate_keys(df: DataFrame, key: str, table_name: str) -> DataFrame:
     """Ids of ``key`` that occur in more than one row of ``df``.
 
     ``row_count`` counts the rows with the id and ``distinct_rows`` the
-    distinct rows among them over all columns, nulls equal to nulls. Exact
-    copies are first collapsed with their multiplicity, then counted per id.
+    distinct rows among them over all columns, nulls equal to nulls. Ids are
+    counted first, so whole rows are compared for repeated ids only. Exact
+    copies are collapsed with their multiplicity, then counted per id.
     """
+    repeated = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1).select(key)
+    df = df.join(repeated, key, "left_semi")
     copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
     per_id = (
         copies.where(F.col(key).isNotNull())

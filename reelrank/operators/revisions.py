@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.numbers import decimal_number, whole_number
 from reelrank.operators.ranking import TYPED_RATINGS_SQL, top_titles
+from reelrank.session import materialize
 from reelrank.sources.sinks import write_table
 
 FEED_COLUMNS = ("tconst", "averageRating", "numVotes", "captured_at", "loaded_at")
@@ -90,7 +91,12 @@ def merge_rating_history(typed_ratings: DataFrame, history: DataFrame) -> DataFr
     the feed are inserted. The result depends only on its inputs, so
     re-merging the same feed gives the same table.
     """
-    latest = latest_ratings(history).select("tconst", "averageRating", "numVotes")
+    return merge_latest(typed_ratings, latest_ratings(history))
+
+
+def merge_latest(typed_ratings: DataFrame, latest: DataFrame) -> DataFrame:
+    """Replace the ratings of the titles in ``latest``, which is read twice."""
+    latest = latest.select("tconst", "averageRating", "numVotes")
     kept = typed_ratings.select("tconst", "averageRating", "numVotes").join(
         latest.select("tconst"), "tconst", "left_anti"
     )
@@ -102,11 +108,10 @@ def write_merged_ratings(
 ) -> DataFrame:
     """Write the merged ratings to ``table_path`` (replacing it) and read them back.
 
-    ``table_path`` must not be where ``typed_ratings`` is read from: Spark
-    will not overwrite a table it is reading. Write each merge to a new
-    version folder and point readers at the newest.
+    The current ratings are written once first, so the feed is read once.
     """
-    write_table(merge_rating_history(typed_ratings, history), table_path)
+    latest = materialize(spark, latest_ratings(history), "latest-ratings")
+    write_table(merge_latest(typed_ratings, latest), table_path)
     return spark.read.parquet(table_path)
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from reelrank.config import ReportConfig
 from reelrank.operators import enrich, filters, ranking
+from reelrank.session import materialize
 from reelrank.sources.sinks import write_table
 from reelrank.sources.tsv import read_tsv, require_columns
 
@@ -98,12 +99,15 @@ def run_report(spark: SparkSession, config: ReportConfig) -> dict[str, str]:
     ).persist(StorageLevel.MEMORY_AND_DISK)
     paths = {name: result_path(config.output_path, name) for name in RESULTS}
     try:
-        named = enrich.named_ranked_credits(
-            ranked, drops["title_principal"], drops["name_basic"], config.categories, config.top_n
+        # Both results about people read the written table, so the people drop is parsed once.
+        named = materialize(
+            spark,
+            enrich.named_ranked_credits(ranked, drops["title_principal"], drops["name_basic"], config.categories),
+            "named-credits",
         )
         results = {
             "top_titles": ranked,
-            "alternate_titles": enrich.alternate_titles(ranked, drops["title_akas"], config.top_n),
+            "alternate_titles": enrich.alternate_titles(ranked, drops["title_akas"]),
             "credited_people": enrich.people_lists(named),
             "most_credited": enrich.credit_counts(named, 10),
         }

@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared scratch folder and broadcast bounds."""
+"""Session-level helpers: the shared scratch folder and tables written to it."""
 
 from __future__ import annotations
 
@@ -6,12 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# A side of a join is broadcast only when its row count is bounded by a
-# parameter at or below this many rows (for example a top-N ranking).
-BROADCAST_MAX_ROWS = 100_000
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -35,30 +29,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def has_shared_folder(spark: SparkSession) -> bool:
-    """Whether :func:`checkpoint_root` can name a folder for this session."""
-    sc = spark.sparkContext
-    return bool(
-        spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir() or sc.master.startswith("local")
-    )
-
-
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int | None) -> DataFrame:
-    """Mark ``df`` for broadcast when its proven row bound is small enough.
-
-    ``max_rows`` is the caller's guarantee on the row count (a top-N limit);
-    without one, or above the bound, the join planner decides at run time.
-    """
-    if max_rows is not None and max_rows <= BROADCAST_MAX_ROWS:
-        return F.broadcast(df)
-    return df
-
-
 def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 

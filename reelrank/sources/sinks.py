@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelrank.functions.text import plain_decimal, preview_cell
+from reelrank.session import materialize
 
 
 def write_table(
@@ -20,8 +21,11 @@ def write_table(
     """Write every row of ``df`` to ``path``, replacing what the folder held.
 
     Formats without nested types (CSV) get array columns as JSON text.
-    The write goes through Spark's commit protocol, so a failed or repeated
-    run leaves either the old or the complete new contents.
+    Everything is computed into a table under the checkpoint folder first and
+    copied from there, so a run whose computation fails leaves the old
+    contents, and ``df`` may read from ``path``. Only a failure of the copy
+    itself can leave the folder incomplete; the computed table is then still
+    there to copy again.
     """
     if fmt == "csv":
         df = df.select(
@@ -32,7 +36,7 @@ def write_table(
                 for f in df.schema.fields
             ]
         )
-    writer = df.write.mode("overwrite").format(fmt)
+    writer = materialize(df.sparkSession, df, "computed").write.mode("overwrite").format(fmt)
     if fmt == "csv":
         writer = writer.option("header", True)
     if partition_by:

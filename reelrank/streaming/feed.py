@@ -84,7 +84,7 @@ HOURLY_VOTES_SCHEMA = T.StructType(
         T.StructField("hour_start", T.TimestampType()),
         T.StructField("hour_end", T.TimestampType()),
         T.StructField("revisions", T.LongType()),
-        T.StructField("total_votes", T.LongType()),
+        T.StructField("votes_gained", T.LongType()),
         T.StructField("max_votes", T.LongType()),
     ]
 )
@@ -98,17 +98,15 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
         return spark.createDataFrame([], schema)
 
 
-def read_feed(
-    spark: SparkSession,
-    folder: str,
-    file_glob: str = "*.parquet",
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """The feed files in ``folder`` matching ``file_glob``, as a stream."""
-    reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", file_glob)
+def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The feed at ``path``, one Parquet file or a folder of them, as a stream."""
+    reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # A stream takes a folder or a pattern, not a file; a pattern that only
+    # this path matches serves both.
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _start(writer, checkpoint_path: str, available_now: bool) -> StreamingQuery:
@@ -140,6 +138,7 @@ def read_change_log(
 # Deduplicated landing
 
 LANDED_DAY_COLUMN = "capture_day"
+LANDED_SCHEMA = T.StructType([*FEED_SCHEMA.fields, T.StructField(LANDED_DAY_COLUMN, T.DateType())])
 
 
 def _land_new_rows(table_path: str) -> Callable[[DataFrame, int], None]:
@@ -188,6 +187,9 @@ def start_dedup_revisions(
     late it arrives, no streaming state grows with the feed, and replaying a
     batch after a failure lands nothing twice.
     """
+    # An empty feed still leaves a table, which later streams can read.
+    landed = feed.sparkSession.createDataFrame([], LANDED_SCHEMA)
+    landed.write.mode("append").partitionBy(LANDED_DAY_COLUMN).parquet(table_path)
     writer = feed.writeStream.foreachBatch(_land_new_rows(table_path))
     return _start(writer, checkpoint_path, available_now)
 
@@ -235,8 +237,7 @@ def read_landed_stream(
     spark: SparkSession, landed_path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """The landed, deduplicated feed (see :func:`start_dedup_revisions`) as a stream."""
-    schema = T.StructType([*FEED_SCHEMA.fields, T.StructField(LANDED_DAY_COLUMN, T.DateType())])
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(LANDED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(landed_path)
@@ -305,8 +306,13 @@ def start_top_titles(
     """
 
     def rank_batch(current: DataFrame, batch_id: int) -> None:
-        ranked = top_titles(titles, current, top_n, minimum_votes, title_type)
-        ranked.write.mode("overwrite").parquet(f"{ranking_path}/{BATCH_COLUMN}={batch_id}")
+        # The ranking reads the batch twice; kept rows update the state once.
+        current.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            ranked = top_titles(titles, current, top_n, minimum_votes, title_type)
+            ranked.write.mode("overwrite").parquet(f"{ranking_path}/{BATCH_COLUMN}={batch_id}")
+        finally:
+            current.unpersist()
 
     writer = current_rating_state(feed).writeStream.outputMode("complete").foreachBatch(rank_batch)
     return _start(writer, checkpoint_path, available_now)
@@ -330,7 +336,10 @@ def read_ranking(spark: SparkSession, ranking_path: str) -> DataFrame:
 
 
 def hourly_votes(feed: DataFrame, allowed_lateness: str = "1 hour") -> DataFrame:
-    """Per title and hour of capture: revisions, summed and largest vote counts.
+    """Per title and hour of capture: distinct revisions, votes gained within the hour and the largest count.
+
+    A revision's ``numVotes`` is a running total, so totals are not added up.
+    Redelivered copies count once.
 
     Rows whose capture time is more than ``allowed_lateness`` behind the
     latest capture seen are dropped, and an hour is emitted once the
@@ -338,8 +347,8 @@ def hourly_votes(feed: DataFrame, allowed_lateness: str = "1 hour") -> DataFrame
     """
     valid = valid_revisions(feed).withWatermark("captured_at", allowed_lateness)
     hourly = valid.groupBy(F.window("captured_at", "1 hour"), "tconst").agg(
-        F.count(F.lit(1)).alias("revisions"),
-        F.sum("numVotes").alias("total_votes"),
+        F.size(F.collect_set(F.xxhash64("captured_at", "averageRating", "numVotes"))).cast("long").alias("revisions"),
+        (F.max("numVotes") - F.min("numVotes")).alias("votes_gained"),
         F.max("numVotes").alias("max_votes"),
     )
     return hourly.select(
@@ -347,7 +356,7 @@ def hourly_votes(feed: DataFrame, allowed_lateness: str = "1 hour") -> DataFrame
         F.col("window.start").alias("hour_start"),
         F.col("window.end").alias("hour_end"),
         "revisions",
-        "total_votes",
+        "votes_gained",
         "max_votes",
     )
 

@@ -35,6 +35,7 @@ CASES = [
     (jobs.known_for_consistency, quality.KNOWN_FOR_CONSISTENCY_SQL),
     (jobs.vote_threshold_sweep, profile.VOTE_THRESHOLD_SWEEP_SQL),
     (jobs.late_arrivals_by_day, profile.LATE_ARRIVALS_BY_DAY_SQL),
+    (jobs.ratings_by_decade, profile.RATINGS_BY_DECADE_SQL),
     (jobs.validate_rating_history, revisions.VALIDATE_RATING_HISTORY_SQL),
     (jobs.latest_ratings, revisions.LATEST_RATINGS_SQL),
     (jobs.merge_rating_history, revisions.MERGE_RATING_HISTORY_SQL),

@@ -106,12 +106,12 @@ def test_against_python(spark, seed):
         if name is not None:
             people[tconst].add(name)
     want_people = [(k, sorted(v)) for k, v in people.items()]
-    assert as_bag(enrich.credited_people(spark_top, c_df, n_df, ranking_rows=5).collect()) == as_bag(want_people)
+    assert as_bag(enrich.credited_people(spark_top, c_df, n_df).collect()) == as_bag(want_people)
 
     groups = defaultdict(lambda: [set(), 0])
     for tconst, nconst, name in matches:
         groups[(nconst, name)][0].add(tconst)
         groups[(nconst, name)][1] += 1
     counted = sorted(((k[0], k[1], len(v[0]), v[1]) for k, v in groups.items()), key=lambda g: (-g[2], -g[3], g[0]))
-    got_counts = enrich.most_credited(spark_top, c_df, n_df, people=10, ranking_rows=5).collect()
+    got_counts = enrich.most_credited(spark_top, c_df, n_df, people=10).collect()
     assert [tuple(r) for r in got_counts] == counted[:10]

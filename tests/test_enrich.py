@@ -27,12 +27,12 @@ def test_alternate_titles(cat, top):
 
 
 def test_credited_people_merge_namesakes(cat, top):
-    got = enrich.credited_people(top, cat["title_principal"], cat["name_basic"], ranking_rows=10).collect()
+    got = enrich.credited_people(top, cat["title_principal"], cat["name_basic"]).collect()
     assert sorted(tuple(r) for r in got) == [("t1", ["Ari", "Bo"]), ("t2", ["Ari"]), ("t8", [])]
 
 
 def test_most_credited_keeps_namesakes_apart(cat, top):
-    got = enrich.most_credited(top, cat["title_principal"], cat["name_basic"], ranking_rows=10).collect()
+    got = enrich.most_credited(top, cat["title_principal"], cat["name_basic"]).collect()
     assert [tuple(r) for r in got] == [
         ("n1", "Ari", 2, 3),
         ("n2", "Bo", 1, 1),
@@ -44,7 +44,7 @@ def test_most_credited_keeps_namesakes_apart(cat, top):
 def test_join_steps_keep_repeats(cat, top):
     pairs = enrich.join_ranked_akas(top, cat["title_akas"], 10).collect()
     assert len(pairs) == 7  # five rows of t1 (a null title included), one of t2, one of t3
-    credits = enrich.join_ranked_credits(top, cat["title_principal"], ranking_rows=10).collect()
+    credits = enrich.join_ranked_credits(top, cat["title_principal"]).collect()
     assert sorted(tuple(r) for r in credits) == [
         ("t1", "n1"), ("t1", "n1"), ("t1", "n2"), ("t1", "n3"), ("t2", "n1"), ("t2", "n9"), ("t8", "n5"),
     ]

@@ -99,9 +99,9 @@ def test_hourly_votes_drop_rows_behind_the_watermark(spark, feed_folder):
     _land(spark, feed_folder, [("a", "7.2", "650", at(30), at(230))], "part-3")
     _land(spark, feed_folder, [("a", "7.4", "540", at(400), at(401))], "part-4")
     _run(feed.start_hourly_votes, spark, feed_folder, table, checkpoint, "10 minutes")
-    hours = {(r.tconst, r.hour_start.hour): (r.revisions, r.total_votes, r.max_votes) for r in spark.read.parquet(table).collect()}
-    assert hours[("a", 0)] == (1, 500, 500)
-    assert hours[("a", 3)] == (2, 1050, 530)
+    hours = {(r.tconst, r.hour_start.hour): (r.revisions, r.votes_gained, r.max_votes) for r in spark.read.parquet(table).collect()}
+    assert hours[("a", 0)] == (1, 0, 500)
+    assert hours[("a", 3)] == (2, 10, 530)
 
 
 def test_dedup_replay_lands_nothing_twice(spark, feed_folder):
@@ -125,7 +125,7 @@ def test_hourly_votes_against_brute_force(spark, data_root, folder_name):
     from reelrank.functions.numbers import decimal_number, whole_number
 
     folder = f"{data_root}/{folder_name}"
-    got = {(r.tconst, r.hour_start): (r.revisions, r.total_votes, r.max_votes) for r in jobs.stream_hourly_votes_watermark(spark, folder).collect()}
+    got = {(r.tconst, r.hour_start): (r.revisions, r.votes_gained, r.max_votes) for r in jobs.stream_hourly_votes(spark, f"{folder}/rating_history.parquet").collect()}
     feed_rows = (
         spark.read.parquet(f"{folder}/rating_history.parquet")
         .select("tconst", whole_number("numVotes").alias("votes"), decimal_number("averageRating").alias("rating"), "captured_at")
@@ -134,18 +134,15 @@ def test_hourly_votes_against_brute_force(spark, data_root, folder_name):
     # One batch holds the whole feed, so nothing is late; the final watermark
     # (latest capture minus one hour) closes every hour that ends before it.
     watermark = max(r.captured_at for r in feed_rows) - timedelta(hours=1)
-    want = defaultdict(lambda: [0, 0, None])
-    for r in feed_rows:
+    want = defaultdict(list)
+    for r in set(feed_rows):
         if r.votes is None or r.rating is None:
             continue
         hour = r.captured_at.replace(minute=0, second=0, microsecond=0)
         if hour + timedelta(hours=1) > watermark:
             continue
-        cell = want[(r.tconst, hour)]
-        cell[0] += 1
-        cell[1] += r.votes
-        cell[2] = r.votes if cell[2] is None else max(cell[2], r.votes)
-    assert got == {k: tuple(v) for k, v in want.items()}
+        want[(r.tconst, hour)].append(r.votes)
+    assert got == {k: (len(v), max(v) - min(v), max(v)) for k, v in want.items()}
 
 
 def test_landing_releases_its_cached_batches(spark, feed_folder):
