@@ -28,6 +28,8 @@ ORDER = 4
 SAMPLE_PER_LANGUAGE = 400
 # Every so many sampled documents, one calibrates instead.
 CALIBRATION_SHARE = 5
+# Texts whose words are scored together, which bounds a task's memory.
+TEXTS_AT_ONCE = 250
 UNKNOWN = "und"
 # Odd factors that spread symbols over 64 bits and tell their places apart.
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -241,8 +243,8 @@ def identify_languages(docs: DataFrame, models: LanguageModels | None) -> DataFr
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for start in range(0, whole.num_rows, 1000):
-                batch = whole.slice(start, 1000)
+            for start in range(0, whole.num_rows, TEXTS_AT_ONCE):
+                batch = whole.slice(start, TEXTS_AT_ONCE)
                 column = batch.column(batch.schema.get_field_index("text"))
                 letters = pc.fill_null(pc.match_substring_regex(column, r"\p{L}"), False).to_numpy(zero_copy_only=False)
                 names, sure = np.full(batch.num_rows, UNKNOWN, dtype=object), np.zeros(batch.num_rows)
