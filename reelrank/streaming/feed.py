@@ -38,6 +38,7 @@ from reelrank.operators.revisions import (
     newest_revision,
     valid_revisions,
 )
+from reelrank.session import materialize
 
 # The feed's schema: ratings as captured text, with event and arrival times.
 FEED_SCHEMA = T.StructType(
@@ -306,13 +307,10 @@ def start_top_titles(
     """
 
     def rank_batch(current: DataFrame, batch_id: int) -> None:
-        # The ranking reads the batch twice; kept rows update the state once.
-        current.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            ranked = top_titles(titles, current, top_n, minimum_votes, title_type)
-            ranked.write.mode("overwrite").parquet(f"{ranking_path}/{BATCH_COLUMN}={batch_id}")
-        finally:
-            current.unpersist()
+        # The ranking reads the ratings twice; a written table updates the state once.
+        current = materialize(current.sparkSession, current, "ranked-batch")
+        ranked = top_titles(titles, current, top_n, minimum_votes, title_type)
+        ranked.write.mode("overwrite").parquet(f"{ranking_path}/{BATCH_COLUMN}={batch_id}")
 
     writer = current_rating_state(feed).writeStream.outputMode("complete").foreachBatch(rank_batch)
     return _start(writer, checkpoint_path, available_now)

@@ -91,7 +91,7 @@ def test_against_python(spark, seed):
                 if title is not None:
                     alt[(tconst, primary)].add(title)
     want_alt = [(k[0], k[1], sorted(v)) for k, v in alt.items()]
-    assert as_bag(enrich.alternate_titles(spark_top, a_df, 5).collect()) == as_bag(want_alt)
+    assert as_bag(enrich.alternate_titles(spark_top, a_df).collect()) == as_bag(want_alt)
 
     name_of = dict(names)
     matches = [

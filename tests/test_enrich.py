@@ -18,7 +18,7 @@ def top(cat):
 
 
 def test_alternate_titles(cat, top):
-    got = enrich.alternate_titles(top, cat["title_akas"], 10).collect()
+    got = enrich.alternate_titles(top, cat["title_akas"]).collect()
     assert sorted(tuple(r) for r in got) == [
         ("t1", "Alpha", ["Alfa", "Alpha", "alpha"]),
         ("t2", "Beta", []),
@@ -42,7 +42,7 @@ def test_most_credited_keeps_namesakes_apart(cat, top):
 
 
 def test_join_steps_keep_repeats(cat, top):
-    pairs = enrich.join_ranked_akas(top, cat["title_akas"], 10).collect()
+    pairs = enrich.join_ranked_akas(top, cat["title_akas"]).collect()
     assert len(pairs) == 7  # five rows of t1 (a null title included), one of t2, one of t3
     credits = enrich.join_ranked_credits(top, cat["title_principal"]).collect()
     assert sorted(tuple(r) for r in credits) == [
@@ -56,12 +56,12 @@ def test_join_steps_keep_repeats(cat, top):
 
 
 def test_bounded_ranking_is_broadcast(cat, top):
-    plan = enrich.alternate_titles(top, cat["title_akas"], 10)._jdf.queryExecution().executedPlan().toString()
+    plan = enrich.alternate_titles(top, cat["title_akas"])._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
 
 def test_ids_are_a_subset_of_the_ranking(cat, top):
     ranked = {r.tconst for r in top.collect()}
-    alt = {r.titleId for r in enrich.alternate_titles(top, cat["title_akas"], 10).collect()}
+    alt = {r.titleId for r in enrich.alternate_titles(top, cat["title_akas"]).collect()}
     people = {r.tconst for r in enrich.credited_people(top, cat["title_principal"], cat["name_basic"]).collect()}
     assert alt <= ranked and people <= ranked

@@ -46,7 +46,7 @@ def test_enrichment_ids_come_from_the_ranking(tables):
     titles, ratings = tables["title_basic"], filters.cast_ratings(tables["title_rating"])
     top = ranking.top_titles(titles, ratings)
     ids = {r.tconst for r in top.collect()}
-    alt = enrich.alternate_titles(top, tables["title_akas"], 10).collect()
+    alt = enrich.alternate_titles(top, tables["title_akas"]).collect()
     people = enrich.credited_people(top, tables["title_principal"], tables["name_basic"]).collect()
     assert {r.titleId for r in alt} <= ids and {r.tconst for r in people} <= ids
     assert all(r.titleList == sorted(set(r.titleList)) for r in alt)
@@ -56,7 +56,7 @@ def test_enrichment_ids_come_from_the_ranking(tables):
 def test_unbounded_and_bounded_enrichment_agree(tables):
     titles, ratings = tables["title_basic"], filters.cast_ratings(tables["title_rating"])
     top = ranking.top_titles(titles, ratings)
-    bounded = enrich.credited_people(top, tables["title_principal"], tables["name_basic"])
+    bounded = enrich.credited_people(top, tables["title_principal"], tables["name_basic"], write_credits=True)
     unbounded = enrich.credited_people(top, tables["title_principal"], tables["name_basic"])
     assert as_bag(bounded.collect()) == as_bag(unbounded.collect())
 
@@ -66,7 +66,7 @@ def test_building_the_ranking_starts_no_job(spark, tables):
     before = set(tracker.getJobIdsForGroup(None))
     titles, ratings = tables["title_basic"], filters.cast_ratings(tables["title_rating"])
     top = ranking.top_titles(titles, ratings)
-    enrich.alternate_titles(top, tables["title_akas"], 10)
+    enrich.alternate_titles(top, tables["title_akas"])
     ranking.top_titles_by_type(titles, ratings)
     assert set(tracker.getJobIdsForGroup(None)) == before
 

@@ -217,3 +217,15 @@ def test_crash_after_write_replays_the_batch_once(spark, feed_folder, monkeypatc
     _run(feed.start_current_ratings, spark, feed_folder, table, checkpoint)
     got = feed.read_current_ratings(spark, table).collect()
     assert as_bag(got) == as_bag(revisions.latest_ratings(feed_df(spark)).collect())
+
+
+def test_feed_in_a_folder_gives_what_one_file_gives(spark, data_root, scratch):
+    from reelrank import jobs
+
+    one = spark.read.parquet(f"{data_root}/sf0.001/rating_history.parquet")
+    one.repartition(3).write.parquet(f"{scratch}/rating_history.parquet")
+    one.limit(0).write.parquet(f"{scratch}/empty/rating_history.parquet")
+    for job in (jobs.stream_current_ratings, jobs.stream_daily_votes):
+        want = as_bag(job(spark, f"{data_root}/sf0.001").collect())
+        assert want and as_bag(job(spark, scratch).collect()) == want
+        assert job(spark, f"{scratch}/empty").count() == 0
