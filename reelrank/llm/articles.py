@@ -10,18 +10,20 @@ names as menus, adverts, comments and the like go in any case.
 
 from __future__ import annotations
 
-import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import batched, chain
 
 import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Pages of one host that one task sorts; larger hosts are split by their paths' hash.
-PAGES_PER_TASK = 10_000
+# Pages of one range, which one task orders.
+PAGES_PER_RANGE = 2_000
+# Articles that a task hands over together.
+PAGES_AT_ONCE = 500
 
 # Elements whose text is not part of an article.
 DROPPED = frozenset(
@@ -98,7 +100,7 @@ class PageBlocks(HTMLParser):
         return page.blocks
 
 
-def common_blocks(page: Sequence[int], other: Sequence[int]) -> set[int]:
+def common_blocks(page: Sequence[str], other: Sequence[str]) -> set[int]:
     """Places in ``page`` of a longest common subsequence with ``other``."""
     shared = set(page) & set(other)
     left = [place for place, block in enumerate(page) if block in shared]
@@ -133,16 +135,41 @@ def url_path(url: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(F.coalesce(url, F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//[^/?#]*", ""), r"[?#].*$", "")
 
 
-def _nearer(path: str, first: str | None, second: str | None) -> bool:
-    """Whether ``first`` shares at least as long a beginning with ``path`` as ``second``."""
+def shared_start(path: str, other: str) -> int:
+    """How many characters two paths have in common from their start."""
+    return next((place for place, (a, b) in enumerate(zip(path, other)) if a != b), min(len(path), len(other)))
 
-    def shared(other: str) -> int:
-        return next((place for place, (a, b) in enumerate(zip(path, other)) if a != b), min(len(path), len(other)))
 
-    return second is None or first is not None and shared(first) >= shared(second)
+@dataclass
+class Page:
+    """A parsed page."""
 
+    page_id: int | None
+    url: str | None
+    host: str
+    path: str
+    blocks: list[tuple[str, bool]]
 
-def article_texts(spark: SparkSession, pages: DataFrame, pages_per_task: int = PAGES_PER_TASK) -> DataFrame:
+    def article(self, before: Page | None, after: Page | None) -> str:
+        """The page's blocks without those it shares with the nearer of its neighbours in the host."""
+        near = [other for other in (before, after) if other is not None and other.host == self.host]
+        shared: set[int] = set()
+        if near:
+            nearest = max(near, key=lambda other: shared_start(self.path, other.path))
+            shared = common_blocks([text for text, _ in self.blocks], [text for text, _ in nearest.blocks])
+        return "\n\n".join([text for place, (text, spared) in enumerate(self.blocks) if spared or place not in shared])
+
+
+def with_neighbours(pages: Iterable[Page]) -> Iterator[tuple[Page | None, Page, Page | None]]:
+    """Each page between the one before it and the one after it."""
+    before = here = None
+    for after in chain(pages, [None]):
+        if here is not None:
+            yield before, here, after
+        before, here = here, after
+
+
+def article_texts(pages: DataFrame, pages_per_range: int = PAGES_PER_RANGE) -> DataFrame:
     """The article of every page, as blocks of text joined by blank lines.
 
     ``pages`` needs ``page_id``, ``url`` and ``html``. Returns ``page_id``,
@@ -150,53 +177,25 @@ def article_texts(spark: SparkSession, pages: DataFrame, pages_per_task: int = P
     references are decoded and white space inside a block becomes one space.
     Pages without a URL are compared with each other. A page alone in its
     host is only cleared of what its markup names. Repeated rows stay.
+
+    Pages are ordered by host and path over ranges of even size, so a host of
+    any size is spread over many tasks and each task holds three parsed pages
+    at a time. A page at the edge of a range has its only neighbour inside it.
     """
-    sizes = pages.groupBy(url_host(F.col("url")).alias("host")).agg(F.count(F.lit(1)).alias("pages"))
-    large = {row["host"]: math.ceil(row["pages"] / pages_per_task) for row in sizes.where(F.col("pages") > pages_per_task).collect()}
-    parts = F.lit(1)
-    if large:
-        listed = spark.createDataFrame(list(large.items()), "host string, parts long")
-        split = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host")).join(F.broadcast(listed), "host", "left")
-        parts = F.coalesce("parts", F.lit(1))
-    else:
-        split = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host"))
-    path = url_path(F.col("url"))
-    located = split.select(
-        F.col("page_id").cast("long"), "url", "html", "host", path.alias("path"), F.pmod(F.xxhash64(path), parts).cast("long").alias("part")
-    )
-
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [PageBlocks.of(html or "") for html in batch["html"].to_pylist()]
-            spared = pa.array([[article for _, article in blocks] for blocks in found], pa.list_(pa.bool_()))
-            lines = pa.array([[text for text, _ in blocks] for blocks in found], pa.list_(pa.string()))
-            hashes = pa.array(
-                [[xxhash.xxh64_intdigest(text) - (1 << 63) for text, _ in blocks] for blocks in found], pa.list_(pa.int64())
-            )
-            columns = [batch[name] for name in ("page_id", "url", "host", "path", "part")]
-            yield pa.RecordBatch.from_arrays(
-                [*columns, lines, hashes, spared], ["page_id", "url", "host", "path", "part", "blocks", "hashes", "spared"]
-            )
-
-    parsed = located.mapInArrow(
-        parse,
-        "page_id long, url string, host string, path string, part long, blocks array<string>, hashes array<long>, spared array<boolean>",
-    )
-    order = Window.partitionBy("host", "part").orderBy("path", "page_id", F.xxhash64("hashes"))
-    paired = parsed.withColumns(
-        {name: move(column).over(order) for name, move, column in (
-            ("path_before", F.lag, "path"), ("hashes_before", F.lag, "hashes"), ("path_after", F.lead, "path"), ("hashes_after", F.lead, "hashes")
-        )}
-    )
-
-    def subtract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    url = F.col("url")
+    located = pages.select(F.col("page_id").cast("long"), "url", "html", url_host(url).alias("host"), url_path(url).alias("path"))
+    order = ["host", "path", "page_id"]
+
+    def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[Page]:
         for batch in batches:
-            kept = []
-            for row in batch.select(["path", "blocks", "hashes", "spared", "path_before", "hashes_before", "path_after", "hashes_after"]).to_pylist():
-                other = row["hashes_before"] if _nearer(row["path"], row["path_before"], row["path_after"]) else row["hashes_after"]
-                shared = common_blocks(row["hashes"], other or [])
-                places = enumerate(zip(row["blocks"], row["spared"]))
-                kept.append("\n\n".join([text for place, (text, spared) in places if spared or place not in shared]))
-            yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(kept, pa.string())], ["page_id", "url", "text"])
-
-    return paired.mapInArrow(subtract, "page_id long, url string, text string")
+            for page_id, address, host, path, html in zip(*[batch[name] for name in ("page_id", "url", "host", "path", "html")]):
+                yield Page(page_id.as_py(), address.as_py(), host.as_py(), path.as_py(), PageBlocks.of(html.as_py() or ""))
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = ((page.page_id, page.url, page.article(before, after)) for before, page, after in with_neighbours(parsed(batches)))
+        for rows in batched(found, PAGES_AT_ONCE):
+            ids, urls, texts = zip(*rows)
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(urls, pa.string()), pa.array(texts, pa.string())], ["page_id", "url", "text"])
+
+    ranges = max(1, pages.count() // pages_per_range)
+    return located.repartitionByRange(ranges, *order).sortWithinPartitions(*order).mapInArrow(extract, "page_id long, url string, text string")

@@ -108,7 +108,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_articles(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
-    texts = articles.article_texts(spark, _table(spark, folder, "pages"))
+    texts = articles.article_texts(_table(spark, folder, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -23,14 +23,16 @@ from reelrank.session import materialize
 KINDS = ("email", "ip", "card", "phone")
 # The e-mail pattern starts only where a run of its characters starts, which
 # finds the same matches without trying every later place of a long run.
+# Repeated groups at a pattern's end are possessive: the matches are the same,
+# and a run of any length is read in a loop and not by recursion.
 RULES = {
-    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)++",
     "ip": r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
-    "card": r"[0-9]([\x20-]?[0-9])+",
+    "card": r"[0-9]([\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 PROPOSALS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ ?(?:@|\(at\)|\[at\]) ?[A-Za-z0-9-]+(?: ?(?:\.|\(dot\)|\[dot\]) ?[A-Za-z0-9-]+)+",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ ?(?:@|\(at\)|\[at\]) ?[A-Za-z0-9-]+(?: ?(?:\.|\(dot\)|\[dot\]) ?[A-Za-z0-9-]+)++",
     "card": r"(?<![0-9])[0-9](?:[\x20._-]?[0-9]){12,18}(?![0-9])",
     "phone": r"(?<![0-9])\(?[0-9]{3}\)?[\x20.-]?[0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
 }
@@ -49,9 +51,9 @@ def digits_of(text: Column) -> Column:
 
 
 def luhn(digits: Column) -> Column:
-    """Whether a text of digits has a valid check digit."""
+    """Whether a text of digits has a valid check digit; true without digits."""
     backwards = F.split(F.reverse(digits), "")
-    values = F.transform(backwards, lambda digit, place: F.when(place % 2 == 1, digit.cast("int") * 2).otherwise(digit.cast("int")))
+    values = F.transform(backwards, lambda digit, place: digit.try_cast("int") * F.when(place % 2 == 1, 2).otherwise(1))
     total = F.aggregate(values, F.lit(0), lambda so_far, value: so_far + F.when(value > 9, value - 9).otherwise(F.coalesce(value, F.lit(0))))
     return total % 10 == 0
 
