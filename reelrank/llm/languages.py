@@ -26,6 +26,8 @@ from reelrank.llm.common import texts
 ORDER = 4
 # Labelled documents per language from which the models are learned.
 SAMPLE_PER_LANGUAGE = 400
+# How many times the sample is drawn before its texts are ordered.
+CANDIDATES = 4.0
 # Every so many sampled documents, one calibrates instead.
 CALIBRATION_SHARE = 5
 # Texts whose words are scored together, which bounds a task's memory.
@@ -207,16 +209,24 @@ def _counts(documents: list[bytes], order: int) -> list[tuple[np.ndarray, np.nda
 def learn_languages(docs: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModels | None:
     """Learn from at most ``sample_per_language`` whole texts of each value of ``lang``.
 
-    Takes the texts with the smallest hashes of ``doc_id``. Returns None
-    without any labelled text that has a letter.
+    Takes the texts with the smallest hashes. A language's count first tells
+    how small the hashes must be for a few times the sample, so that no task
+    sorts more than those, however common a language is. Returns None without
+    any labelled text that has a letter.
     """
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", "text"))
+    labelled = docs.select("doc_id", "lang", "text").where(F.col("lang").isNotNull())
+    counts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("docs")).collect()
+    if not counts:
+        return None
+    share = F.create_map(*[F.lit(part) for row in counts for part in (row["lang"], CANDIDATES * sample_per_language / row["docs"])])
+    draw = F.xxhash64("doc_id", F.lower("text"))
+    first = Window.partitionBy("lang").orderBy("draw")
     sample = (
-        docs.select("doc_id", "lang", F.lower("text").alias("text"))
-        .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+        labelled.withColumn("draw", draw)
+        .where((F.col("draw") / 2.0**64 + 0.5 <= share[F.col("lang")]) & F.col("text").rlike(r"\p{L}"))
         .withColumn("place", F.row_number().over(first))
         .where(F.col("place") <= sample_per_language)
-        .select("lang", "place", "text")
+        .select("lang", "place", F.lower("text").alias("text"))
         .collect()
     )
     learn: dict[str, list[bytes]] = defaultdict(list)
