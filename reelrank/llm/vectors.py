@@ -5,14 +5,20 @@ its leaves. A query walks the tree best bin first: a priority queue holds the
 branches it has passed, and the nearest one is opened next. How many leaves a
 query opens is calibrated: for sample queries the true neighbours are found
 among all vectors, and visits widen until the wanted share of them is met.
+
+Vectors lie leaf after leaf on a line, which is cut into even shares. A share
+holds many small leaves or a part of a large one, and a query goes once to
+every share that holds leaves it opens.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -27,8 +33,14 @@ SAMPLE_QUERIES = 200
 BRANCHES = 12
 LEAF_SAMPLE = 120
 RECALL = 0.97
-# Vectors of one leaf that one task compares; larger leaves are split.
+# The most vectors, and queries, that one task compares.
 VECTORS_PER_TASK = 20_000
+QUERIES_PER_TASK = 50_000
+# Small tables are cut into this many shares as well.
+LEAST_SHARES = 32
+# Queries and pairs that a task measures at once.
+QUERIES_AT_ONCE = 100
+PAIRS_AT_ONCE = 50_000
 
 
 @dataclass
@@ -111,19 +123,53 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.sqrt((scaled**2).sum(axis=1, keepdims=True))
 
 
-def nearest_rows(ids: np.ndarray, vectors: np.ndarray, query_id: int, query: np.ndarray, likeness: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and exact cosines of the ``wanted`` nearest vectors; ties go to the smaller id.
+def nearest_rows(
+    ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, likeness: np.ndarray, wanted: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of queries and of their ``wanted`` nearest vectors, with exact cosines; ties go to the smaller id.
 
-    ``likeness`` holds cosines up to rounding. All rows near the last place
-    are measured again, one by one, so that equal vectors get equal scores.
+    ``likeness`` has a row per query and holds cosines up to rounding, or
+    minus infinity for vectors that are no candidates. All vectors near the
+    last place are measured again, so that equal vectors get equal scores.
     """
-    likeness = np.where(ids == query_id, -np.inf, likeness)
-    last = np.partition(likeness, -wanted)[-wanted] if len(likeness) > wanted else -np.inf
-    near = np.flatnonzero((likeness >= last - 1e-9) & (ids != query_id))
-    some = vectors[near]
-    exact = (some * query).sum(axis=1) / (np.sqrt((some * some).sum(axis=1)) * np.sqrt((query * query).sum()))
-    order = np.lexsort((ids[near], -exact))[:wanted]
-    return ids[near][order], exact[order]
+    likeness = np.where(ids == query_ids[:, None], -np.inf, likeness)
+    last = np.partition(likeness, -wanted, axis=1)[:, [-wanted]] if len(ids) > wanted else -np.inf
+    asking, near = np.nonzero((likeness >= last - 1e-9) & (likeness > -np.inf))
+    exact = np.empty(len(near))
+    for start in range(0, len(near), PAIRS_AT_ONCE):
+        pairs = slice(start, start + PAIRS_AT_ONCE)
+        a, b = queries[asking[pairs]], vectors[near[pairs]]
+        exact[pairs] = (a * b).sum(axis=1) / (np.sqrt((b * b).sum(axis=1)) * np.sqrt((a * a).sum(axis=1)))
+    order = np.lexsort((ids[near], -exact, asking))
+    asking, near, exact = asking[order], near[order], exact[order]
+    first = np.arange(len(asking)) - np.searchsorted(asking, asking) < wanted
+    return asking[first], near[first], exact[first]
+
+
+@dataclass
+class Shares:
+    """Leaves laid out on a line that is cut every ``length`` vectors."""
+
+    start: np.ndarray
+    rows: np.ndarray
+    length: int
+
+    @classmethod
+    def of(cls, rows: np.ndarray, vectors_per_task: int) -> Shares:
+        return cls(np.cumsum(rows) - rows, rows, max(1, min(vectors_per_task, math.ceil(rows.sum() / LEAST_SHARES))))
+
+    def holding(self, leaves: Iterator[int]) -> dict[int, list[int]]:
+        """The shares that hold some of ``leaves``, each with those leaves."""
+        found = defaultdict(list)
+        for leaf in leaves:
+            if self.rows[leaf]:
+                for share in range(self.start[leaf] // self.length, (self.start[leaf] + self.rows[leaf] - 1) // self.length + 1):
+                    found[share].append(leaf)
+        return found
+
+    def share(self, leaf: np.ndarray, draw: np.ndarray) -> np.ndarray:
+        """The share of vectors by their leaf and a number from 0 to 1 that spreads them over it."""
+        return (self.start[leaf] + (draw * self.rows[leaf]).astype(np.int64)) // self.length
 
 
 def usable(vector: Column) -> Column:
@@ -141,8 +187,9 @@ def nearest_vectors(
     no candidate. Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and
     ``score``; equal scores go to the smaller ``vec_id``. Vectors that are
     null, empty, zero or hold a null or non-finite component take no part,
-    and neither do vectors of another length than most. Empty tables give an
-    empty result.
+    and neither do vectors of another length than most. A repeated query is
+    answered once, by the smallest of its vectors; a repeated candidate can
+    take several ranks. Empty tables give an empty result.
     """
     schema = "query_id long, vec_id long, score double"
     doubles = F.col("embedding").cast("array<double>").alias("vector")
@@ -158,9 +205,10 @@ def nearest_vectors(
     def file(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             if len(frame):
-                yield frame.assign(leaf=tree.file(unit(np.stack(frame["vector"].to_numpy()))))
+                draw = np.random.default_rng(len(frame)).random(len(frame))
+                yield frame.assign(leaf=tree.file(unit(np.stack(frame["vector"].to_numpy()))), draw=draw)
 
-    filed = materialize(spark, valid.mapInPandas(file, "vec_id long, vector array<double>, leaf long"), "filed-vectors")
+    filed = materialize(spark, valid.mapInPandas(file, "vec_id long, vector array<double>, leaf long, draw double"), "filed-vectors")
 
     tests = sample.head(SAMPLE_QUERIES)
     test_ids, test_vectors = tests["vec_id"].to_numpy(), sampled[: len(tests)]
@@ -169,12 +217,9 @@ def nearest_vectors(
         for frame in frames:
             if not len(frame):
                 continue
-            ids, rows, leaf = frame["vec_id"].to_numpy(), np.stack(frame["vector"].to_numpy()), frame.set_index("vec_id")["leaf"]
-            leaf = leaf[~leaf.index.duplicated()]
-            likeness = unit(test_vectors) @ unit(rows).T
-            for place, query_id in enumerate(test_ids):
-                found, score = nearest_rows(ids, rows, query_id, test_vectors[place], likeness[place], wanted)
-                yield pd.DataFrame({"query_id": query_id, "vec_id": found, "score": score, "leaf": leaf[found].to_numpy()})
+            ids, rows = frame["vec_id"].to_numpy(), np.stack(frame["vector"].to_numpy())
+            asking, near, score = nearest_rows(ids, rows, test_ids, test_vectors, unit(test_vectors) @ unit(rows).T, wanted)
+            yield pd.DataFrame({"query_id": test_ids[asking], "vec_id": ids[near], "score": score, "leaf": frame["leaf"].to_numpy()[near]})
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     truth = filed.mapInPandas(search_all, schema + ", leaf long").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= wanted).toPandas()
@@ -182,38 +227,54 @@ def nearest_vectors(
     needed = sorted(turns[query_id][leaf] + 1 for query_id, leaf in zip(truth["query_id"], truth["leaf"]))
     visits = needed[math.ceil(recall * len(needed)) - 1] if needed else tree.leaves
 
-    def walk(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            if not len(frame):
-                continue
-            opened = []
-            for vector in unit(np.stack(frame["vector"].to_numpy())):
-                order = tree.visits(vector)
-                opened.append([leaf for _, leaf in zip(range(visits), order)])
-            yield frame.assign(leaf=opened)
-
+    leaf_rows = np.zeros(tree.leaves, dtype=np.int64)
+    for row in filed.groupBy("leaf").count().collect():
+        leaf_rows[row["leaf"]] = row["count"]
+    shares = Shares.of(leaf_rows, vectors_per_task)
     asked = queries.select(F.col("vec_id").cast("long").alias("query_id"), doubles).where(
         usable(F.col("vector")) & F.col("query_id").isNotNull() & (F.size("vector") == sizes["width"])
     )
-    parts = filed.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / vectors_per_task).alias("parts"))
-    opened = asked.mapInPandas(walk, "query_id long, vector array<double>, leaf array<long>").withColumn("leaf", F.explode("leaf"))
-    opened = opened.join(F.broadcast(parts), "leaf").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    held = filed.join(F.broadcast(parts), "leaf").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")))
+    asked = asked.groupBy("query_id").agg(F.min("vector").alias("vector"))
+    blocks = max(1, math.ceil(asked.count() / QUERIES_PER_TASK))
+
+    def walk(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for start in range(0, len(frame), QUERIES_AT_ONCE):
+                some = frame.iloc[start : start + QUERIES_AT_ONCE]
+                opened = [shares.holding(islice(tree.visits(query), visits)) for query in unit(np.stack(some["vector"].to_numpy()))]
+                visited = some.assign(share=[list(found) for found in opened], leaves=[list(found.values()) for found in opened])
+                yield visited.explode(["share", "leaves"]).dropna(subset="share")
+
+    def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield frame.assign(share=shares.share(frame["leaf"].to_numpy(np.int64), frame["draw"].to_numpy())).drop(columns="draw")
+
+    opened = asked.mapInPandas(walk, "query_id long, vector array<double>, share long, leaves array<long>")
+    opened = opened.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
+    held = filed.mapInPandas(deal, "vec_id long, vector array<double>, leaf long, share long")
+    held = held.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
 
     def compare(asking: pd.DataFrame, inside: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(asking) and len(inside):
-            ids, rows = inside["vec_id"].to_numpy(), np.stack(inside["vector"].to_numpy())
-            query_ids, query_rows = asking["query_id"].to_numpy(), np.stack(asking["vector"].to_numpy())
-            directions = unit(rows).T
-            for start in range(0, len(query_ids), 500):
-                likeness = unit(query_rows[start : start + 500]) @ directions
-                for place, row in enumerate(likeness, start):
-                    near, score = nearest_rows(ids, rows, query_ids[place], query_rows[place], row, wanted)
-                    found.append(pd.DataFrame({"query_id": query_ids[place], "vec_id": near, "score": score}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": "int64", "vec_id": "int64"})
-
-    compared = opened.select("leaf", "part", "query_id", "vector").groupBy("leaf", "part").cogroup(
-        held.select("leaf", "part", "vec_id", "vector").groupBy("leaf", "part")
-    ).applyInPandas(compare, schema)
+        found = [pd.DataFrame({"query_id": np.array([], np.int64), "vec_id": np.array([], np.int64), "score": np.array([], np.float64)})]
+        if not len(asking) or not len(inside):
+            return found[0]
+        inside = inside.sort_values("leaf")
+        ids, rows, leaf = inside["vec_id"].to_numpy(), np.stack(inside["vector"].to_numpy()), inside["leaf"].to_numpy()
+        directions = unit(rows)
+        for start in range(0, len(asking), QUERIES_AT_ONCE):
+            some = asking.iloc[start : start + QUERIES_AT_ONCE]
+            query_ids, query_rows = some["query_id"].to_numpy(), np.stack(some["vector"].to_numpy())
+            towards, likeness = unit(query_rows), np.full((len(some), len(ids)), -np.inf)
+            visitors = defaultdict(list)
+            for place, leaves in enumerate(some["leaves"]):
+                for opened_leaf in leaves:
+                    visitors[opened_leaf].append(place)
+            for opened_leaf, places in visitors.items():
+                a, b = np.searchsorted(leaf, [opened_leaf, opened_leaf + 1])
+                likeness[places, a:b] = towards[places] @ directions[a:b].T
+            of, near, score = nearest_rows(ids, rows, query_ids, query_rows, likeness, wanted)
+            found.append(pd.DataFrame({"query_id": query_ids[of], "vec_id": ids[near], "score": score}))
+        return pd.concat(found)
+
+    compared = opened.groupBy("share", "block").cogroup(held.groupBy("share", "block")).applyInPandas(compare, schema)
     return compared.withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= wanted).select("query_id", "rank", "vec_id", "score")
