@@ -112,3 +112,26 @@ def test_long_chain_converges_in_few_rounds(spark, monkeypatch):
     got = {r.nconst: (r.component, r.component_size) for r in graph.collaboration_components(spark, credits).collect()}
     assert got == brute_components(chain)
     assert len(rounds) <= 12
+
+
+def test_a_giant_circle_is_split_over_tasks(spark):
+    # Settings that fit a small table: nothing is broadcast, tables keep their files, and a few kilobytes count as skewed.
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2000b",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4000b",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    rows = [("t0" if n < 8000 else f"t{n}", f"p{n * 7919 % 100003}", "actor") for n in range(8200)]
+    credits = make_df(spark, rows, ["tconst", "nconst", "category"])
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = graph.collaboration_components(spark, credits)
+        assert sorted({row.component_size for row in found.collect()}) == [1, 8000]
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -97,3 +97,12 @@ def test_partitioned_sink_prunes_partitions(spark, scratch):
     assert {d for d in os.listdir(path) if d.startswith("titleType=")} == {
         "titleType=movie", "titleType=short", "titleType=video",
     }
+
+
+def test_a_failed_run_keeps_the_earlier_contents(spark, scratch):
+    path = os.path.join(scratch, "out")
+    write_table(make_df(spark, [("old",)], ["a"]), path)
+    failing = spark.range(100).select(F.when(F.col("id") < 99, F.lit("new")).otherwise(F.raise_error(F.lit("made to fail"))).alias("a"))
+    with pytest.raises(Exception, match="made to fail"):
+        write_table(failing, path)
+    assert [row.a for row in spark.read.parquet(path).collect()] == ["old"]
