@@ -24,9 +24,9 @@ def words(text: bytes) -> list[bytes]:
 
 def word_count(text: Column) -> Column:
     """How many runs between ASCII white space a text has; 0 for null."""
-    trimmed = F.regexp_replace(text, r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", "")
-    counted = F.size(F.split(trimmed, r"[\x20\x09-\x0D]+"))
-    return F.when(text.isNull() | (trimmed == ""), 0).otherwise(counted).cast("long")
+    outer = [F.substring(text, place, 1).isin(*" \t\n\x0b\f\r").cast("int") for place in (1, -1)]
+    counted = F.size(F.split(text, r"[\x20\x09-\x0D]+")) - outer[0] - outer[1]
+    return F.coalesce(F.when(text != "", counted), F.lit(0)).cast("long")
 
 
 def bucket_bits(rows: int) -> int:
