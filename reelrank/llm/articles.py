@@ -1,8 +1,9 @@
 """Main text of web pages by comparing each page with its nearest neighbour.
 
-Pages of one host share their template. Each page is paired with the page
-whose URL path is nearest in its host, the two pages' text blocks are aligned
-by their longest common subsequence, and shared blocks are deleted. What a
+Pages of one host share their template. Each page is paired with the page of
+other content whose URL path is nearest in its host, the two pages' text blocks
+are aligned by their longest common subsequence, and shared blocks are deleted.
+Copies of a page say nothing about its template, so they are never paired. What a
 page marks up as its article is content even where another page repeats it
 (reprints, quoted passages), so deletion spares it; blocks that the markup
 names as menus, adverts, comments and the like go in any case.
@@ -14,7 +15,7 @@ import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import batched, chain
+from itertools import batched, chain, groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -160,12 +161,19 @@ class Page:
         return "\n\n".join([text for place, (text, spared) in enumerate(self.blocks) if spared or place not in shared])
 
 
-def with_neighbours(pages: Iterable[Page]) -> Iterator[tuple[Page | None, Page, Page | None]]:
-    """Each page between the one before it and the one after it."""
+def page_articles(pages: Iterable[Page]) -> Iterator[tuple[int | None, str | None, str]]:
+    """``page_id``, ``url`` and article of each page; copies that follow each other share one article."""
+
+    def copies() -> Iterator[tuple[Page, list[tuple[int | None, str | None]]]]:
+        for _, equal in groupby(pages, key=lambda page: (page.host, page.blocks)):
+            first = next(equal)
+            yield first, [(first.page_id, first.url), *((page.page_id, page.url) for page in equal)]
+
     before = here = None
-    for after in chain(pages, [None]):
+    for after in chain(copies(), [None]):
         if here is not None:
-            yield before, here, after
+            text = here[0].article(before and before[0], after and after[0])
+            yield from ((page_id, url, text) for page_id, url in here[1])
         before, here = here, after
 
 
@@ -180,7 +188,8 @@ def article_texts(pages: DataFrame, pages_per_range: int = PAGES_PER_RANGE) -> D
 
     Pages are ordered by host and path over ranges of even size, so a host of
     any size is spread over many tasks and each task holds three parsed pages
-    at a time. A page at the edge of a range has its only neighbour inside it.
+    at a time. A page at the edge of a range has its only neighbour inside it,
+    and a range with nothing but copies of one page keeps that page's blocks.
     """
     url = F.col("url")
     located = pages.select(F.col("page_id").cast("long"), "url", "html", url_host(url).alias("host"), url_path(url).alias("path"))
@@ -192,8 +201,7 @@ def article_texts(pages: DataFrame, pages_per_range: int = PAGES_PER_RANGE) -> D
                 yield Page(page_id.as_py(), address.as_py(), host.as_py(), path.as_py(), PageBlocks.of(html.as_py() or ""))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = ((page.page_id, page.url, page.article(before, after)) for before, page, after in with_neighbours(parsed(batches)))
-        for rows in batched(found, PAGES_AT_ONCE):
+        for rows in batched(page_articles(parsed(batches)), PAGES_AT_ONCE):
             ids, urls, texts = zip(*rows)
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(urls, pa.string()), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
