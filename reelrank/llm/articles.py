@@ -28,51 +28,80 @@ PAGES_AT_ONCE = 500
 
 # Elements whose text is not part of an article.
 DROPPED = frozenset(
-    "nav header footer aside form script style noscript template select button textarea iframe object svg canvas dialog menu head title".split()
+    "nav header footer aside script style noscript template select button textarea iframe object svg canvas dialog menu head title".split()
 )
+# Elements that may stand in a page's head; any other one ends it.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 # Elements with no end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that stand inside a line of text.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
-# Words in a class, id or role that name parts around an article.
+# Names in a class, id or role that stand for parts around an article. Names
+# like "with-sidebar" or "no-comments" describe what they enclose and do not count.
 ASIDE = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|masthead|menu|"
-    r"modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|related|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])",
+    r"(?:^|\s)(?:(?:site|main|page|post|article|entry|top|bottom|global|primary|secondary|user)[_-])?"
+    r"(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|masthead|menu|"
+    r"modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|related|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)"
+    r"(?:[_-](?:area|banner|bar|block|body|box|buttons?|form|items?|links?|list|menu|notice|posts?|section|text|thread|top|bottom|\d+))*(?=$|\s)",
     re.I,
 )
 SPACE = re.compile(r"\s+")
 
 
+@dataclass(frozen=True)
+class Part:
+    """Where in a page a text stands.
+
+    ``doubtful`` names an element that usually stands around an article but
+    may enclose it: a form, or an aside with an article inside.
+    """
+
+    outside: bool = False
+    article: bool = False
+    doubtful: str = ""
+
+
 class PageBlocks(HTMLParser):
     """Text blocks of a page: (text, declared as article)."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, bool]] = []
-        self.open: list[tuple[str, bool, bool]] = []
+        self.blocks: list[tuple[str, Part]] = []
+        self.open: list[tuple[str, Part]] = []
         self.text: list[str] = []
 
+    def part(self) -> Part:
+        return self.open[-1][1] if self.open else Part()
+
     def end_block(self) -> None:
         text = SPACE.sub(" ", "".join(self.text)).strip()
         self.text = []
-        if text and not (self.open and self.open[-1][1]):
-            self.blocks.append((text, bool(self.open and self.open[-1][2])))
+        if text and not self.part().outside:
+            self.blocks.append((text, self.part()))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or tag not in IN_HEAD and self.open and self.open[-1][0] == "head":
+            self.handle_endtag("head")
         if tag == "br":
             self.text.append(" ")
         if tag in VOID:
             return
-        named = " ".join([value for name, value in attrs if name in ("class", "id", "role") and value])
-        outside, article = self.open[-1][1:] if self.open else (False, False)
-        now = tag in DROPPED and not (tag == "header" and article) or bool(named and tag not in ("html", "body", "article", "main") and ASIDE.search(named))
-        if tag not in INLINE or now and not outside:
+        around = self.part()
+        if tag == "main":
+            inside = Part(article=True)
+        elif tag == "article":
+            inside = Part(around.outside and around.article, True, "aside" if around.outside or around.doubtful == "aside" else "")
+        else:
+            named = " ".join([value for name, value in attrs if name in ("class", "id", "role") and value])
+            now = tag in DROPPED and not (tag == "header" and around.article) or bool(named and tag not in ("html", "body") and ASIDE.search(named))
+            inside = Part(around.outside or now, around.article, around.doubtful or ("form" if tag == "form" else ""))
+        if tag not in INLINE or inside.outside and not around.outside:
             self.end_block()
         if tag == "p" and self.open and self.open[-1][0] == "p":
             self.open.pop()
-        self.open.append((tag, outside or now, article or tag in ("article", "main")))
+        self.open.append((tag, inside))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -83,22 +112,40 @@ class PageBlocks(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         for place in range(len(self.open) - 1, -1, -1):
             if self.open[place][0] == tag:
-                changes = any(entry[1] for entry in self.open[place:]) != (place > 0 and self.open[place - 1][1])
+                changes = any(part.outside for _, part in self.open[place:]) != (place > 0 and self.open[place - 1][1].outside)
                 if tag not in INLINE or changes:
                     self.end_block()
                 del self.open[place:]
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self.handle_endtag("head")
         self.text.append(data)
 
+    def kept(self) -> list[tuple[str, bool]]:
+        """The blocks, with those of a doubtful part only where it encloses the page's content.
+
+        An aside does if no article stands elsewhere, and a form does if it
+        holds more text than the rest of the page.
+        """
+        sizes = {"": 0, "form": 0, "aside": 0}
+        for text, part in self.blocks:
+            sizes[part.doubtful] += len(text)
+        taken = {""}
+        if not any(part.article and not part.doubtful for _, part in self.blocks):
+            taken.add("aside")
+        if sizes["form"] > sum(sizes[kind] for kind in taken):
+            taken.add("form")
+        return [(text, part.article) for text, part in self.blocks if part.doubtful in taken]
+
     @classmethod
     def of(cls, html: str) -> list[tuple[str, bool]]:
         page = cls()
         page.feed(html)
         page.close()
         page.end_block()
-        return page.blocks
+        return page.kept()
 
 
 def common_blocks(page: Sequence[str], other: Sequence[str]) -> set[int]:
