@@ -343,12 +343,14 @@ def stream_top_titles(spark: SparkSession, folder: str) -> DataFrame:
     return feed.read_ranking(spark, table)
 
 
-def stream_hourly_votes(spark: SparkSession, arrivals: str) -> DataFrame:
-    """Hourly votes per title from a folder of feed files, one per micro-batch in the order they were written.
+def stream_hourly_votes(spark: SparkSession, arrivals: str, out: str | None = None) -> DataFrame:
+    """Hourly votes per title from a folder of feed files.
 
-    Rows that arrive too late behind event time are dropped.
+    All files that arrived since the last run on ``out`` are one micro-batch,
+    because the parts of one delivery are written in any order. Rows that
+    arrive too late behind the event time of earlier runs are dropped.
     """
-    table, checkpoint = _stream_folders(spark, "hourly-votes")
-    stream = feed.read_feed(spark, arrivals, max_files_per_trigger=1)
-    feed.start_hourly_votes(stream, table, checkpoint).awaitTermination()
+    out = out or scratch_path(spark, "hourly-votes")
+    table = f"{out}/table"
+    feed.start_hourly_votes(feed.read_feed(spark, arrivals), table, f"{out}/checkpoint").awaitTermination()
     return feed.read_table(spark, table, feed.HOURLY_VOTES_SCHEMA)

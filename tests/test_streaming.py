@@ -104,6 +104,21 @@ def test_hourly_votes_drop_rows_behind_the_watermark(spark, feed_folder):
     assert hours[("a", 3)] == (2, 10, 530)
 
 
+def test_parts_of_one_delivery_are_not_late(spark, feed_folder):
+    from reelrank import jobs
+
+    # Made-up revisions of one title; the parts of a delivery are written latest hour first.
+    for hour in (9, 7, 5, 3, 1):
+        _land(spark, feed_folder, [("a", "7.0", str(500 + hour), at(60 * hour), at(600))], f"part-{hour}")
+    first = jobs.stream_hourly_votes(spark, f"{feed_folder}/feed", f"{feed_folder}/votes")
+    assert sorted(row.hour_start.hour for row in first.collect()) == [1, 3, 5, 7]
+    # The next delivery closes hour 9; what it brings for hour 2 is late.
+    for hour in (12, 2):
+        _land(spark, feed_folder, [("a", "7.0", str(500 + hour), at(60 * hour), at(800))], f"part-{hour}")
+    second = jobs.stream_hourly_votes(spark, f"{feed_folder}/feed", f"{feed_folder}/votes")
+    assert sorted(row.hour_start.hour for row in second.collect()) == [1, 3, 5, 7, 9]
+
+
 def test_dedup_replay_lands_nothing_twice(spark, feed_folder):
     table = f"{feed_folder}/table"
     _land(spark, feed_folder, FEED[:6], "part-1")
