@@ -30,6 +30,14 @@ SAMPLE_PER_LANGUAGE = 400
 CANDIDATES = 4.0
 # Every so many sampled documents, one calibrates instead.
 CALIBRATION_SHARE = 5
+# Fewest calibration texts of one language and range of lengths, and most such ranges.
+BAND_TEXTS = 20
+BANDS = 4
+# A text is rejected from this many times the distance between the median and the 90th percentile of its band.
+SPREADS = 6.0
+# Least such distance, in nats per symbol. Noise and quotes in a known language
+# add up to about a nat, other scripts and languages more than 1.5.
+LEAST_SPREAD = 0.25
 # Texts whose words are scored together, which bounds a task's memory.
 TEXTS_AT_ONCE = 250
 UNKNOWN = "und"
@@ -74,8 +82,8 @@ class LanguageModels:
     contexts: list[np.ndarray]
     backoffs: list[np.ndarray]
     unseen: np.ndarray
-    usual: float = 0.0
-    most_excess: float = float("inf")
+    # Per language and band of lengths: the band's least and median symbols, and the median and spread of its cross-entropies.
+    bands: np.ndarray | None = None
     sharpness: float = 1.0
 
     @classmethod
@@ -165,8 +173,9 @@ class LanguageModels:
             return
         entropy, symbols = self.entropies([text for language in self.languages for text in samples.get(language, [])])
         own = entropy[np.arange(len(truth)), truth]
-        self.usual = float(np.median(own))
-        self.most_excess = 3.0 * float(np.max((own - self.usual) * np.sqrt(symbols)))
+        everyone = np.arange(len(truth))
+        by_language = [np.flatnonzero(np.array(truth) == column) for column in range(len(self.languages))]
+        self.bands = np.array([_bands(own[of], symbols[of]) for of in (part if len(part) >= BAND_TEXTS else everyone for part in by_language)])
         losses = {}
         for sharpness in 2.0 ** np.arange(-2, 8):
             sure = _posterior(entropy, sharpness)[np.arange(len(truth)), truth]
@@ -174,6 +183,25 @@ class LanguageModels:
         self.sharpness = min(losses, key=losses.get)
 
 
+    def misfits(self, entropy: np.ndarray, symbols: np.ndarray, language: np.ndarray) -> np.ndarray:
+        """Whether each text's cross-entropy lies far above that of labelled texts of its language and length."""
+        if self.bands is None:
+            return np.zeros(len(entropy), dtype=bool)
+        band = (self.bands[language, 1:, 0] <= symbols[:, None]).sum(axis=1)
+        _, size, usual, spread = self.bands[language, band].T
+        return entropy > usual + SPREADS * spread * np.sqrt(np.maximum(1.0, size / symbols))
+
+
+def _bands(entropy: np.ndarray, symbols: np.ndarray) -> list[tuple[float, float, float, float]]:
+    """The bands of one language. Percentiles are not moved by a few junk, mislabelled or very long texts."""
+    parts = np.array_split(np.argsort(symbols, kind="stable"), max(1, min(BANDS, len(symbols) // BAND_TEXTS)))
+    found = []
+    for part in parts:
+        usual, high = np.median(entropy[part]), np.quantile(entropy[part], 0.9, method="lower")
+        found.append((float(symbols[part].min()), float(np.median(symbols[part])), float(usual), max(LEAST_SPREAD, float(high - usual))))
+    return found + [(np.inf, 1.0, 0.0, 0.0)] * (BANDS - len(found))
+
+
 def _posterior(entropy: np.ndarray, sharpness: float) -> np.ndarray:
     weight = np.exp(-sharpness * (entropy - entropy.min(axis=1, keepdims=True)))
     return weight / weight.sum(axis=1, keepdims=True)
@@ -265,8 +293,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels | None) -> DataFr
                     at = np.arange(len(best))
                     names[letters] = np.array(models.languages, dtype=object)[best[letters]]
                     sure[letters] = _posterior(entropy, models.sharpness)[at, best][letters]
-                    excess = (entropy[at, best] - models.usual) * np.sqrt(symbols)
-                    rejected = ~letters | (excess > models.most_excess)
+                    rejected = ~letters | models.misfits(entropy[at, best], symbols, best)
                 added = [pa.array(names, pa.string()), pa.array(sure), pa.array(rejected)]
                 yield pa.RecordBatch.from_arrays([*batch.columns, *added], [*batch.schema.names, "lang_pred", "score", "rejected"])
 
