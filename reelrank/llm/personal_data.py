@@ -130,6 +130,44 @@ def features(kind: str, found: Column, before: Column) -> list[Column]:
     ]
 
 
+def rewritten(kind: str, found: Column, before: Column) -> Column:
+    """A confirmed span in formats that the rules miss: ``found``, ``before`` and ``label``.
+
+    Cards with a wrong check digit and phone numbers named as another number
+    are counterexamples in the same formats.
+    """
+    digits = digits_of(found)
+
+    def example(text: Column, label: float, context: Column = before) -> Column:
+        return F.struct(text.alias("found"), context.alias("before"), F.lit(label).alias("label"))
+
+    if kind == "email":
+        name, host = F.substring_index(found, "@", 1), F.substring_index(found, "@", -1)
+        return F.array(
+            example(F.concat(name, F.lit(" (at) "), F.replace(host, F.lit("."), F.lit(" (dot) "))), 1.0),
+            example(F.concat(name, F.lit("[at]"), host), 1.0),
+        )
+    if kind == "card":
+        wrong = F.concat(F.substring(digits, 1, 15), ((F.substring(digits, 16, 1).cast("int") + 1) % 10).cast("string"), F.substring(digits, 17, 3))
+        grouped = [(F.regexp_replace(number, "([0-9]{4})(?=[0-9])", f"$1{sign}"), label) for number, label in ((digits, 1.0), (wrong, 0.0)) for sign in "._"]
+        return F.array(*[example(number, label) for number, label in grouped])
+    local = F.right(digits, F.lit(10))
+    forms = [F.regexp_replace(local, "^(...)(...)(....)$", form) for form in ("$1-$2-$3", "$1.$2.$3", "($1) $2-$3")]
+    listed = F.array(*[example(form, 1.0) for form in forms], *[example(form, 0.0, F.lit("order no. ")) for form in forms])
+    return F.when(F.length(digits) > 10, listed)
+
+
+def plausible(kind: str, found: Column, before: Column) -> Column:
+    """Whether a proposal that no rule confirms may still be personal data, so that it is no counterexample."""
+    digits = digits_of(found)
+    if kind == "card":
+        return luhn(digits)
+    if kind == "phone":
+        return digits.rlike("^[2-9]..[2-9]") & ~before.rlike(OTHER_NUMBERS)
+    plain = F.regexp_replace(F.regexp_replace(found, r" ?(?:@|\(at\)|\[at\]) ?", "@"), r" ?(?:\(dot\)|\[dot\]) ?", ".")
+    return plain.rlike(r"^[^@ ]+@[^@ ]+\.[A-Za-z]{2,}$")
+
+
 @dataclass(frozen=True)
 class Selector:
     """Boosted trees as nested tuples (feature, threshold, left, right) or leaf values, and the score a span needs."""
@@ -164,9 +202,10 @@ def learn_selector(
 ) -> Selector | None:
     """Learn which proposals are personal data from what the rules confirm.
 
-    A proposal inside a confirmed span is an example of personal data, and so
-    is a confirmed phone number without its country code; a proposal that no
-    rule confirms is a counterexample. Learns from the ``sample_proposals``
+    Confirmed spans are examples of personal data, as they are and rewritten
+    into the formats that the rules miss. A proposal that no rule confirms is
+    a counterexample only if it fails its format's check: the others may be
+    what the trees should find. Learns from the ``sample_proposals``
     with the smallest hashes; a fifth of them calibrates the threshold.
     Returns None where no threshold reaches the precision.
     """
@@ -181,11 +220,17 @@ def learn_selector(
             F.xxhash64("text").alias("text_hash"), rule_spans(text, kind).alias("sure"), F.explode(spans(text, pattern)).alias("span")
         )
         inside = F.exists("sure", lambda sure: (sure["start"] <= F.col("span.start")) & (sure["end"] >= F.col("span.end")))
+        found, before = F.col("span.found"), F.col("span.before")
+        seen = proposed.where(inside | ~plausible(kind, found, before)).select(
+            "text_hash", "span.start", "span.found", "span.before", inside.cast("double").alias("label")
+        )
+        sure = docs.where(needed).select(F.xxhash64("text").alias("text_hash"), F.explode(rule_spans(text, kind)).alias("span"))
+        made = sure.select("text_hash", "span.start", F.explode(rewritten(kind, found, before)).alias("made")).select("text_hash", "start", "made.*")
         examples.append(
-            proposed.select(
-                F.array(*features(kind, F.col("span.found"), F.col("span.before"))).alias("values"),
-                inside.cast("double").alias("label"),
-                F.xxhash64("text_hash", "span.start").alias("draw"),
+            seen.unionByName(made).select(
+                F.array(*features(kind, F.col("found"), F.col("before"))).alias("values"),
+                "label",
+                F.xxhash64("text_hash", "start", "found", "label").alias("draw"),
             )
         )
     sample = reduce(DataFrame.unionByName, examples).orderBy("draw").limit(sample_proposals)
