@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import articles, languages, mixing, near_duplicates, packing, personal_data, sharding, suffix_trees, text_trees, vectors
+from reelrank.llm import (
+    articles,
+    languages,
+    mixing,
+    near_duplicates,
+    packing,
+    personal_data,
+    sharding,
+    shingle_joins,
+    suffix_trees,
+    text_trees,
+    vector_codes,
+    vectors,
+)
+from reelrank.session import materialize
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -115,3 +130,18 @@ def page_articles(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group near-duplicate documents by their SimHash fingerprints."""
     return near_duplicates.near_duplicate_groups(spark, _table(spark, folder, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """A short code for every vector, with its error and that of all vectors with its label."""
+    codes, codebooks = vector_codes.compress_vectors(spark, _table(spark, folder, "embeddings").select("vec_id", "label", "embedding"))
+    written = hashlib.sha256(",".join(str(number) for codebook in codebooks for number in codebook.ravel().tolist()).encode()).hexdigest()
+    codes = materialize(spark, codes, "vector-codes")
+    errors = materialize(spark, codes.groupBy("label").agg(F.sum("error").alias("label_error")), "label-errors")
+    same = codes["label"].eqNullSafe(errors["label"])
+    return codes.join(errors, same).select("vec_id", "code", "error", "label_error", F.lit(written).alias("codebooks_sha256"))
+
+
+def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents that share nine tenths of their word triples."""
+    return shingle_joins.similar_groups(spark, _table(spark, folder, "documents"))
