@@ -264,7 +264,7 @@ def similar_groups(spark: SparkSession, docs: DataFrame, shingle_words: int = SH
     open_sets = materialize(spark, may_have_partner(large, percent).join(firsts, "a").select("doc_id"), "open-sets")
     compared = docs.select("doc_id", "text").join(open_sets, "doc_id", "left_semi")
     links = small_links(spark, small, percent).unionByName(large_links(spark, compared, shingle_words, percent)).where("a != b")
-    roots = components(spark, links).select(F.col("bits").alias("doc_id"), F.col("root").alias("component_id"))
+    roots = components(spark, materialize(spark, links, "similar-links")).select(F.col("bits").alias("doc_id"), F.col("root").alias("component_id"))
     grouped = firsts.join(roots, "doc_id", "left").select("a", "b", F.coalesce("component_id", "doc_id").alias("component_id"))
     grouped = materialize(spark, grouped, "ngram-components")
     found = filled.join(grouped, ["a", "b"]).select("doc_id", F.col("n").alias("n_shingles"), "component_id")
