@@ -13,11 +13,26 @@ scheduler or notebook calls; the operators they compose live in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelrank.config import CREDIT_CATEGORIES
-from reelrank.operators import enrich, filters, graph, profile, quality, ranking, revisions
+from reelrank.operators import (
+    careers,
+    charts,
+    compaction,
+    documents,
+    enrich,
+    filters,
+    graph,
+    partnerships,
+    prediction,
+    profile,
+    quality,
+    ranking,
+    revisions,
+)
 from reelrank.session import scratch_path
-from reelrank.sources.catalogue import load_table
+from reelrank.sources.catalogue import load_table, load_tables
 from reelrank.sources.sinks import preview_rows
 from reelrank.streaming import feed
 
@@ -284,9 +299,63 @@ def refreshed_top_titles(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def compact_current_ratings(spark: SparkSession, log: str, table: str, batch_column: str = "batch_id") -> DataFrame:
+    """Fold a log's new rating batches into the table of current ratings and return it as stored."""
+    compaction.compact_ratings(spark, log, table, batch_column)
+    stored = compaction.read_compact_ratings(spark, table)
+    if stored is None:
+        return spark.createDataFrame([], feed.CURRENT_RATINGS_SCHEMA)
+    return stored.select(*feed.CURRENT_RATINGS_SCHEMA.fieldNames())
+
+
+def monthly_movie_charts(spark: SparkSession, folder: str) -> DataFrame:
+    """The top ten movies at the end of every month, saved by month."""
+    titles, history = load_tables(spark, folder, "title_basic", "rating_history")
+    return charts.write_monthly_charts(
+        spark, titles, history, scratch_path(spark, "monthly-charts"), TOP_N, MINIMUM_VOTES, TITLE_TYPE
+    )
+
+
+# Titles and people as a whole
+
+
+def title_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """One nested document per title, saved as lines of JSON."""
+    titles, ratings, *rest = load_tables(spark, folder, "title_basic", "title_rating", "title_akas", "title_principal", "name_basic")
+    built = documents.title_documents(titles, filters.cast_ratings(ratings), *rest)
+    return documents.write_documents(spark, built, scratch_path(spark, "title-documents"))
+
+
+def people_careers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every credited person's titles, years, categories and mean rating."""
+    titles, ratings, credits, names = load_tables(spark, folder, "title_basic", "title_rating", "title_principal", "name_basic")
+    return careers.people_careers(titles, filters.cast_ratings(ratings), credits, names)
+
+
+def predict_missing_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """A rating for every movie without one, and for a tenth of the rated ones as a test.
+
+    The model and its errors on that tenth are saved.
+    """
+    titles, ratings, credits = load_tables(spark, folder, "title_basic", "title_rating", "title_principal")
+    out = scratch_path(spark, "rating-model")
+    answers, errors = prediction.predict_missing_ratings(
+        spark, titles, filters.cast_ratings(ratings), credits, F.col("tconst").endswith("7"), f"{out}/model", TITLE_TYPE
+    )
+    report = spark.createDataFrame(sorted(errors.items()), "answer string, mean_squared_error double")
+    report.coalesce(1).write.json(f"{out}/errors")
+    return answers
+
+
 # Collaboration graph
 
 
+def frequent_collaborators(spark: SparkSession, folder: str) -> DataFrame:
+    """The hundred pairs of people credited together on the most eligible movies."""
+    titles, ratings, credits, names = load_tables(spark, folder, "title_basic", "title_rating", "title_principal", "name_basic")
+    return partnerships.frequent_collaborators(spark, titles, filters.cast_ratings(ratings), credits, names)
+
+
 def degrees_of_separation(spark: SparkSession, folder: str) -> DataFrame:
     """Shared-title distance from one person to everyone reachable."""
     credits = load_table(spark, folder, "title_principal")
@@ -314,10 +383,14 @@ def stream_dedup_revisions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_current_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """Each title's current rating, kept up to date from the feed as a stream."""
-    table, checkpoint = _stream_folders(spark, "current-ratings")
-    feed.start_current_ratings(feed.read_feed(spark, f"{folder}/{FEED_FILE}"), table, checkpoint).awaitTermination()
-    return feed.read_current_ratings(spark, table)
+    """A table of each title's current rating, kept up to date from the feed as a stream.
+
+    The stream logs what each micro-batch changed, and the log is folded into
+    the table that is returned.
+    """
+    log, checkpoint = _stream_folders(spark, "current-ratings")
+    feed.start_current_ratings(feed.read_feed(spark, f"{folder}/{FEED_FILE}"), log, checkpoint).awaitTermination()
+    return compact_current_ratings(spark, log, scratch_path(spark, "compact-ratings"))
 
 
 def stream_daily_votes(spark: SparkSession, folder: str) -> DataFrame:

@@ -149,12 +149,10 @@ def most_credited(
     )
     if write_credits:
         counts = materialize(ranking.sparkSession, counts, "credit-counts")
-    named = names.groupBy("nconst", "primaryName").agg(F.count(F.lit(1)).alias("copies"))
+    # Few counted people are broadcast past the people table; many meet it by person.
+    named = counts.join(names.select("nconst", "primaryName"), "nconst").groupBy("nconst", "primaryName")
     return most_first(
-        counts.join(named, "nconst").select(
-            "nconst", "primaryName", "titleCount", (F.col("creditCount") * F.col("copies")).alias("creditCount")
-        ),
-        people,
+        named.agg(F.max("titleCount").alias("titleCount"), F.sum("creditCount").alias("creditCount")), people
     )
 
 

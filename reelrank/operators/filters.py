@@ -28,6 +28,12 @@ def cast_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.select("tconst", rating.alias("averageRating"), votes.alias("numVotes"))
 
 
+def best_ratings(typed_ratings: DataFrame) -> DataFrame:
+    """One rating per title: of repeated ones that with most votes, then the highest; nulls lose."""
+    best = typed_ratings.groupBy("tconst").agg(F.max(F.struct("numVotes", "averageRating")).alias("best"))
+    return best.select("tconst", F.col("best.averageRating").alias("averageRating"), F.col("best.numVotes").alias("numVotes"))
+
+
 def filter_title_type(titles: DataFrame, title_type: str = "movie") -> DataFrame:
     """Titles whose ``titleType`` equals ``title_type`` exactly (case and spaces count)."""
     return titles.where(F.col("titleType") == F.lit(title_type))

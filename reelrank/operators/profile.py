@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.text import utc_day
+from reelrank.functions.text import digits_int, utc_day
 from reelrank.operators.filters import filter_title_type
 from reelrank.operators.ranking import TYPED_RATINGS_SQL
 
@@ -65,13 +65,11 @@ def ratings_by_decade(titles: DataFrame, typed_ratings: DataFrame) -> DataFrame:
     year that is not all digits gives the null decade; unreadable ratings and
     votes are left out of the mean and the total, each for itself.
     """
-    year = F.trim("startYear")
-    decade = F.when(year.rlike("^[0-9]+$"), F.floor(year.try_cast("int") / 10) * 10).cast("int")
+    decade = (F.floor(digits_int("startYear") / 10) * 10).cast("int")
     pairs = titles.select("tconst", decade.alias("decade"), "titleType").join(typed_ratings, "tconst")
     return pairs.groupBy("decade", "titleType").agg(
         F.count(F.lit(1)).alias("ratings"),
-        # Decimals add up to the same sum in any order.
-        F.try_divide(F.sum(F.col("averageRating").cast("decimal(18,6)")).cast("double"), F.count("averageRating")).alias("mean_rating"),
+        F.avg("averageRating").alias("mean_rating"),
         F.sum("numVotes").alias("total_votes"),
     )
 
@@ -181,7 +179,7 @@ FROM title_principal WHERE category IS NOT NULL GROUP BY category
 RATINGS_BY_DECADE_SQL = f"""
 WITH rated AS ({TYPED_RATINGS_SQL})
 SELECT CAST(CASE WHEN regexp_full_match(trim(b.startYear), '[0-9]+') THEN TRY_CAST(trim(b.startYear) AS INT) // 10 * 10 END AS INT) AS decade,
-       b.titleType, count(*) AS ratings, CAST(sum(CAST(r.averageRating AS DECIMAL(18,6))) AS DOUBLE) / nullif(count(r.averageRating), 0) AS mean_rating, CAST(sum(r.numVotes) AS BIGINT) AS total_votes
+       b.titleType, count(*) AS ratings, avg(r.averageRating) AS mean_rating, CAST(sum(r.numVotes) AS BIGINT) AS total_votes
 FROM title_basic b JOIN rated r ON r.tconst = b.tconst
 GROUP BY 1, 2
 """

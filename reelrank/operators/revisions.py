@@ -20,14 +20,11 @@ FEED_COLUMNS = ("tconst", "averageRating", "numVotes", "captured_at", "loaded_at
 
 
 def typed_revisions(history: DataFrame) -> DataFrame:
-    """The feed with its numbers read; unreadable text becomes null."""
-    return history.select(
-        "tconst",
-        decimal_number("averageRating").alias("averageRating"),
-        whole_number("numVotes").alias("numVotes"),
-        "captured_at",
-        "loaded_at",
-    )
+    """The feed with its numbers read; unreadable text becomes null and numbers stay."""
+    types = dict(history.dtypes)
+    rating = decimal_number("averageRating") if types["averageRating"] == "string" else F.col("averageRating")
+    votes = whole_number("numVotes") if types["numVotes"] == "string" else F.col("numVotes")
+    return history.select("tconst", rating.alias("averageRating"), votes.alias("numVotes"), "captured_at", "loaded_at")
 
 
 def valid_revisions(history: DataFrame) -> DataFrame:

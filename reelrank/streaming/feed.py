@@ -211,13 +211,18 @@ def current_rating_state(feed: DataFrame) -> DataFrame:
         F.col("best.averageRating").alias("averageRating"),
         F.col("best.numVotes").alias("numVotes"),
         F.col("best.captured_at").alias("captured_at"),
+        F.col("best.loaded_at").alias("loaded_at"),
     )
 
 
 def start_current_ratings(
     feed: DataFrame, table_path: str, checkpoint_path: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep the current-rating table (one row per title) up to date."""
+    """Keep the current-rating table up to date as a log of changed rows.
+
+    :func:`reelrank.operators.compaction.compact_ratings` folds the log into a
+    table with one row per title, as often as readers need it.
+    """
     writer = current_rating_state(feed).writeStream.outputMode("update").foreachBatch(
         _change_log_writer(table_path)
     )

@@ -72,19 +72,25 @@ def duck(folder: str):
     return con
 
 
-def _norm(value):
+def _norm(value, places=None):
     if isinstance(value, float):
-        return "nan" if math.isnan(value) else repr(value)
+        return "nan" if math.isnan(value) else repr(value if places is None else round(value, places))
+    if isinstance(value, dict):
+        value = tuple(value.values())
     if isinstance(value, (list, tuple)):
-        return tuple(_norm(v) for v in value)
+        return tuple(_norm(v, places) for v in value)
     if getattr(value, "tzinfo", None) is not None:
         return value.replace(tzinfo=None)
     return value
 
 
-def as_bag(rows) -> Counter:
-    """Rows as a multiset of normalised tuples (doubles compared exactly)."""
-    return Counter(tuple(_norm(v) for v in row) for row in rows)
+def as_bag(rows, places=None) -> Counter:
+    """Rows as a multiset of normalised tuples.
+
+    Doubles are compared exactly, or to ``places`` decimals where they are
+    means, whose last digits depend on the order of the rows.
+    """
+    return Counter(tuple(_norm(v, places) for v in row) for row in rows)
 
 
 def make_df(spark, rows, columns):

@@ -3,7 +3,7 @@
 import pytest
 
 from reelrank import jobs
-from reelrank.operators import enrich, filters, profile, quality, ranking, revisions
+from reelrank.operators import careers, charts, documents, enrich, filters, partnerships, profile, quality, ranking, revisions
 from reelrank.streaming import feed
 
 from tests.conftest import as_bag, duck
@@ -35,7 +35,9 @@ CASES = [
     (jobs.known_for_consistency, quality.KNOWN_FOR_CONSISTENCY_SQL),
     (jobs.vote_threshold_sweep, profile.VOTE_THRESHOLD_SWEEP_SQL),
     (jobs.late_arrivals_by_day, profile.LATE_ARRIVALS_BY_DAY_SQL),
-    (jobs.ratings_by_decade, profile.RATINGS_BY_DECADE_SQL),
+    (jobs.title_documents, documents.TITLE_DOCUMENTS_SQL),
+    (jobs.monthly_movie_charts, charts.MONTHLY_MOVIE_CHARTS_SQL),
+    (jobs.frequent_collaborators, partnerships.FREQUENT_COLLABORATORS_SQL),
     (jobs.validate_rating_history, revisions.VALIDATE_RATING_HISTORY_SQL),
     (jobs.latest_ratings, revisions.LATEST_RATINGS_SQL),
     (jobs.merge_rating_history, revisions.MERGE_RATING_HISTORY_SQL),
@@ -54,3 +56,12 @@ def test_job_matches_sql(spark, data_root, folder_name, job, sql):
     got = job(spark, folder).collect()
     want = duck(folder).sql(sql).fetchall()
     assert as_bag(got) == as_bag(want)
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+@pytest.mark.parametrize(
+    "job,sql", [(jobs.ratings_by_decade, profile.RATINGS_BY_DECADE_SQL), (jobs.people_careers, careers.PEOPLE_CAREERS_SQL)], ids=["decades", "careers"]
+)
+def test_means_match_sql(spark, data_root, folder_name, job, sql):
+    folder = f"{data_root}/{folder_name}"
+    assert as_bag(job(spark, folder).collect(), places=9) == as_bag(duck(folder).sql(sql).fetchall(), places=9)

@@ -70,12 +70,16 @@ def test_counts_are_partial_before_every_shuffle(spark, small_dir, job):
     assert checked >= 1
 
 
-def test_people_are_not_shuffled_for_a_bounded_ranking(spark, small_dir):
-    plan = plan_of(jobs.credited_people(spark, small_dir))
+@pytest.mark.parametrize("job", [jobs.credited_people, jobs.most_credited], ids=["people", "counts"])
+def test_people_are_not_shuffled_for_a_bounded_ranking(spark, small_dir, job):
+    plan = plan_of(job(spark, small_dir))
     assert "BroadcastHashJoin" in plan
     names_scan = [line for line in plan.splitlines() if "name_basic.parquet" in line]
     assert names_scan
-    assert "Exchange hashpartitioning(nconst" not in plan
+    # What is grouped by person has met the few ranked credits before.
+    below_people = plan[: plan.index("name_basic.parquet")].splitlines()
+    since_join = below_people[max(i for i, line in enumerate(below_people) if "BroadcastHashJoin" in line) :]
+    assert not any("Exchange hashpartitioning(nconst" in line for line in since_join)
 
 
 def test_mean_is_one_subquery_not_a_join(spark, small_dir):

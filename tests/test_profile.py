@@ -5,9 +5,9 @@ import math
 import pytest
 
 from reelrank import jobs
-from reelrank.operators import profile
+from reelrank.operators import filters, profile
 
-from tests.conftest import duck
+from tests.conftest import duck, make_df
 from tests.feed_rows import feed_df
 
 
@@ -57,3 +57,19 @@ def test_capture_days_are_utc_in_any_session_zone(spark, small_dir, zone):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
+def test_decades_of_odd_numbers(spark):
+    # Made-up rows: a huge rating, many decimals, a year with a line break.
+    titles = make_df(spark, [("a", "movie", "1994"), ("b", "movie", " 1999 "), ("c", "movie", "1999\n"), ("d", None, None)], ["tconst", "titleType", "startYear"])
+    ratings = make_df(
+        spark,
+        [("a", "9999999999999", "5"), ("b", "7.1234567", None), ("c", "7.1234567", "2"), ("d", "7,3", "1,204"), ("d", None, "3")],
+        ["tconst", "averageRating", "numVotes"],
+    )
+    found = {(r.decade, r.titleType): tuple(r)[2:] for r in profile.ratings_by_decade(titles, filters.cast_ratings(ratings)).collect()}
+    assert found == {
+        (1990, "movie"): (2, (9999999999999 + 7.1234567) / 2, 5),
+        (None, "movie"): (1, 7.1234567, 2),
+        (None, None): (2, None, 3),
+    }
