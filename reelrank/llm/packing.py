@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,8 +20,8 @@ from reelrank.llm.common import texts
 
 SEQUENCE_LIMIT = 4096
 END_OF_DOCUMENT = 2
-# Words whose ids a task remembers in each of its two generations.
-REMEMBERED_WORDS = 150_000
+# Words whose ids a Python worker remembers in each of its two generations.
+REMEMBERED_WORDS = 300_000
 
 # A word of these characters needs no Unicode normalisation.
 _SIMPLE = re.compile(r"[!-&(-~¡-¬®-ÿ]+")
@@ -44,6 +45,7 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
         marks = ByteLevel(add_prefix_space=False, use_regex=False)
         self.marks = {code: marks.pre_tokenize_str(chr(code))[0][0] for code in [*range(33, 127), *range(161, 256)]}
+        self.packed = [number.to_bytes(4, "little") for number in range(self.tokenizer.get_vocab_size())]
         self.parts: dict[str, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
@@ -59,7 +61,7 @@ class WordIds(dict):
 
     def encode(self, word: str) -> bytes:
         if "<|" in word or not _SIMPLE.fullmatch(word):
-            return _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
+            return b"".join([self.packed[number] for number in self.tokenizer.encode(word, add_special_tokens=False).ids])
         return b"".join([self.part(part) for part in _PARTS.findall(word.lower())])
 
     def part(self, part: str) -> bytes:
@@ -67,12 +69,16 @@ class WordIds(dict):
         if ids is None:
             if len(self.parts) >= REMEMBERED_WORDS:
                 self.parts.clear()
-            ids = self.parts[part] = _packed(token.id for token in self.tokenizer.model.tokenize(part.translate(self.marks)))
+            ids = self.parts[part] = b"".join(
+                [self.packed[token.id] for token in self.tokenizer.model.tokenize(part.translate(self.marks))]
+            )
         return ids
 
 
-def _packed(ids) -> bytes:
-    return b"".join([number.to_bytes(4, "little") for number in ids])
+@lru_cache(maxsize=1)
+def word_ids(path: str) -> WordIds:
+    """The tokenizer's words, kept by a Python worker from task to task."""
+    return WordIds(path)
 
 
 def piece_lengths(tokens: int, limit: int = SEQUENCE_LIMIT) -> list[int]:
@@ -99,7 +105,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, limit: int = SEQUENCE_L
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = WordIds(tokenizer_path)
+        ids_of = word_ids(tokenizer_path)
         for batch in batches:
             rows, held = [], 0
             for doc_id, text in zip(batch["doc_id"].to_pylist(), texts(batch["text"])):
