@@ -20,6 +20,7 @@ from reelrank.operators import (
     careers,
     charts,
     compaction,
+    crew,
     documents,
     enrich,
     filters,
@@ -30,8 +31,9 @@ from reelrank.operators import (
     quality,
     ranking,
     revisions,
+    seasons,
 )
-from reelrank.session import scratch_path
+from reelrank.session import materialize, scratch_path
 from reelrank.sources.catalogue import load_table, load_tables
 from reelrank.sources.sinks import preview_rows
 from reelrank.streaming import feed
@@ -316,9 +318,26 @@ def monthly_movie_charts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def rating_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """The periods during which each title's rating held, as saved."""
+    return materialize(spark, revisions.rating_timeline(load_table(spark, folder, "rating_history")), "rating-timeline")
+
+
 # Titles and people as a whole
 
 
+def complete_credits(spark: SparkSession, folder: str) -> DataFrame:
+    """Directors and writers from crew lists and credits together, as saved."""
+    combined = crew.complete_credits(*load_tables(spark, folder, "title_crew", "title_principal", "name_basic"))
+    return materialize(spark, combined, "complete-credits")
+
+
+def season_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every series' ratings by season, next to the season before."""
+    episodes, titles, ratings = load_tables(spark, folder, "title_episode", "title_basic", "title_rating")
+    return seasons.season_ratings(episodes, titles, filters.cast_ratings(ratings))
+
+
 def title_documents(spark: SparkSession, folder: str) -> DataFrame:
     """One nested document per title, saved as lines of JSON."""
     titles, ratings, *rest = load_tables(spark, folder, "title_basic", "title_rating", "title_akas", "title_principal", "name_basic")

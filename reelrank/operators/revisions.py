@@ -8,7 +8,7 @@ its latest valid capture, whatever order the rows arrived in.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.numbers import decimal_number, whole_number
@@ -80,6 +80,24 @@ def latest_ratings(history: DataFrame) -> DataFrame:
     )
 
 
+def rating_timeline(history: DataFrame) -> DataFrame:
+    """The periods during which each title's rating held, without gaps or overlaps.
+
+    Revisions captured at the same moment count as one, and neighbouring ones
+    with equal rating and votes form one period. ``valid_to`` is null for a
+    title's last period. A title's captures are ordered in one task, which
+    spills them to disk if they are many.
+    """
+    at_once = F.max(F.struct("loaded_at", "numVotes", "averageRating")).alias("best")
+    moments = valid_revisions(history).groupBy("tconst", "captured_at").agg(at_once).select(
+        "tconst", F.col("captured_at").alias("valid_from"), F.col("best.averageRating").alias("averageRating"), F.col("best.numVotes").alias("numVotes")
+    )
+    in_order = Window.partitionBy("tconst").orderBy("valid_from")
+    same = [F.lag(name).over(in_order) == F.col(name) for name in ("averageRating", "numVotes")]
+    starts = moments.withColumn("goes_on", F.coalesce(same[0] & same[1], F.lit(False))).where("NOT goes_on")
+    return starts.select("tconst", "valid_from", F.lead("valid_from").over(in_order).alias("valid_to"), "averageRating", "numVotes")
+
+
 def merge_rating_history(typed_ratings: DataFrame, history: DataFrame) -> DataFrame:
     """Upsert the feed's current ratings into typed ratings.
 
@@ -182,3 +200,16 @@ WHERE b.titleType = 'movie'
 ORDER BY finalRating DESC NULLS LAST, b.tconst
 LIMIT 10
 """
+
+RATING_TIMELINE_SQL = f"""
+WITH moments AS (
+  SELECT tconst, timezone('UTC', captured_at) AS valid_from, rating, votes FROM ({TYPED_FEED_SQL}) f
+  WHERE votes IS NOT NULL AND rating IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY tconst, captured_at ORDER BY loaded_at DESC, votes DESC, rating DESC) = 1),
+starts AS (
+  SELECT * FROM moments
+  WINDOW by_time AS (PARTITION BY tconst ORDER BY valid_from)
+  QUALIFY lag(rating) OVER by_time IS DISTINCT FROM rating OR lag(votes) OVER by_time IS DISTINCT FROM votes)
+SELECT tconst, valid_from, lead(valid_from) OVER (PARTITION BY tconst ORDER BY valid_from) AS valid_to, rating AS averageRating, votes AS numVotes
+FROM starts
+"""

@@ -25,6 +25,8 @@ CATALOGUE_COLUMNS = {
         "nconst", "primaryName", "birthYear", "deathYear", "primaryProfession",
         "knownForTitles",
     ),
+    "title_crew": ("tconst", "directors", "writers"),
+    "title_episode": ("tconst", "parentTconst", "seasonNumber", "episodeNumber"),
     "rating_history": ("tconst", "averageRating", "numVotes", "captured_at", "loaded_at"),
 }
 

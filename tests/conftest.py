@@ -15,7 +15,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-CATALOGUE = ("title_basic", "title_rating", "title_akas", "title_principal", "name_basic", "rating_history")
+CATALOGUE = ("title_basic", "title_rating", "title_akas", "title_principal", "name_basic", "rating_history", "title_crew", "title_episode")
 
 
 @pytest.fixture(scope="session")

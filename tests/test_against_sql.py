@@ -3,7 +3,7 @@
 import pytest
 
 from reelrank import jobs
-from reelrank.operators import careers, charts, documents, enrich, filters, partnerships, profile, quality, ranking, revisions
+from reelrank.operators import careers, charts, crew, documents, enrich, filters, partnerships, profile, quality, ranking, revisions, seasons
 from reelrank.streaming import feed
 
 from tests.conftest import as_bag, duck
@@ -35,6 +35,8 @@ CASES = [
     (jobs.known_for_consistency, quality.KNOWN_FOR_CONSISTENCY_SQL),
     (jobs.vote_threshold_sweep, profile.VOTE_THRESHOLD_SWEEP_SQL),
     (jobs.late_arrivals_by_day, profile.LATE_ARRIVALS_BY_DAY_SQL),
+    (jobs.rating_timeline, revisions.RATING_TIMELINE_SQL),
+    (jobs.complete_credits, crew.COMPLETE_CREDITS_SQL),
     (jobs.title_documents, documents.TITLE_DOCUMENTS_SQL),
     (jobs.monthly_movie_charts, charts.MONTHLY_MOVIE_CHARTS_SQL),
     (jobs.frequent_collaborators, partnerships.FREQUENT_COLLABORATORS_SQL),
@@ -48,6 +50,12 @@ CASES = [
     (jobs.stream_top_titles, feed.STREAM_TOP_TITLES_SQL),
 ]
 
+MEANS = [
+    (jobs.ratings_by_decade, profile.RATINGS_BY_DECADE_SQL),
+    (jobs.people_careers, careers.PEOPLE_CAREERS_SQL),
+    (jobs.season_ratings, seasons.SEASON_RATINGS_SQL),
+]
+
 
 @pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
@@ -59,9 +67,7 @@ def test_job_matches_sql(spark, data_root, folder_name, job, sql):
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
-@pytest.mark.parametrize(
-    "job,sql", [(jobs.ratings_by_decade, profile.RATINGS_BY_DECADE_SQL), (jobs.people_careers, careers.PEOPLE_CAREERS_SQL)], ids=["decades", "careers"]
-)
+@pytest.mark.parametrize("job,sql", MEANS, ids=[job.__name__ for job, _ in MEANS])
 def test_means_match_sql(spark, data_root, folder_name, job, sql):
     folder = f"{data_root}/{folder_name}"
     assert as_bag(job(spark, folder).collect(), places=9) == as_bag(duck(folder).sql(sql).fetchall(), places=9)
