@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,6 +13,17 @@ from reelrank.functions.text import plain_decimal, preview_cell
 from reelrank.session import materialize
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, without reading it."""
+    try:
+        spark.read.format("binaryFile").load(path)
+    except AnalysisException as missing:
+        if missing.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
 def write_table(
     df: DataFrame,
     path: str,
@@ -21,11 +33,13 @@ def write_table(
     """Write every row of ``df`` to ``path``, replacing what the folder held.
 
     Formats without nested types (CSV) get array columns as JSON text.
-    Everything is computed into a table under the checkpoint folder first and
-    copied from there, so a run whose computation fails leaves the old
-    contents, and ``df`` may read from ``path``. Only a failure of the copy
-    itself can leave the folder incomplete; the computed table is then still
-    there to copy again.
+    A new folder is written directly. To replace an existing one, everything is
+    computed into a table under the checkpoint folder first and copied from
+    there, so a run whose computation fails leaves the old contents, and ``df``
+    may read from ``path``. Only a failure of the copy itself can leave the
+    folder incomplete; the computed table is then still there to copy again.
+    Where readers must never meet a half-replaced folder, or a second write
+    costs too much, use :func:`reelrank.sources.versions.publish`.
     """
     if fmt == "csv":
         df = df.select(
@@ -36,7 +50,9 @@ def write_table(
                 for f in df.schema.fields
             ]
         )
-    writer = materialize(df.sparkSession, df, "computed").write.mode("overwrite").format(fmt)
+    if path_exists(df.sparkSession, path):
+        df = materialize(df.sparkSession, df, "computed")
+    writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
         writer = writer.option("header", True)
     if partition_by:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.operators import filters, ranking
+from reelrank.sources import sinks
 from reelrank.sources.sinks import preview, preview_rows, write_table
 
 from tests import fixture
@@ -106,3 +107,13 @@ def test_a_failed_run_keeps_the_earlier_contents(spark, scratch):
     with pytest.raises(Exception, match="made to fail"):
         write_table(failing, path)
     assert [row.a for row in spark.read.parquet(path).collect()] == ["old"]
+
+
+def test_only_an_existing_folder_costs_a_second_write(spark, scratch, monkeypatch):
+    copied = []
+    keep = sinks.materialize
+    monkeypatch.setattr(sinks, "materialize", lambda *args: copied.append(args[2]) or keep(*args))
+    for rows in (5, 3):
+        sinks.write_table(spark.range(rows), f"{scratch}/table")
+        assert spark.read.parquet(f"{scratch}/table").count() == rows
+    assert copied == ["computed"]
