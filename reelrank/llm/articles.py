@@ -1,22 +1,27 @@
 """Main text of web pages by comparing each page with its nearest neighbour.
 
 Pages of one host share their template. Each page is paired with the page of
-other content whose URL path is nearest in its host, the two pages' text blocks
-are aligned by their longest common subsequence, and shared blocks are deleted.
-Copies of a page say nothing about its template, so they are never paired. What a
-page marks up as its article is content even where another page repeats it
-(reprints, quoted passages), so deletion spares it; blocks that the markup
-names as menus, adverts, comments and the like go in any case.
+other content whose URL path is nearest in its host, the two pages' text blocks,
+menus and footers included, are aligned by their longest common subsequence, and
+shared blocks are deleted. Copies of a page say nothing about its template, so
+they are never paired. What a page marks up as its article is content even where
+another page repeats it (reprints, quoted passages), so deletion spares it.
+
+Menus that list other entries on every page, adverts and reader comments are not
+shared, so a second step removes what the markup names as such among the blocks
+that are left.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from itertools import batched, chain, groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,11 +30,13 @@ from pyspark.sql import functions as F
 PAGES_PER_RANGE = 2_000
 # Articles that a task hands over together.
 PAGES_AT_ONCE = 500
+# Cells of an alignment whose rows are kept; larger ones are split first.
+CELLS_AT_ONCE = 1 << 24
 
-# Elements whose text is not part of an article.
-DROPPED = frozenset(
-    "nav header footer aside script style noscript template select button textarea iframe object svg canvas dialog menu head title".split()
-)
+# Elements whose text a reader does not see as part of the page.
+HIDDEN = frozenset("script style noscript template iframe object svg canvas head title".split())
+# Elements that stand around an article.
+AROUND = frozenset("nav header footer aside select button textarea dialog menu".split())
 # Elements that may stand in a page's head; any other one ends it.
 IN_HEAD = frozenset("base link meta noscript script style template title".split())
 # Elements with no end tag.
@@ -54,21 +61,26 @@ SPACE = re.compile(r"\s+")
 class Part:
     """Where in a page a text stands.
 
+    ``outside`` is what the markup names as no part of the article.
     ``doubtful`` names an element that usually stands around an article but
     may enclose it: a form, or an aside with an article inside.
     """
 
+    hidden: bool = False
     outside: bool = False
     article: bool = False
     doubtful: str = ""
 
 
+Block = tuple[str, Part]
+
+
 class PageBlocks(HTMLParser):
-    """Text blocks of a page: (text, declared as article)."""
+    """The visible text blocks of a page and where each one stands."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, Part]] = []
+        self.blocks: list[Block] = []
         self.open: list[tuple[str, Part]] = []
         self.text: list[str] = []
 
@@ -78,7 +90,7 @@ class PageBlocks(HTMLParser):
     def end_block(self) -> None:
         text = SPACE.sub(" ", "".join(self.text)).strip()
         self.text = []
-        if text and not self.part().outside:
+        if text and not self.part().hidden:
             self.blocks.append((text, self.part()))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -90,13 +102,16 @@ class PageBlocks(HTMLParser):
             return
         around = self.part()
         if tag == "main":
-            inside = Part(article=True)
+            inside = Part(around.hidden, article=True)
         elif tag == "article":
-            inside = Part(around.outside and around.article, True, "aside" if around.outside or around.doubtful == "aside" else "")
+            inside = Part(
+                around.hidden, around.outside and around.article, True, "aside" if around.outside or around.doubtful == "aside" else ""
+            )
         else:
             named = " ".join([value for name, value in attrs if name in ("class", "id", "role") and value])
-            now = tag in DROPPED and not (tag == "header" and around.article) or bool(named and tag not in ("html", "body") and ASIDE.search(named))
-            inside = Part(around.outside or now, around.article, around.doubtful or ("form" if tag == "form" else ""))
+            hidden = tag in HIDDEN
+            now = hidden or tag in AROUND and not (tag == "header" and around.article) or bool(named and tag not in ("html", "body") and ASIDE.search(named))
+            inside = Part(around.hidden or hidden, around.outside or now, around.article, around.doubtful or ("form" if tag == "form" else ""))
         if tag not in INLINE or inside.outside and not around.outside:
             self.end_block()
         if tag == "p" and self.open and self.open[-1][0] == "p":
@@ -123,55 +138,100 @@ class PageBlocks(HTMLParser):
             self.handle_endtag("head")
         self.text.append(data)
 
-    def kept(self) -> list[tuple[str, bool]]:
-        """The blocks, with those of a doubtful part only where it encloses the page's content.
-
-        An aside does if no article stands elsewhere, and a form does if it
-        holds more text than the rest of the page.
-        """
-        sizes = {"": 0, "form": 0, "aside": 0}
-        for text, part in self.blocks:
-            sizes[part.doubtful] += len(text)
-        taken = {""}
-        if not any(part.article and not part.doubtful for _, part in self.blocks):
-            taken.add("aside")
-        if sizes["form"] > sum(sizes[kind] for kind in taken):
-            taken.add("form")
-        return [(text, part.article) for text, part in self.blocks if part.doubtful in taken]
-
     @classmethod
-    def of(cls, html: str) -> list[tuple[str, bool]]:
+    def of(cls, html: str) -> list[Block]:
         page = cls()
         page.feed(html)
         page.close()
         page.end_block()
-        return page.kept()
+        return page.blocks
+
 
+def inside_blocks(blocks: Iterable[Block]) -> list[str]:
+    """The texts that the markup does not name as parts around an article.
 
-def common_blocks(page: Sequence[str], other: Sequence[str]) -> set[int]:
-    """Places in ``page`` of a longest common subsequence with ``other``."""
+    Those of a doubtful part stay only where it encloses the page's content.
+    An aside does if no article stands elsewhere, and a form does if it holds
+    more text than the rest of the page.
+    """
+    inside = [(text, part) for text, part in blocks if not part.outside]
+    sizes = {"": 0, "form": 0, "aside": 0}
+    for text, part in inside:
+        sizes[part.doubtful] += len(text)
+    taken = {""}
+    if not any(part.article and not part.doubtful for _, part in inside):
+        taken.add("aside")
+    if sizes["form"] > sum(sizes[kind] for kind in taken):
+        taken.add("form")
+    return [text for text, part in inside if part.doubtful in taken]
+
+
+def alignment_rows(page: Sequence[str], other: Sequence[str]) -> Iterator[int]:
+    """One number per block of ``page``: bit j is 0 where block j of ``other`` makes the common subsequence longer."""
+    places: dict[str, list[int]] = {}
+    for place, block in enumerate(other):
+        places.setdefault(block, []).append(place)
+
+    def mask(block: str) -> int:
+        flags = bytearray(len(other) // 8 + 1)
+        for place in places.get(block, ()):
+            flags[place >> 3] |= 1 << (place & 7)
+        return int.from_bytes(flags, "little")
+
+    # Few blocks can be frequent, so their masks are kept; the others are quickly made anew.
+    frequent = {block: mask(block) for block, found in places.items() if len(found) > math.isqrt(len(other))}
+    whole = (1 << len(other)) - 1
+    row = whole
+    for block in page:
+        here = row & (frequent[block] if block in frequent else mask(block))
+        row = (row + here | row - here) & whole
+        yield row
+
+
+def common_lengths(page: Sequence[str], other: Sequence[str]) -> np.ndarray:
+    """How many blocks ``page`` has in common, in order, with the first 0, 1, 2 ... blocks of ``other``."""
+    row = (1 << len(other)) - 1
+    for row in alignment_rows(page, other):
+        pass
+    bits = np.unpackbits(np.frombuffer(row.to_bytes(len(other) // 8 + 1, "little"), np.uint8), bitorder="little")[: len(other)]
+    return np.concatenate([[0], np.cumsum(1 - bits.astype(np.int64))])
+
+
+def common_blocks(page: Sequence[str], other: Sequence[str], cells_at_once: int = CELLS_AT_ONCE) -> set[int]:
+    """Places in ``page`` of a longest common subsequence with ``other``.
+
+    Long pages are halved where the halves' common subsequences are longest
+    together, so memory grows with the number of blocks, not with its square.
+    """
     shared = set(page) & set(other)
     left = [place for place, block in enumerate(page) if block in shared]
     right = [block for block in other if block in shared]
     kept: set[int] = set()
-    while left and right and page[left[0]] == right[0]:
-        kept.add(left.pop(0))
-        right.pop(0)
-    rows = [[0] * (len(right) + 1)]
-    for place in left:
-        above, row = rows[-1], [0]
-        for column, block in enumerate(right):
-            row.append(above[column] + 1 if page[place] == block else max(above[column + 1], row[-1]))
-        rows.append(row)
-    at, column = len(left), len(right)
-    while at and column:
-        if page[left[at - 1]] == right[column - 1]:
-            at, column = at - 1, column - 1
-            kept.add(left[at])
-        elif rows[at - 1][column] >= rows[at][column - 1]:
-            at -= 1
-        else:
-            column -= 1
+    parts = [(left, right)]
+    while parts:
+        left, right = parts.pop()
+        same = next((place for place, (mine, block) in enumerate(zip(left, right)) if page[mine] != block), min(len(left), len(right)))
+        kept.update(left[:same])
+        left, right = left[same:], right[same:]
+        if not left or not right:
+            continue
+        blocks = [page[place] for place in left]
+        if len(left) > 1 and len(left) * len(right) > cells_at_once:
+            half = len(left) // 2
+            together = common_lengths(blocks[:half], right) + common_lengths(blocks[half:][::-1], right[::-1])[::-1]
+            cut = int(together.argmax())
+            parts += [(left[:half], right[:cut]), (left[half:], right[cut:])]
+            continue
+        rows = [(1 << len(right)) - 1, *alignment_rows(blocks, right)]
+        at, column = len(left), len(right)
+        while at and column:
+            if rows[at] >> column - 1 & 1:
+                column -= 1
+            elif not rows[at - 1] >> column - 1 & 1:
+                at -= 1
+            else:
+                at, column = at - 1, column - 1
+                kept.add(left[at])
     return kept
 
 
@@ -196,23 +256,31 @@ class Page:
     url: str | None
     host: str
     path: str
-    blocks: list[tuple[str, bool]]
+    blocks: list[Block]
 
-    def article(self, before: Page | None, after: Page | None) -> str:
+    def content(self) -> tuple[str, list[str], list[str]]:
+        """What copies have in common: menus, adverts and comments around it may differ."""
+        forms = [text for text, part in self.blocks if part.doubtful == "form" and not part.outside]
+        return self.host, inside_blocks(self.blocks), forms
+
+    def own_blocks(self, before: Page | None, after: Page | None) -> list[Block]:
         """The page's blocks without those it shares with the nearer of its neighbours in the host."""
         near = [other for other in (before, after) if other is not None and other.host == self.host]
-        shared: set[int] = set()
-        if near:
-            nearest = max(near, key=lambda other: shared_start(self.path, other.path))
-            shared = common_blocks([text for text, _ in self.blocks], [text for text, _ in nearest.blocks])
-        return "\n\n".join([text for place, (text, spared) in enumerate(self.blocks) if spared or place not in shared])
+        if not near:
+            return self.blocks
+        nearest = max(near, key=lambda other: shared_start(self.path, other.path))
+        shared = common_blocks([text for text, _ in self.blocks], [text for text, _ in nearest.blocks])
+        return [(text, part) for place, (text, part) in enumerate(self.blocks) if place not in shared or part.article and not part.outside]
+
+    def article(self, before: Page | None, after: Page | None) -> str:
+        return "\n\n".join(inside_blocks(self.own_blocks(before, after)))
 
 
 def page_articles(pages: Iterable[Page]) -> Iterator[tuple[int | None, str | None, str]]:
     """``page_id``, ``url`` and article of each page; copies that follow each other share one article."""
 
     def copies() -> Iterator[tuple[Page, list[tuple[int | None, str | None]]]]:
-        for _, equal in groupby(pages, key=lambda page: (page.host, page.blocks)):
+        for _, equal in groupby(pages, key=Page.content):
             first = next(equal)
             yield first, [(first.page_id, first.url), *((page.page_id, page.url) for page in equal)]
 
