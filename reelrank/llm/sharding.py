@@ -4,7 +4,8 @@ Karmarkar-Karp differencing: every group of equal texts starts as a partial
 partition with its whole size in one shard. The two partial partitions with
 the largest spread are combined in opposite order, largest piece to smallest,
 until one is left. Spark deals the groups to tasks that each reduce their
-share to one partial partition; the few that remain are combined the same way.
+share to one partial partition. What the tasks leave is dealt and combined the
+same way, in as many levels as it takes, so no task or driver sees all of it.
 """
 
 from __future__ import annotations
@@ -68,6 +69,36 @@ def combine_partitions(partials: Sequence[Sequence[int]]) -> list[list[int]]:
     return final[: len(partials)]
 
 
+def place_partials(spark: SparkSession, partials: DataFrame, shards: int, per_task: int) -> DataFrame:
+    """The final shard of each piece of every partial partition.
+
+    ``partials`` has a ``key`` and its ``sizes``, one per shard; the result has
+    the ``key`` and its ``places``, in the order of the sizes. A task combines
+    about ``per_task`` partials.
+    """
+    tasks = max(1, math.ceil(partials.count() / max(2, per_task)))
+
+    def solve(share: pd.DataFrame) -> pd.DataFrame:
+        sizes = [[int(size) for size in of_one] for of_one in share["sizes"]]
+        order = sorted(range(len(sizes)), key=lambda row: (max(sizes[row]) - min(sizes[row]), share["key"].iloc[row]), reverse=True)
+        return share.iloc[order].assign(places=combine_partitions([sizes[row] for row in order]))
+
+    solved = materialize(
+        spark,
+        partials.withColumn("task", F.pmod(F.xxhash64("key"), F.lit(tasks)))
+        .groupBy("task")
+        .applyInPandas(solve, "key string, sizes array<long>, task long, places array<int>"),
+        "shard-groups",
+    )
+    if tasks == 1:
+        return solved.select("key", "places")
+    placed_at = [F.sum(F.element_at("sizes", F.array_position("places", piece).cast("int"))) for piece in range(shards)]
+    left = materialize(spark, solved.groupBy("task").agg(F.array(*placed_at).alias("sizes")), "shard-sums")
+    above = place_partials(spark, left.select(F.col("task").cast("string").alias("key"), "sizes"), shards, per_task)
+    above = above.select(F.col("key").cast("long").alias("task"), F.col("places").alias("final"))
+    return solved.join(above, "task").select("key", F.transform("places", lambda piece: F.get("final", piece)).alias("places"))
+
+
 def balance_shards(spark: SparkSession, docs: DataFrame, shards: int = 8, groups_per_task: int = GROUPS_PER_TASK) -> DataFrame:
     """Deal documents into ``shards`` shards of nearly equal bytes, equal texts together.
 
@@ -89,34 +120,11 @@ def balance_shards(spark: SparkSession, docs: DataFrame, shards: int = 8, groups
         ),
         "shard-sizes",
     )
-    groups = rows.groupBy("text_key").agg(F.sum("size").alias("bytes"))
-    total = groups.count()
-    tasks = max(1, math.ceil(total / groups_per_task))
-
-    def solve(share: pd.DataFrame) -> pd.DataFrame:
-        share = share.sort_values(["bytes", "text_key"], ascending=False)
-        empty = [0] * (shards - 1)
-        final = combine_partitions([[size, *empty] for size in share["bytes"].tolist()])
-        return share.assign(piece=[places[0] for places in final])
-
-    solved = materialize(
-        spark,
-        groups.withColumn("task", F.pmod(F.xxhash64("text_key"), F.lit(tasks)))
-        .groupBy("task")
-        .applyInPandas(solve, "text_key string, bytes long, task long, piece int"),
-        "shard-groups",
-    )
-    sums: dict[int, list[int]] = {}
-    for row in solved.groupBy("task", "piece").agg(F.sum("bytes").alias("bytes")).collect():
-        sums.setdefault(row["task"], [0] * shards)[row["piece"]] = row["bytes"]
-    order = sorted(sums)
-    final = combine_partitions([sums[task] for task in order])
-    places = spark.createDataFrame(
-        [(task, piece, shard) for task, of_task in zip(order, final) for piece, shard in enumerate(of_task)],
-        "task long, piece int, shard int",
-    )
+    sizes = F.array(F.sum("size"), *[F.lit(0).cast("long")] * (shards - 1))
+    groups = rows.groupBy(F.col("text_key").alias("key")).agg(sizes.alias("sizes"))
+    places = place_partials(spark, groups, shards, groups_per_task)
     placed = materialize(
-        spark, rows.join(solved.join(places, ["task", "piece"]).select("text_key", "shard"), "text_key").drop("text_key"), "shard-rows"
+        spark, rows.join(places.select(F.col("key").alias("text_key"), F.get("places", F.lit(0)).alias("shard")), "text_key").drop("text_key"), "shard-rows"
     )
     bits = bucket_bits(placed.count())
     return number_rows(placed, ["shard"], "spread", bits, "slot").select("doc_id", "size", "text_crc32", "shard", "slot")
