@@ -18,8 +18,8 @@ PHRASE_END = r"(?<=[^\p{L}]|[dnrt]) "
 SECTION_END = "\n\n"
 # Documents that one task orders to find each one's successor.
 DOCUMENTS_PER_RANGE = 2_000
-# More ranges are never made; they grow longer instead, and Spark sorts them on disk.
-MOST_RANGES = 10_000
+# Parts with equally many documents, which are then cut into ranges of equal width.
+ID_PARTS = 256
 
 
 def text_tree(text: Column) -> Column:
@@ -77,20 +77,33 @@ def edited_paragraphs(tree: Column, other: Column) -> Column:
     return F.when(tree != other, F.filter(places, lambda place: place.isNotNull()))
 
 
+def id_ranges(docs: DataFrame, documents_per_range: int) -> Column:
+    """Numbers ``doc_id`` by ranges that hold about ``documents_per_range`` documents each, in ascending order.
+
+    Percentiles cut the ids into parts of equally many documents, so ids far
+    from the others leave the ranges even; equal steps cut each part further.
+    """
+    total = docs.count()
+    parts = min(ID_PARTS, max(1, total // documents_per_range))
+    steps = max(1, total // (parts * documents_per_range))
+    shares = F.array(*[F.lit(part / parts) for part in range(parts + 1)])
+    bounds = sorted(set(docs.agg(F.percentile_approx("doc_id", shares)).first()[0] or [0]))
+    doc_id, limits = F.col("doc_id"), F.lit(bounds)
+    part = F.size(F.filter(limits, lambda bound: bound <= doc_id))
+    low, high = (F.get(limits, part - back).cast("double") for back in (1, 0))
+    step = F.least(F.floor((doc_id.cast("double") - low) / (high - low) * steps), F.lit(steps - 1))
+    return F.when(doc_id.isNull(), -1).otherwise(part * F.lit(steps).cast("long") + step)
+
+
 def with_next(docs: DataFrame, columns: list[str], documents_per_range: int = DOCUMENTS_PER_RANGE) -> DataFrame:
     """Add ``next_<column>`` from the document with the next ``doc_id``; the last one is followed by the first.
 
-    Ids are cut into equal ranges, so no task orders the whole table, and the
-    first document of each range is handed to the range before it. Ranges of
-    crowded ids only grow longer. Rows with equal ids follow one another in
-    the order of their texts, and rows without an id come first.
+    Ids are cut into ranges, so no task orders the whole table, and the first
+    document of each range is handed to the range before it. Rows with equal
+    ids follow one another in the order of their texts, and rows without an id
+    come first.
     """
-    bounds = docs.agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), F.count(F.lit(1)).alias("docs")).first()
-    ranges = min(MOST_RANGES, max(1, bounds["docs"] // documents_per_range))
-    least = bounds["least"] or 0
-    width = max(1, -(-((bounds["most"] or 0) - least + 1) // ranges))
-    place = F.coalesce(F.floor((F.col("doc_id").cast("decimal(20,0)") - F.lit(least)) / F.lit(width)).cast("long"), F.lit(-1))
-    ranged = docs.withColumn("_range", place)
+    ranged = docs.withColumn("_range", id_ranges(docs, documents_per_range))
     order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("text")]
     in_range = Window.partitionBy("_range").orderBy(*order)
     value = F.struct(*columns)
