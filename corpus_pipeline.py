@@ -24,10 +24,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group."""
-    groups = near_duplicates.near_duplicate_groups(spark, docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep one document of every near-duplicate group: the one with the smallest id, or any if none has an id.
+
+    Equal rows count as one document; rows that share an id but not a text are
+    documents of their own.
+    """
+    key = F.xxhash64("doc_id", "text")
+    groups = near_duplicates.near_duplicate_groups(spark, docs.select(key.alias("doc_id"), "text"))
+    named = docs.select(key.alias("_key"), F.col("doc_id").alias("_id")).distinct()
+    first = F.min(F.struct(F.col("_id").isNull(), "_id", "_key"))["_key"]
+    kept = groups.select(F.col("doc_id").alias("_key"), "component_id").distinct().join(named, "_key").groupBy("component_id").agg(first.alias("_key"))
+    return docs.withColumn("_key", key).join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
