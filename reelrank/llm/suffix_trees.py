@@ -1,50 +1,72 @@
 """Score texts with a probabilistic suffix tree over words.
 
 The model predicts each word, and the end of the text, from the words before
-it. Its states are contexts of different lengths: a longer context is kept
-only where its next words diverge from those of its longest kept suffix. The
-longest kept suffix of what came before is the state that predicts.
-
-Every distribution is smoothed by that of the next shorter state, down to the
-frequencies of single words. Words that no training text has share one
-outcome. Contexts consist of frequent words. What counts as frequent grows with
-the square root of the corpus, so more text gives more contexts, but a hundred
-times the text at most ten times as many, and the tree can be sent to every
-task. The frequencies of all words are brought to the texts by a shuffle.
+it. Every run of up to ``LONGEST_CONTEXT`` words that training texts hold at
+least twice is a context. A context's own next words are mixed into what its
+next shorter suffix predicts, down to the frequencies of single words. Words
+that no training text has share one outcome.
+
+The top of the tree, contexts of frequent words, is small enough to be sent to
+every task. It keeps a context only where its next words diverge from those of
+its longest kept suffix. All other contexts, however rare, stay distributed:
+the runs of words of all texts are counted by a shuffle and the counts brought
+back to the texts. How much a context of some length and frequency weighs is
+learned from how well such contexts predict training texts that are left out.
 
 Texts are handled in blocks: a block holds some thousand texts as numbers
 into a dictionary of the block's distinct words, so what is shuffled are
-distinct words of blocks and not single words of texts.
+packed arrays of a block's distinct runs and not single words of texts.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm.common import texts, words
-from reelrank.session import materialize
+from reelrank.session import materialize, scratch_path
 
-# How often a context, and a next word in a context's own distribution, must occur:
-# this many times the square root of the number of training words.
+# How often a context, and a next word in a context's own distribution, must occur to be
+# sent to every task: this many times the square root of the number of training words.
 LEAST_CONTEXT = 1 / 12
 LEAST_PAIR = 1 / 700
-LONGEST_CONTEXT = 2
+LONGEST_SENT = 2
+# The longest context in words; all that occur twice count.
+LONGEST_CONTEXT = 3
 DISCOUNT = 0.5
 # What the simple baseline adds to every count.
 BASE_ADDED = 0.1
+# Stands for a ratio of zero among logarithms.
+NEVER = -(10**6)
 BLOCK_WORDS = 1_000_000
 WORDS_AT_ONCE = 200_000
+# Runs of words that one task adds up at once.
+RUNS_AT_ONCE = 2_000_000
+HASH_BITS = 56
 # The end of a text, and what stands before its first word. No word is empty.
-END = xxhash.xxh64_intdigest(b"", 42) - (1 << 63)
+END = xxhash.xxh64_intdigest(b"", 42) >> (64 - HASH_BITS)
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Whole numbers, compressed. Bytes of equal rank lie together, since the high ones are mostly zero."""
+    ranks = values.astype("<i8").view(np.uint8).reshape(len(values), 8).T
+    return len(values).to_bytes(8, "little") + pa.compress(ranks.tobytes(), "zstd", asbytes=True)
+
+
+def unpack(value: pa.BinaryScalar) -> np.ndarray:
+    packed = value.as_buffer()
+    size = int.from_bytes(packed[:8], "little")
+    ranks = np.frombuffer(pa.decompress(packed[8:], size * 8, "zstd"), np.uint8).reshape(8, size)
+    return np.ascontiguousarray(ranks.T).view("<i8").reshape(size)
 
 
 def encode_blocks(docs: DataFrame, training: Column, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -52,15 +74,16 @@ def encode_blocks(docs: DataFrame, training: Column, block_words: int = BLOCK_WO
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def written() -> pa.RecordBatch:
-            dictionary = [END, *(xxhash.xxh64_intdigest(word, 42) - (1 << 63) for word in numbers)]
+            dictionary = [END, *(xxhash.xxh64_intdigest(word, 42) >> (64 - HASH_BITS) for word in numbers)]
             columns = [
                 pa.array([doc_ids], pa.list_(pa.int64())),
-                pa.array([np.array(learn, dtype=np.int8).tobytes()], pa.binary()),
-                pa.array([np.array([len(part) for part in codes], dtype=np.int32).tobytes()], pa.binary()),
-                pa.array([np.concatenate(codes).tobytes()], pa.binary()),
-                pa.array([np.array(dictionary, dtype=np.int64).tobytes()], pa.binary()),
+                *(
+                    pa.array([pack(values)], pa.binary())
+                    for values in (np.array(learn), np.array([len(part) for part in codes]), np.concatenate(codes), np.array(dictionary))
+                ),
+                pa.array([held], pa.int64()),
             ]
-            return pa.RecordBatch.from_arrays(columns, ["doc_ids", "training", "lengths", "codes", "dictionary"])
+            return pa.RecordBatch.from_arrays(columns, ["doc_ids", "training", "lengths", "codes", "dictionary", "words"])
 
         numbers: defaultdict[bytes, int] = defaultdict()
         numbers.default_factory = lambda: len(numbers) + 1
@@ -81,18 +104,14 @@ def encode_blocks(docs: DataFrame, training: Column, block_words: int = BLOCK_WO
         if doc_ids:
             yield written()
 
-    schema = "doc_ids array<long>, training binary, lengths binary, codes binary, dictionary binary"
+    schema = "doc_ids array<long>, training binary, lengths binary, codes binary, dictionary binary, words long"
     rows = docs.select(F.col("doc_id").cast("long"), training.alias("training"), "text")
     return rows.mapInArrow(encode, schema).withColumn("block", F.monotonically_increasing_id())
 
 
-def _numbers(value, kind: type) -> np.ndarray:
-    return np.frombuffer(value.as_buffer(), dtype=kind)
-
-
 @dataclass
 class Block:
-    """One block as arrays; ``owner`` is the text of each word."""
+    """One block as arrays."""
 
     codes: np.ndarray
     dictionary: np.ndarray
@@ -102,13 +121,12 @@ class Block:
     @classmethod
     def of(cls, batch: pa.RecordBatch | pa.Table, row: int) -> Block:
         return cls(
-            _numbers(batch["codes"][row], np.int32),
-            _numbers(batch["dictionary"][row], np.int64),
-            _numbers(batch["lengths"][row], np.int32),
-            _numbers(batch["training"][row], np.int8).astype(bool),
+            unpack(batch["codes"][row]),
+            unpack(batch["dictionary"][row]),
+            unpack(batch["lengths"][row]),
+            unpack(batch["training"][row]).astype(bool),
         )
 
-
     def parts(self, words_at_once: int) -> Iterator[Block]:
         """The block's texts in runs of about ``words_at_once`` words, which bounds the memory of what is computed per word."""
         ends = np.cumsum(self.lengths)
@@ -262,6 +280,197 @@ def next_words(blocks: DataFrame, tree: SuffixTree, length: int, wanted: np.ndar
     return counted.groupBy("context", "symbol").agg(F.sum("times").alias("times"))
 
 
+class Runs:
+    """The runs of words of a block, each named by the place of its last word.
+
+    Every text has one place more than words and end: its start, which looks
+    like an end to what follows.
+    """
+
+    def __init__(self, block: Block) -> None:
+        sizes = block.lengths + 1
+        self.place = np.arange(sizes.sum()) - starts_of(sizes)
+        self.words = np.zeros(len(self.place), dtype=np.uint64)
+        self.words[self.place > 0] = block.dictionary[block.codes]
+        self.words[self.place == 0] = END
+        self.training = np.repeat(block.training, sizes)
+
+    def hashes(self, length: int) -> np.ndarray:
+        run = self.words
+        for _ in range(length - 1):
+            run = np.concatenate([run[:1], run[:-1] * np.uint64(0x9E3779B97F4A7C15) + self.words[1:]])
+            run = (run ^ (run >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+            run = (run ^ (run >> np.uint64(32))) >> np.uint64(64 - HASH_BITS)
+        return run.astype(np.int64)
+
+    def asked(self, length: int, counts: list[np.ndarray]) -> np.ndarray:
+        """Which runs to count: those whose words before the last may be a context.
+
+        They can't occur twice if a shorter run in them doesn't; the last of
+        ``counts`` has the longest that are known.
+        """
+        if not counts:
+            return self.place >= length - 1
+        times = counts[-1]
+        context = np.concatenate([[0], times[:-1]])
+        for _ in range(length - 1 - len(counts)):
+            context = np.minimum(context, np.concatenate([[0], context[:-1]]))
+        return (context > 1) & (self.place >= length - 1)
+
+
+def write_blocks(spark: SparkSession, blocks: DataFrame, name: str) -> DataFrame:
+    """Write blocks in buckets, so that what is joined to them moves and they don't."""
+    path = scratch_path(spark, name)
+    table = path.rsplit("/", 1)[1].replace("-", "_")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks.write.bucketBy(buckets, "block").option("path", path).format("parquet").saveAsTable(table)
+    return spark.table(table)
+
+
+def count_runs(spark: SparkSession, blocks: DataFrame, known: int, longest: int, bits: int) -> tuple[DataFrame, DataFrame]:
+    """Add to ``counts`` how often training texts hold the runs of ``known + 1`` to ``longest`` words that end at each place.
+
+    Runs whose words before the last occur less than twice count as none.
+    A run's hash decides, by its first ``bits`` bits, which task adds it up.
+    The second table has the sums ``tokens``, ``types``, ``once`` and
+    ``twice`` by ``length``.
+    """
+    lengths = range(known + 1, longest + 1)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                runs, counts = Runs(Block.of(batch, row)), [unpack(value) for value in batch["counts"][row]]
+                for length in lengths:
+                    asked = runs.asked(length, counts)
+                    distinct, at = np.unique(runs.hashes(length)[asked], return_inverse=True)
+                    times = np.bincount(at, (runs.training & (runs.place > 0))[asked], len(distinct)).astype(np.int64)
+                    cuts = np.searchsorted(distinct, np.arange((1 << bits) + 1) << (HASH_BITS - bits))
+                    shares = np.flatnonzero(np.diff(cuts))
+                    slices = [slice(cuts[share], cuts[share + 1]) for share in shares]
+                    columns = [
+                        pa.array(np.full(len(shares), length)),
+                        pa.array(shares),
+                        pa.array(np.full(len(shares), batch["block"][row].as_py(), dtype=np.int64)),
+                        pa.array([pack(np.diff(distinct[part], prepend=0)) for part in slices], pa.binary()),
+                        pa.array([pack(times[part]) for part in slices], pa.binary()),
+                    ]
+                    yield pa.RecordBatch.from_arrays(columns, ["length", "share", "block", "runs", "times"])
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        parts = [np.cumsum(unpack(value)) for value in rows["runs"]]
+        distinct, at = np.unique(np.concatenate(parts), return_inverse=True)
+        times = np.bincount(at, np.concatenate([unpack(value) for value in rows["times"]]), len(distinct)).astype(np.int64)
+        totals = np.split(times[at], np.cumsum([len(part) for part in parts])[:-1])
+        sums = {"tokens": times.sum(), "types": (times > 0).sum(), "once": (times == 1).sum(), "twice": (times == 2).sum()}
+        first = np.arange(rows.num_rows) == 0
+        columns = {"length": rows["length"], "share": rows["share"], "block": rows["block"], "totals": pa.array(map(pack, totals), pa.binary())}
+        return pa.table(columns | {name: first * value for name, value in sums.items()})
+
+    def answer(block_rows: pa.Table, answers: pa.Table) -> pa.Table:
+        runs, counts = Runs(Block.of(block_rows, 0)), [unpack(value) for value in block_rows["counts"][0]]
+        answers, found = answers.sort_by([("length", "ascending"), ("share", "ascending")]), []
+        for length in lengths:
+            asked = runs.asked(length, counts)
+            times = np.zeros(len(asked), dtype=np.int64)
+            of = [unpack(value) for value, given in zip(answers["totals"], answers["length"].to_pylist()) if given == length]
+            if of:
+                times[asked] = np.concatenate(of)[np.unique(runs.hashes(length)[asked], return_inverse=True)[1]]
+            found.append(times)
+        packed = pa.array([[pack(times) for times in (*counts, *found)]], pa.list_(pa.binary()))
+        return block_rows.set_column(block_rows.schema.get_field_index("counts"), "counts", packed)
+
+    asked = blocks.drop("doc_ids").mapInArrow(ask, "length long, share long, block long, runs binary, times binary")
+    sums = "tokens long, types long, once long, twice long"
+    added = asked.groupBy("length", "share").applyInArrow(add_up, f"length long, share long, block long, totals binary, {sums}")
+    answers = materialize(spark, added, "run-counts")
+    counted = blocks.groupBy("block").cogroup(answers.select("block", "length", "share", "totals").groupBy("block")).applyInArrow(answer, blocks.schema)
+    return write_blocks(spark, counted, "counted-blocks"), answers.groupBy("length").agg(*(F.sum(name).alias(name) for name in ("tokens", "types", "once", "twice")))
+
+
+def sent_tree(blocks: DataFrame, tokens: int, discount: float) -> SuffixTree:
+    """The top of the tree: the contexts of frequent words."""
+    least_context = least_times(tokens, LEAST_CONTEXT)
+
+    def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                runs, totals = Runs(Block.of(batch, row)), unpack(batch["counts"][row][0])
+                use = (totals >= least_context) | (runs.place == 0)
+                listed, first = np.unique(runs.words[use], return_index=True)
+                yield pa.RecordBatch.from_arrays([pa.array(listed.astype(np.int64)), pa.array(totals[use][first])], ["word", "total"])
+
+    frequent = blocks.drop("doc_ids").mapInArrow(list_words, "word long, total long").distinct().toPandas().sort_values("word")
+    root = np.concatenate([[0.0], (frequent["total"].to_numpy(np.float64) - discount) / tokens])
+    root[0] = 1.0 - root.sum()
+    tree = SuffixTree(frequent["word"].to_numpy(np.int64), np.arange(1, len(frequent) + 1), root)
+    wanted = np.arange(1, tree.size, dtype=np.int64)
+    for length in range(1, LONGEST_SENT + 1):
+        if not len(wanted) or root[0] <= 0:
+            break
+        pairs = next_words(blocks, tree, length, wanted).persist(StorageLevel.DISK_ONLY)
+        contexts = pairs.groupBy("context").agg(F.sum("times").alias("times")).where(F.col("times") >= least_context)
+        often = pairs.where(F.col("times") >= least_times(tokens, LEAST_PAIR)).toPandas()
+        tree.grow(contexts.toPandas(), often)
+        pairs.unpersist()
+        longer = often[(often["times"] >= least_context) & (often["symbol"] > 0)]
+        wanted = np.sort(longer["context"].to_numpy(np.int64) * tree.size + longer["symbol"].to_numpy(np.int64))
+    return tree
+
+
+def sent_chances(tree: SuffixTree, block: Block, totals: np.ndarray, tokens: int, types: int, discount: float) -> np.ndarray:
+    """The probability of each word by the top of the tree; ``totals`` are the words' training counts."""
+    chances, start = [], 0
+    for part in block.parts(WORDS_AT_ONCE):
+        symbols, total = tree.read(part), totals[start : start + len(part.codes)]
+        single = np.where(total > 0, (total - discount) / tokens, discount * types / tokens) / max(tree.root[0], 1e-300)
+        chances.append(tree.chance(tree.states(symbols, starts_of(part.lengths)), symbols) * np.where(symbols == 0, single, 1.0))
+        start += len(part.codes)
+    return np.concatenate(chances)
+
+
+def contexts_of(runs: Runs, counts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """By length of context: the words behind one that occurs twice, how often it occurs, and how often with that word."""
+    at = np.flatnonzero(runs.place > 0)
+    for shorter, longer in zip(counts, counts[1:]):
+        context = shorter[at - 1]
+        known = np.flatnonzero(context > 1)
+        yield known, context[known], longer[at[known]]
+
+
+def learn_weights(blocks: DataFrame, longest_context: int, chances: Callable[[Block, np.ndarray], np.ndarray]) -> np.ndarray:
+    """How much contexts weigh against their suffixes, by length and by the binary logarithm of their frequency.
+
+    Every training word is predicted from the other occurrences of its context.
+    The weight is the one that makes these predictions likeliest, so contexts
+    whose next words don't diverge from their suffixes' weigh nothing.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                block, counts = Block.of(batch, row), [unpack(value) for value in batch["counts"][row]]
+                runs = Runs(block)
+                learn, chance = runs.training[runs.place > 0], chances(block, counts[0][runs.place > 0])
+                for length, (known, context, pair) in enumerate(contexts_of(runs, counts), 1):
+                    use = learn[known]
+                    known, context, pair = known[use], context[use], pair[use]
+                    own = (pair - 1) / (context - 1)
+                    ratio = np.where(own > 0, np.round(4 * np.log2(np.maximum(own, 1e-300) / chance[known])), NEVER).astype(np.int64)
+                    cells, times = np.unique(np.stack([np.log2(context).astype(np.int64), ratio]), axis=1, return_counts=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(times), length)), *map(pa.array, cells), pa.array(times)], ["length", "size", "ratio", "times"]
+                    )
+                    chance[known] = (chance[known] + own) / 2
+
+    compared = blocks.drop("doc_ids").mapInArrow(compare, "length long, size long, ratio long, times long")
+    weights, tried = np.zeros((longest_context + 1, 64)), np.linspace(0, 0.99, 100)
+    for (length, size), cells in compared.groupBy("length", "size", "ratio").agg(F.sum("times").alias("times")).toPandas().groupby(["length", "size"]):
+        ratio = np.where(cells["ratio"] == NEVER, 0.0, 2.0 ** (cells["ratio"] / 4))
+        weights[length, size] = tried[np.argmax(cells["times"].to_numpy() @ np.log(1 - tried + np.outer(ratio, tried)))]
+    return weights
+
+
 def score_texts(spark: SparkSession, docs: DataFrame, training: Column, longest_context: int = LONGEST_CONTEXT) -> DataFrame:
     """Log10 probability of every text, learned from the rows where ``training`` holds.
 
@@ -273,88 +482,40 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: Column, longest_
     is the unknown one, with probability one. An empty table gives an empty
     result.
     """
-    blocks = materialize(spark, encode_blocks(docs, F.coalesce(training, F.lit(False))), "text-blocks")
-
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                block = Block.of(batch, row)
-                times = np.bincount(block.codes[np.repeat(block.training, block.lengths)], minlength=len(block.dictionary))
-                for start in range(0, len(times), 100_000):
-                    part = slice(start, start + 100_000)
-                    place = np.arange(start, min(start + 100_000, len(times)), dtype=np.int32)
-                    names = [pa.array(np.full(len(place), batch["block"][row].as_py())), pa.array(place)]
-                    yield pa.RecordBatch.from_arrays(
-                        [*names, pa.array(block.dictionary[part]), pa.array(times[part])], ["block", "place", "word", "times"]
-                    )
+    encoded = encode_blocks(docs, F.coalesce(training, F.lit(False))).withColumn("counts", F.array().cast("array<binary>"))
+    blocks = write_blocks(spark, encoded, "text-blocks")
+    held = blocks.agg(F.sum("words")).first()[0] or 0
+    bits = max(0, (held // RUNS_AT_ONCE).bit_length())
+    # Pairs are counted first: where one is rare, so are all longer runs that hold it.
+    blocks, sums = count_runs(spark, blocks, 0, min(2, longest_context + 1), bits)
+    single = sums.where("length = 1").first()
+    tokens, types, once, twice = (single["tokens"], single["types"], single["once"], single["twice"]) if single else (0, 0, 0, 0)
+    if tokens and longest_context > 1:
+        blocks, _ = count_runs(spark, blocks, 2, longest_context + 1, bits)
+    discount = min(0.9, max(0.1, once / max(1, once + 2 * twice)))
+    base_total = tokens + BASE_ADDED * (types + 1)
+    tree = sent_tree(blocks, tokens, discount) if tokens else None
 
-    listed = blocks.select("block", "codes", "dictionary", "lengths", "training").mapInArrow(
-        count_words, "block long, place int, word long, times long"
-    )
-    same = Window.partitionBy("word")
-    known = materialize(
-        spark,
-        listed.select(
-            "block", "place", "word", F.sum("times").over(same).alias("total"), (F.col("block") == F.min("block").over(same)).alias("first")
-        ),
-        "word-counts",
-    )
-    once = known.where("first and total > 0")
-    sums = once.agg(
-        F.sum("total").alias("tokens"), F.count(F.lit(1)).alias("types"), F.sum((F.col("total") == 1).cast("long")).alias("once"),
-        F.sum((F.col("total") == 2).cast("long")).alias("twice"),
-    ).first()
-    tokens, types = sums["tokens"] or 0, sums["types"]
-    discount = min(0.9, max(0.1, (sums["once"] or 0) / max(1, (sums["once"] or 0) + 2 * (sums["twice"] or 0))))
-    tree = None
-    if tokens:
-        least_context = least_times(tokens, LEAST_CONTEXT)
-        frequent = once.where((F.col("total") >= least_context) | (F.col("word") == END)).select("word", "total").toPandas().sort_values("word")
-        totals = frequent["total"].to_numpy(np.float64)
-        root = np.concatenate([[0.0], (totals - discount) / tokens])
-        root[0] = 1.0 - root.sum()
-        tree = SuffixTree(frequent["word"].to_numpy(np.int64), np.arange(1, len(frequent) + 1), root)
-        wanted = np.arange(1, tree.size, dtype=np.int64)
-        for length in range(1, longest_context + 1):
-            if not len(wanted) or root[0] <= 0:
-                break
-            pairs = materialize(spark, next_words(blocks, tree, length, wanted), "next-words")
-            contexts = pairs.groupBy("context").agg(F.sum("times").alias("times")).where(F.col("times") >= least_context)
-            often = pairs.where(F.col("times") >= least_times(tokens, LEAST_PAIR)).toPandas()
-            tree.grow(contexts.toPandas(), often)
-            longer = often[(often["times"] >= least_context) & (often["symbol"] > 0)]
-            wanted = np.sort(longer["context"].to_numpy(np.int64) * tree.size + longer["symbol"].to_numpy(np.int64))
+    def chances(block: Block, totals: np.ndarray) -> np.ndarray:
+        return sent_chances(tree, block, totals, tokens, types, discount) if tree else np.ones(len(totals))
 
-    base_total = tokens + BASE_ADDED * (types + 1)
+    weights = learn_weights(blocks, longest_context, chances) if tokens else None
 
-    def score(block_rows: pa.Table, counts: pa.Table) -> pa.Table:
-        block = Block.of(block_rows, 0)
-        total = np.zeros(len(block.dictionary), dtype=np.int64)
-        total[counts["place"].to_numpy()] = counts["total"].to_numpy()
-        base = np.log10((total + BASE_ADDED) / base_total)
-        if tree is not None:
-            single = np.where(total > 0, (total - discount) / tokens, discount * types / tokens) / max(tree.root[0], 1e-300)
-            rare = np.where(tree.read_dictionary(block.dictionary) == 0, np.log10(single), 0.0)
-        sums = []
-        for part in block.parts(WORDS_AT_ONCE):
-            begins = np.cumsum(part.lengths) - part.lengths
-            model = np.zeros(len(part.codes))
-            if tree is not None:
-                symbols = tree.read(part)
-                model = np.log10(tree.chance(tree.states(symbols, starts_of(part.lengths)), symbols)) + rare[part.codes]
-            by_word = ((total > 0)[part.codes].astype(np.int64), base[part.codes], model)
-            sums.append([np.add.reduceat(values, begins) for values in by_word])
-        known_words, base_scores, scores = (np.concatenate(values) for values in zip(*sums))
-        columns = {
-            "doc_id": block_rows["doc_ids"].combine_chunks().flatten(),
-            "n_tokens": block.lengths.astype(np.int64),
-            "n_known": known_words,
-            "base_score": base_scores,
-            "score": scores,
-        }
-        return pa.table(columns)
-
-    scored = blocks.groupBy("block").cogroup(known.select("block", "place", "total").groupBy("block")).applyInArrow(
-        score, "doc_id long, n_tokens long, n_known long, base_score double, score double"
-    )
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                block, counts = Block.of(batch, row), [unpack(value) for value in batch["counts"][row]]
+                runs = Runs(block)
+                total = counts[0][runs.place > 0]
+                chance = chances(block, total)
+                if tree:
+                    for length, (known, context, pair) in enumerate(contexts_of(runs, counts), 1):
+                        weight = weights[length, np.log2(context).astype(np.int64)]
+                        chance[known] = (1 - weight) * chance[known] + weight * pair / context
+                begins = np.cumsum(block.lengths) - block.lengths
+                by_word = ((total > 0).astype(np.int64), np.log10((total + BASE_ADDED) / base_total), np.log10(chance))
+                columns = [batch["doc_ids"][row].values, pa.array(block.lengths), *(pa.array(np.add.reduceat(values, begins)) for values in by_word)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+    scored = blocks.mapInArrow(score, "doc_id long, n_tokens long, n_known long, base_score double, score double")
     return scored.withColumn("train_tokens", F.lit(tokens).cast("long"))

@@ -4,6 +4,7 @@ import itertools
 import os
 import random
 import tracemalloc
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -370,6 +371,44 @@ def test_suffix_tree_is_a_distribution_and_beats_single_words(spark):
     assert all(row.score <= 0 for row in scored.values())
 
 
+def test_contexts_of_rare_words_predict(spark):
+    draw = random.Random(3)
+    texts = [" ".join(f"w{int(draw.paretovariate(0.7))}" for _ in range(100)) for _ in range(200)]
+    rare = [[f"rare{phrase}x{n}" for n in range(8)] for phrase in range(20)]
+    texts += [" ".join(phrase) for phrase in rare for _ in range(2)]
+    ordered, mixed = " ".join(rare[0]), " ".join(rare[n][n % 8] for n in range(8))
+    docs = spark.createDataFrame(list(enumerate([*texts, ordered, mixed])), "doc_id long, text string")
+    scored = {row.doc_id: row for row in suffix_trees.score_texts(spark, docs, F.col("doc_id") < len(texts)).collect()}
+    known, unknown = scored[len(texts)], scored[len(texts) + 1]
+    assert known.base_score == pytest.approx(unknown.base_score)
+    assert known.score > unknown.score / 3
+
+
+def test_runs_of_words_are_counted_in_all_training_texts(spark):
+    draw = random.Random(4)
+    texts = [" ".join(draw.choices("abcdefgh", k=draw.randint(0, 12))) for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    encoded = suffix_trees.encode_blocks(docs, F.col("doc_id") % 3 != 0, block_words=200)
+    blocks = suffix_trees.write_blocks(spark, encoded.withColumn("counts", F.array().cast("array<binary>")), "test-blocks")
+    for known, longest in ((0, 2), (2, 4)):
+        blocks, _ = suffix_trees.count_runs(spark, blocks, known, longest, 2)
+    # A text starts with what ends it, but its start is no occurrence of an end.
+    whole = [["", *text.split(), ""] for text in texts]
+    times = Counter(
+        tuple(text[at - length : at]) for n, text in enumerate(whole) if n % 3 for length in range(1, 5) for at in range(max(2, length), len(text) + 1)
+    )
+    for row in blocks.toArrow().to_batches():
+        for n in range(row.num_rows):
+            counts, at = [suffix_trees.unpack(value) for value in row["counts"][n]], 0
+            for doc_id in row["doc_ids"][n].as_py():
+                for place in range(len(whole[doc_id])):
+                    for length in range(1, min(4, place + 1) + 1):
+                        run = tuple(whole[doc_id][place + 1 - length : place + 1])
+                        expected = times[run] if length < 3 or times[run[:-1]] > 1 else None
+                        assert expected is None or counts[length - 1][at] == expected
+                    at += 1
+
+
 def test_all_outcomes_of_every_state_add_up_to_one():
     draw = np.random.default_rng(2)
     words = draw.choice(6, p=[0.05, 0.1, 0.15, 0.2, 0.2, 0.3], size=4000)
