@@ -15,7 +15,8 @@ learned from how well such contexts predict training texts that are left out.
 
 Texts are handled in blocks: a block holds some thousand texts as numbers
 into a dictionary of the block's distinct words, so what is shuffled are
-packed arrays of a block's distinct runs and not single words of texts.
+packed arrays of a block's distinct runs and not single words of texts. Blocks
+are written once; each round of counting writes only the counts it adds.
 """
 
 from __future__ import annotations
@@ -28,12 +29,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm.common import texts, words
-from reelrank.session import materialize, scratch_path
+from reelrank.session import materialize, scratch_path, shuffles_removed
 
 # How often a context, and a next word in a context's own distribution, must occur to be
 # sent to every task: this many times the square root of the number of training words.
@@ -57,16 +57,48 @@ END = xxhash.xxh64_intdigest(b"", 42) >> (64 - HASH_BITS)
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Whole numbers, compressed. Bytes of equal rank lie together, since the high ones are mostly zero."""
-    ranks = values.astype("<i8").view(np.uint8).reshape(len(values), 8).T
-    return len(values).to_bytes(8, "little") + pa.compress(ranks.tobytes(), "zstd", asbytes=True)
+    """Whole numbers from 0, compressed. Bytes of equal rank lie together, as far as the largest number has any."""
+    values = values.astype(np.int64, copy=False)
+    ranks = np.empty(((int(values.max(initial=0)).bit_length() + 7) // 8, len(values)), np.uint8)
+    for rank, row in enumerate(ranks):
+        row[:] = values >> (8 * rank)
+    return len(values).to_bytes(8, "little") + len(ranks).to_bytes(1, "little") + pa.compress(ranks, "zstd", asbytes=True)
 
 
 def unpack(value: pa.BinaryScalar) -> np.ndarray:
     packed = value.as_buffer()
-    size = int.from_bytes(packed[:8], "little")
-    ranks = np.frombuffer(pa.decompress(packed[8:], size * 8, "zstd"), np.uint8).reshape(8, size)
-    return np.ascontiguousarray(ranks.T).view("<i8").reshape(size)
+    size, ranks = int.from_bytes(packed[:8], "little"), packed[8]
+    values = np.zeros(size, dtype=np.int64)
+    for rank, row in enumerate(np.frombuffer(pa.decompress(packed[9:], size * ranks, "zstd"), np.uint8).reshape(ranks, size)):
+        values |= row.astype(np.int64) << (8 * rank)
+    return values
+
+
+def distinct_numbers(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct numbers in order, and where among them each of ``values`` is.
+
+    A number's high bits and its place are sorted as one integer, which is much
+    faster than sorting places by number. Where numbers differ only in bits
+    that find no room, and so come out of order, the places are sorted.
+    """
+    if not len(values):
+        return values, np.zeros(0, dtype=np.int64)
+    low, place_bits = values.min(), len(values).bit_length()
+    cut = max(0, int(values.max() - low).bit_length() + place_bits - 63)
+    order = values - low
+    order >>= cut
+    order <<= place_bits
+    order |= np.arange(len(values))
+    order.sort()
+    order &= (1 << place_bits) - 1
+    ordered = values[order]
+    if cut and (ordered[1:] < ordered[:-1]).any():
+        order = np.argsort(values)
+        ordered = values[order]
+    new = np.concatenate([[True], ordered[1:] != ordered[:-1]])
+    at = np.empty(len(values), dtype=np.int64)
+    at[order] = np.cumsum(new) - 1
+    return ordered[new], at
 
 
 def encode_blocks(docs: DataFrame, training: Column, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -111,12 +143,13 @@ def encode_blocks(docs: DataFrame, training: Column, block_words: int = BLOCK_WO
 
 @dataclass
 class Block:
-    """One block as arrays."""
+    """One block as arrays. ``counts`` has, by length, the counts of the runs that end at each place of ``Runs``."""
 
     codes: np.ndarray
     dictionary: np.ndarray
     lengths: np.ndarray
     training: np.ndarray
+    counts: list[np.ndarray]
 
     @classmethod
     def of(cls, batch: pa.RecordBatch | pa.Table, row: int) -> Block:
@@ -125,6 +158,7 @@ class Block:
             unpack(batch["dictionary"][row]),
             unpack(batch["lengths"][row]),
             unpack(batch["training"][row]).astype(bool),
+            [unpack(value) for value in batch["counts"][row]],
         )
 
     def parts(self, words_at_once: int) -> Iterator[Block]:
@@ -133,7 +167,8 @@ class Block:
         first, start = 0, 0
         while first < len(ends):
             last = max(first + 1, int(np.searchsorted(ends, start + words_at_once, side="right")))
-            yield Block(self.codes[start : ends[last - 1]], self.dictionary, self.lengths[first:last], self.training[first:last])
+            counts = [times[start + first : ends[last - 1] + last] for times in self.counts]
+            yield Block(self.codes[start : ends[last - 1]], self.dictionary, self.lengths[first:last], self.training[first:last], counts)
             first, start = last, int(ends[last - 1])
 
 
@@ -166,10 +201,6 @@ class SuffixTree:
         at = np.minimum(np.searchsorted(self.hashes, dictionary), len(self.hashes) - 1)
         return np.where(self.hashes[at] == dictionary, self.symbols[at], 0)
 
-    def read(self, block: Block) -> np.ndarray:
-        """The symbol of each word of a block."""
-        return self.read_dictionary(block.dictionary)[block.codes]
-
     def context(self, symbols: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The number of the ``length`` words before each place, and whether all are frequent and in the same text."""
         number, whole = np.zeros(len(symbols), dtype=np.int64), np.ones(len(symbols), dtype=bool)
@@ -189,9 +220,10 @@ class SuffixTree:
             if not len(kept):
                 continue
             number, whole = self.context(symbols, starts, length)
-            at = np.minimum(np.searchsorted(kept, number), len(kept) - 1)
-            found = whole & (kept[at] == number)
-            state[found] = self.first_state[length - 1] + at[found]
+            places = np.flatnonzero(whole)
+            at = np.minimum(np.searchsorted(kept, number[places]), len(kept) - 1)
+            found = kept[at] == number[places]
+            state[places[found]] = self.first_state[length - 1] + at[found]
         return state
 
     def chance(self, state: np.ndarray, symbol: np.ndarray) -> np.ndarray:
@@ -261,23 +293,38 @@ def starts_of(lengths: np.ndarray) -> np.ndarray:
     return np.repeat(np.cumsum(lengths) - lengths, lengths).astype(np.int64)
 
 
-def next_words(blocks: DataFrame, tree: SuffixTree, length: int, wanted: np.ndarray) -> DataFrame:
-    """Training counts ``times`` of each ``symbol`` after each ``wanted`` context of ``length`` words."""
+def next_words(counted: DataFrame, tree: SuffixTree, length: int, wanted: np.ndarray, least_pair: float) -> DataFrame:
+    """Training counts ``times`` of each ``symbol`` after each ``wanted`` context of ``length`` words, from ``least_pair`` on.
+
+    The counts of runs have those of frequent words; only the words that share symbol 0 are added up.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in (part for row in range(batch.num_rows) for part in Block.of(batch, row).parts(WORDS_AT_ONCE)):
-                symbols = tree.read(part)
-                number, whole = tree.context(symbols, starts_of(part.lengths), length)
-                at = np.minimum(np.searchsorted(wanted, number), len(wanted) - 1)
-                use = whole & (wanted[at] == number) & np.repeat(part.training, part.lengths)
-                found, times = np.unique(at[use] * tree.size + symbols[use], return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(wanted[found // tree.size]), pa.array(found % tree.size), pa.array(times)], ["context", "symbol", "times"]
-                )
-
-    counted = blocks.select("codes", "dictionary", "lengths", "training").mapInArrow(count, "context long, symbol long, times long")
-    return counted.groupBy("context", "symbol").agg(F.sum("times").alias("times"))
+            for row in range(batch.num_rows):
+                block, found = Block.of(batch, row), []
+                symbol_of = tree.read_dictionary(block.dictionary)
+                for part in block.parts(WORDS_AT_ONCE):
+                    symbols, inner = symbol_of[part.codes], np.flatnonzero(Runs(part).place > 0)
+                    # Runs are not counted behind a context that occurs once, which has one next word.
+                    total = np.where(part.counts[length - 1][inner - 1] > 1, part.counts[length][inner], 1)
+                    number, whole = tree.context(symbols, starts_of(part.lengths), length)
+                    use = whole & np.repeat(part.training, part.lengths) & ((symbols == 0) | (total >= least_pair))
+                    number, symbols, total = number[use], symbols[use], total[use]
+                    at = np.minimum(np.searchsorted(wanted, number), len(wanted) - 1)
+                    use = wanted[at] == number
+                    found.append((at[use] * tree.size + symbols[use], total[use]))
+                keys, total = map(np.concatenate, zip(*found))
+                distinct, at = distinct_numbers(keys)
+                times = np.zeros(len(distinct), dtype=np.int64)
+                times[at] = total
+                times = np.where(distinct % tree.size == 0, np.bincount(at, minlength=len(distinct)), times)
+                columns = [wanted[distinct // tree.size], distinct % tree.size, times]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["context", "symbol", "times"])
+
+    found = counted.select("codes", "dictionary", "lengths", "training", "counts").mapInArrow(count, "context long, symbol long, times long")
+    times = F.when(F.col("symbol") == 0, F.sum("times")).otherwise(F.max("times"))
+    return found.groupBy("context", "symbol").agg(times.alias("times")).where(F.col("times") >= least_pair)
 
 
 class Runs:
@@ -290,25 +337,28 @@ class Runs:
     def __init__(self, block: Block) -> None:
         sizes = block.lengths + 1
         self.place = np.arange(sizes.sum()) - starts_of(sizes)
-        self.words = np.zeros(len(self.place), dtype=np.uint64)
-        self.words[self.place > 0] = block.dictionary[block.codes]
-        self.words[self.place == 0] = END
         self.training = np.repeat(block.training, sizes)
-
-    def hashes(self, length: int) -> np.ndarray:
-        run = self.words
-        for _ in range(length - 1):
-            run = np.concatenate([run[:1], run[:-1] * np.uint64(0x9E3779B97F4A7C15) + self.words[1:]])
-            run = (run ^ (run >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-            run = (run ^ (run >> np.uint64(32))) >> np.uint64(64 - HASH_BITS)
-        return run.astype(np.int64)
-
-    def asked(self, length: int, counts: list[np.ndarray]) -> np.ndarray:
+        self.block = block
+
+    def hashes(self, lengths: range) -> Iterator[tuple[int, np.ndarray]]:
+        words = np.full(len(self.place), END, dtype=np.uint64)
+        words[self.place > 0] = self.block.dictionary[self.block.codes]
+        run = words
+        for length in range(1, lengths.stop):
+            if length > 1:
+                run = np.concatenate([run[:1], run[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:]])
+                run = (run ^ (run >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+                run = (run ^ (run >> np.uint64(32))) >> np.uint64(64 - HASH_BITS)
+            if length in lengths:
+                yield length, run.view(np.int64)
+
+    def asked(self, length: int) -> np.ndarray:
         """Which runs to count: those whose words before the last may be a context.
 
         They can't occur twice if a shorter run in them doesn't; the last of
-        ``counts`` has the longest that are known.
+        the block's counts has the longest that are known.
         """
+        counts = self.block.counts
         if not counts:
             return self.place >= length - 1
         times = counts[-1]
@@ -319,7 +369,7 @@ class Runs:
 
 
 def write_blocks(spark: SparkSession, blocks: DataFrame, name: str) -> DataFrame:
-    """Write blocks in buckets, so that what is joined to them moves and they don't."""
+    """Write what blocks hold in buckets, so that what else is joined to them moves and they don't."""
     path = scratch_path(spark, name)
     table = path.rsplit("/", 1)[1].replace("-", "_")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -340,10 +390,10 @@ def count_runs(spark: SparkSession, blocks: DataFrame, known: int, longest: int,
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                runs, counts = Runs(Block.of(batch, row)), [unpack(value) for value in batch["counts"][row]]
-                for length in lengths:
-                    asked = runs.asked(length, counts)
-                    distinct, at = np.unique(runs.hashes(length)[asked], return_inverse=True)
+                runs = Runs(Block.of(batch, row))
+                for length, hashes in runs.hashes(lengths):
+                    asked = runs.asked(length)
+                    distinct, at = distinct_numbers(hashes[asked])
                     times = np.bincount(at, (runs.training & (runs.place > 0))[asked], len(distinct)).astype(np.int64)
                     cuts = np.searchsorted(distinct, np.arange((1 << bits) + 1) << (HASH_BITS - bits))
                     shares = np.flatnonzero(np.diff(cuts))
@@ -359,7 +409,7 @@ def count_runs(spark: SparkSession, blocks: DataFrame, known: int, longest: int,
 
     def add_up(rows: pa.Table) -> pa.Table:
         parts = [np.cumsum(unpack(value)) for value in rows["runs"]]
-        distinct, at = np.unique(np.concatenate(parts), return_inverse=True)
+        distinct, at = distinct_numbers(np.concatenate(parts))
         times = np.bincount(at, np.concatenate([unpack(value) for value in rows["times"]]), len(distinct)).astype(np.int64)
         totals = np.split(times[at], np.cumsum([len(part) for part in parts])[:-1])
         sums = {"tokens": times.sum(), "types": (times > 0).sum(), "once": (times == 1).sum(), "twice": (times == 2).sum()}
@@ -368,77 +418,84 @@ def count_runs(spark: SparkSession, blocks: DataFrame, known: int, longest: int,
         return pa.table(columns | {name: first * value for name, value in sums.items()})
 
     def answer(block_rows: pa.Table, answers: pa.Table) -> pa.Table:
-        runs, counts = Runs(Block.of(block_rows, 0)), [unpack(value) for value in block_rows["counts"][0]]
+        runs = Runs(Block.of(block_rows, 0))
         answers, found = answers.sort_by([("length", "ascending"), ("share", "ascending")]), []
-        for length in lengths:
-            asked = runs.asked(length, counts)
+        for length, hashes in runs.hashes(lengths):
+            asked = runs.asked(length)
             times = np.zeros(len(asked), dtype=np.int64)
             of = [unpack(value) for value, given in zip(answers["totals"], answers["length"].to_pylist()) if given == length]
             if of:
-                times[asked] = np.concatenate(of)[np.unique(runs.hashes(length)[asked], return_inverse=True)[1]]
-            found.append(times)
-        packed = pa.array([[pack(times) for times in (*counts, *found)]], pa.list_(pa.binary()))
-        return block_rows.set_column(block_rows.schema.get_field_index("counts"), "counts", packed)
+                times[asked] = np.concatenate(of)[distinct_numbers(hashes[asked])[1]]
+            found.append(pack(times))
+        return pa.table({"block": block_rows["block"], "added": pa.array([found], pa.list_(pa.binary()))})
 
-    asked = blocks.drop("doc_ids").mapInArrow(ask, "length long, share long, block long, runs binary, times binary")
+    held = blocks.drop("doc_ids", "words")
+    asked = held.mapInArrow(ask, "length long, share long, block long, runs binary, times binary")
     sums = "tokens long, types long, once long, twice long"
     added = asked.groupBy("length", "share").applyInArrow(add_up, f"length long, share long, block long, totals binary, {sums}")
-    answers = materialize(spark, added, "run-counts")
-    counted = blocks.groupBy("block").cogroup(answers.select("block", "length", "share", "totals").groupBy("block")).applyInArrow(answer, blocks.schema)
-    return write_blocks(spark, counted, "counted-blocks"), answers.groupBy("length").agg(*(F.sum(name).alias(name) for name in ("tokens", "types", "once", "twice")))
+    with shuffles_removed(spark):
+        answers = materialize(spark, added, "run-counts")
+        given = answers.select("block", "length", "share", "totals").groupBy("block")
+        counts = write_blocks(spark, held.groupBy("block").cogroup(given).applyInArrow(answer, "block long, added array<binary>"), "block-counts")
+    counted = blocks.join(counts, "block").withColumn("counts", F.concat("counts", "added")).select(blocks.columns)
+    return counted, answers.groupBy("length").agg(*(F.sum(name).alias(name) for name in ("tokens", "types", "once", "twice")))
 
 
-def sent_tree(blocks: DataFrame, tokens: int, discount: float) -> SuffixTree:
-    """The top of the tree: the contexts of frequent words."""
+def sent_tree(counted: DataFrame, tokens: int, discount: float, longest: int) -> SuffixTree:
+    """The top of the tree: the contexts of up to ``longest`` frequent words."""
     least_context = least_times(tokens, LEAST_CONTEXT)
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                runs, totals = Runs(Block.of(batch, row)), unpack(batch["counts"][row][0])
-                use = (totals >= least_context) | (runs.place == 0)
-                listed, first = np.unique(runs.words[use], return_index=True)
-                yield pa.RecordBatch.from_arrays([pa.array(listed.astype(np.int64)), pa.array(totals[use][first])], ["word", "total"])
-
-    frequent = blocks.drop("doc_ids").mapInArrow(list_words, "word long, total long").distinct().toPandas().sort_values("word")
+                block = Block.of(batch, row)
+                totals = np.zeros(len(block.dictionary), dtype=np.int64)
+                totals[block.codes] = block.counts[0][Runs(block).place > 0]
+                use = totals >= least_context
+                # The end, which every text has.
+                use[0] = True
+                yield pa.RecordBatch.from_arrays([pa.array(block.dictionary[use]), pa.array(totals[use])], ["word", "total"])
+
+    frequent = counted.drop("doc_ids").mapInArrow(list_words, "word long, total long").distinct().toPandas().sort_values("word")
     root = np.concatenate([[0.0], (frequent["total"].to_numpy(np.float64) - discount) / tokens])
     root[0] = 1.0 - root.sum()
     tree = SuffixTree(frequent["word"].to_numpy(np.int64), np.arange(1, len(frequent) + 1), root)
-    wanted = np.arange(1, tree.size, dtype=np.int64)
-    for length in range(1, LONGEST_SENT + 1):
-        if not len(wanted) or root[0] <= 0:
+    end = int(np.searchsorted(tree.hashes, END)) + 1
+    contexts = pd.DataFrame({"context": tree.symbols, "times": frequent["total"].to_numpy(np.int64)})
+    for length in range(1, longest + 1):
+        contexts = contexts[contexts["times"] >= least_context].sort_values("context")
+        if not len(contexts) or root[0] <= 0:
             break
-        pairs = next_words(blocks, tree, length, wanted).persist(StorageLevel.DISK_ONLY)
-        contexts = pairs.groupBy("context").agg(F.sum("times").alias("times")).where(F.col("times") >= least_context)
-        often = pairs.where(F.col("times") >= least_times(tokens, LEAST_PAIR)).toPandas()
-        tree.grow(contexts.toPandas(), often)
-        pairs.unpersist()
-        longer = often[(often["times"] >= least_context) & (often["symbol"] > 0)]
-        wanted = np.sort(longer["context"].to_numpy(np.int64) * tree.size + longer["symbol"].to_numpy(np.int64))
+        often = next_words(counted, tree, length, contexts["context"].to_numpy(np.int64), least_times(tokens, LEAST_PAIR)).toPandas()
+        tree.grow(contexts, often)
+        # Nothing follows the end of a text.
+        longer = often[(often["symbol"] > 0) & (often["symbol"] != end)]
+        contexts = pd.DataFrame({"context": longer["context"] * tree.size + longer["symbol"], "times": longer["times"]})
     return tree
 
 
-def sent_chances(tree: SuffixTree, block: Block, totals: np.ndarray, tokens: int, types: int, discount: float) -> np.ndarray:
-    """The probability of each word by the top of the tree; ``totals`` are the words' training counts."""
-    chances, start = [], 0
+def sent_chances(tree: SuffixTree | None, block: Block, tokens: int, types: int, discount: float) -> Iterator[tuple[Block, np.ndarray]]:
+    """The block in parts, each with the probability of its words by the top of the tree; without one they are certain."""
+    symbol_of = tree.read_dictionary(block.dictionary) if tree else None
     for part in block.parts(WORDS_AT_ONCE):
-        symbols, total = tree.read(part), totals[start : start + len(part.codes)]
+        if not tree:
+            yield part, np.ones(len(part.codes))
+            continue
+        symbols, total = symbol_of[part.codes], part.counts[0][Runs(part).place > 0]
         single = np.where(total > 0, (total - discount) / tokens, discount * types / tokens) / max(tree.root[0], 1e-300)
-        chances.append(tree.chance(tree.states(symbols, starts_of(part.lengths)), symbols) * np.where(symbols == 0, single, 1.0))
-        start += len(part.codes)
-    return np.concatenate(chances)
+        yield part, tree.chance(tree.states(symbols, starts_of(part.lengths)), symbols) * np.where(symbols == 0, single, 1.0)
 
 
-def contexts_of(runs: Runs, counts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def contexts_of(block: Block) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """By length of context: the words behind one that occurs twice, how often it occurs, and how often with that word."""
-    at = np.flatnonzero(runs.place > 0)
-    for shorter, longer in zip(counts, counts[1:]):
+    at = np.flatnonzero(Runs(block).place > 0)
+    for shorter, longer in zip(block.counts, block.counts[1:]):
         context = shorter[at - 1]
         known = np.flatnonzero(context > 1)
         yield known, context[known], longer[at[known]]
 
 
-def learn_weights(blocks: DataFrame, longest_context: int, chances: Callable[[Block, np.ndarray], np.ndarray]) -> np.ndarray:
+def learn_weights(blocks: DataFrame, longest_context: int, chances: Callable[[Block], Iterator[tuple[Block, np.ndarray]]]) -> np.ndarray:
     """How much contexts weigh against their suffixes, by length and by the binary logarithm of their frequency.
 
     Every training word is predicted from the other occurrences of its context.
@@ -448,19 +505,17 @@ def learn_weights(blocks: DataFrame, longest_context: int, chances: Callable[[Bl
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(batch.num_rows):
-                block, counts = Block.of(batch, row), [unpack(value) for value in batch["counts"][row]]
-                runs = Runs(block)
-                learn, chance = runs.training[runs.place > 0], chances(block, counts[0][runs.place > 0])
-                for length, (known, context, pair) in enumerate(contexts_of(runs, counts), 1):
+            for part, chance in (found for row in range(batch.num_rows) for found in chances(Block.of(batch, row))):
+                learn = np.repeat(part.training, part.lengths)
+                for length, (known, context, pair) in enumerate(contexts_of(part), 1):
                     use = learn[known]
                     known, context, pair = known[use], context[use], pair[use]
                     own = (pair - 1) / (context - 1)
                     ratio = np.where(own > 0, np.round(4 * np.log2(np.maximum(own, 1e-300) / chance[known])), NEVER).astype(np.int64)
-                    cells, times = np.unique(np.stack([np.log2(context).astype(np.int64), ratio]), axis=1, return_counts=True)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(times), length)), *map(pa.array, cells), pa.array(times)], ["length", "size", "ratio", "times"]
-                    )
+                    # Size and ratio as one number, which sorts much faster than pairs.
+                    cells, times = np.unique((np.log2(context).astype(np.int64) << 32) + ratio - NEVER, return_counts=True)
+                    columns = [np.full(len(times), length), cells >> 32, (cells & 0xFFFFFFFF) + NEVER, times]
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["length", "size", "ratio", "times"])
                     chance[known] = (chance[known] + own) / 2
 
     compared = blocks.drop("doc_ids").mapInArrow(compare, "length long, size long, ratio long, times long")
@@ -487,35 +542,35 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: Column, longest_
     held = blocks.agg(F.sum("words")).first()[0] or 0
     bits = max(0, (held // RUNS_AT_ONCE).bit_length())
     # Pairs are counted first: where one is rare, so are all longer runs that hold it.
-    blocks, sums = count_runs(spark, blocks, 0, min(2, longest_context + 1), bits)
+    counted, sums = count_runs(spark, blocks, 0, min(2, longest_context + 1), bits)
     single = sums.where("length = 1").first()
     tokens, types, once, twice = (single["tokens"], single["types"], single["once"], single["twice"]) if single else (0, 0, 0, 0)
     if tokens and longest_context > 1:
-        blocks, _ = count_runs(spark, blocks, 2, longest_context + 1, bits)
+        counted, _ = count_runs(spark, counted, 2, longest_context + 1, bits)
     discount = min(0.9, max(0.1, once / max(1, once + 2 * twice)))
     base_total = tokens + BASE_ADDED * (types + 1)
-    tree = sent_tree(blocks, tokens, discount) if tokens else None
+    tree = sent_tree(counted, tokens, discount, min(LONGEST_SENT, longest_context)) if tokens else None
 
-    def chances(block: Block, totals: np.ndarray) -> np.ndarray:
-        return sent_chances(tree, block, totals, tokens, types, discount) if tree else np.ones(len(totals))
+    def chances(block: Block) -> Iterator[tuple[Block, np.ndarray]]:
+        return sent_chances(tree, block, tokens, types, discount)
 
-    weights = learn_weights(blocks, longest_context, chances) if tokens else None
+    weights = learn_weights(counted, longest_context, chances) if tokens else None
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                block, counts = Block.of(batch, row), [unpack(value) for value in batch["counts"][row]]
-                runs = Runs(block)
-                total = counts[0][runs.place > 0]
-                chance = chances(block, total)
-                if tree:
-                    for length, (known, context, pair) in enumerate(contexts_of(runs, counts), 1):
-                        weight = weights[length, np.log2(context).astype(np.int64)]
-                        chance[known] = (1 - weight) * chance[known] + weight * pair / context
-                begins = np.cumsum(block.lengths) - block.lengths
-                by_word = ((total > 0).astype(np.int64), np.log10((total + BASE_ADDED) / base_total), np.log10(chance))
-                columns = [batch["doc_ids"][row].values, pa.array(block.lengths), *(pa.array(np.add.reduceat(values, begins)) for values in by_word)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score"])
-
-    scored = blocks.mapInArrow(score, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+                doc_ids, first = batch["doc_ids"][row].values, 0
+                for part, chance in chances(Block.of(batch, row)):
+                    total = part.counts[0][Runs(part).place > 0]
+                    if tree:
+                        for length, (known, context, pair) in enumerate(contexts_of(part), 1):
+                            weight = weights[length, np.log2(context).astype(np.int64)]
+                            chance[known] = (1 - weight) * chance[known] + weight * pair / context
+                    begins = np.cumsum(part.lengths) - part.lengths
+                    by_word = ((total > 0).astype(np.int64), np.log10((total + BASE_ADDED) / base_total), np.log10(chance))
+                    columns = [doc_ids.slice(first, len(begins)), pa.array(part.lengths), *(pa.array(np.add.reduceat(values, begins)) for values in by_word)]
+                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+                    first += len(begins)
+
+    scored = counted.mapInArrow(score, "doc_id long, n_tokens long, n_known long, base_score double, score double")
     return scored.withColumn("train_tokens", F.lit(tokens).cast("long"))

@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -409,6 +410,31 @@ def test_runs_of_words_are_counted_in_all_training_texts(spark):
                     at += 1
 
 
+def test_numbers_are_packed_and_placed_exactly():
+    draw = np.random.default_rng(5)
+    # The last values differ only in their lowest bits, which find no room beside the places.
+    close = np.concatenate([(7 << 52) + draw.integers(0, 50, 5000), [0]])
+    for values in (np.zeros(0, np.int64), np.zeros(3, np.int64), draw.integers(0, 300, 999), draw.integers(0, 1 << 56, 9999), close):
+        packed = suffix_trees.unpack(pa.scalar(suffix_trees.pack(values), pa.binary()))
+        assert packed.tolist() == values.tolist()
+        for found, expected in zip(suffix_trees.distinct_numbers(values), np.unique(values, return_inverse=True)):
+            assert found.tolist() == expected.tolist()
+
+
+def test_scoring_keeps_little_on_disk(spark, monkeypatch):
+    # Blocks are written once, later rounds write only counts, and the files of their shuffles go.
+    written, setting = [], "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    write, keep = suffix_trees.write_blocks, suffix_trees.materialize
+    monkeypatch.setattr(suffix_trees, "write_blocks", lambda *args: written.append((args[1].columns, spark.conf.get(setting))) or write(*args))
+    monkeypatch.setattr(suffix_trees, "materialize", lambda *args: written.append((args[1].columns, spark.conf.get(setting))) or keep(*args))
+    docs = spark.createDataFrame(list(enumerate(some_texts(50))), "doc_id long, text string")
+    assert suffix_trees.score_texts(spark, docs, F.col("doc_id") % 10 != 0).count() == 50
+    assert sum("codes" in columns for columns, _ in written) == 1
+    assert [removed for columns, removed in written if "codes" not in columns] == ["true"] * 4
+    assert spark.conf.get(setting) == before
+
+
 def test_all_outcomes_of_every_state_add_up_to_one():
     draw = np.random.default_rng(2)
     words = draw.choice(6, p=[0.05, 0.1, 0.15, 0.2, 0.2, 0.3], size=4000)
